@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinklab.operators import density as dens
+from rinklab.operators import evaluation as ev
 from rinklab.operators import features as feat
 from rinklab.operators import plays as pl
 from rinklab.operators import scoring
+from rinklab.operators import summaries as sm
 from rinklab.plans.expected_goals import DEFAULT_MODEL, game_team_expected_goals
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
 from rinklab.session import read_table, scratch_path
@@ -172,3 +175,120 @@ def game_team_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MOD
 def random_baseline(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """A reproducible uniform score per shot."""
     return scoring.random_baseline(game_features(_files(spark, folder)), seed)
+
+
+# Summaries -----------------------------------------------------------------------------
+
+
+
+def shot_type_tally(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """Shots, goals and non-goals per shot type (default every season)."""
+    return sm.shot_type_tally(game_shots(_files(spark, folder)), season)
+
+
+def _distances_with_season(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.shot_distances(game_simple_features(_files(spark, folder)))
+
+
+def outcomes_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Shots, goals and misses per 5-foot bin and season."""
+    return sm.outcomes_by_distance(_distances_with_season(spark, folder))
+
+
+def goal_pct_by_type_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal fraction per shot type and 5-foot bin and season."""
+    return sm.goal_pct_by_type_distance(_distances_with_season(spark, folder))
+
+
+def goal_rate_by_distance(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """Goal rate per 5-foot distance bin."""
+    return sm.goal_rate_by_distance(game_simple_features(_files(spark, folder)), season)
+
+
+def goal_rate_by_angle(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """Goal rate per 5-degree angle bin."""
+    return sm.goal_rate_by_angle(game_simple_features(_files(spark, folder)), season)
+
+
+def shot_histogram(spark: SparkSession, folder: str, variable: str = "distance_from_net") -> DataFrame:
+    """Thirty-bin histogram of distance or angle per goal label."""
+    return sm.shot_histogram(game_simple_features(_files(spark, folder)), variable)
+
+
+def shot_histogram_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty by thirty histogram of distance by angle."""
+    return sm.shot_histogram_2d(game_simple_features(_files(spark, folder)))
+
+
+def empty_net_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal counts by distance for empty-net and defended goals."""
+    return sm.empty_net_histogram(game_simple_features(_files(spark, folder)))
+
+
+def long_range_goal_audit(spark: SparkSession, folder: str, threshold: float = 150.0) -> DataFrame:
+    """Goals on a defended net from beyond the threshold."""
+    return sm.long_range_goal_audit(game_simple_features(_files(spark, folder)), threshold)
+
+
+# Density -------------------------------------------------------------------------------
+
+
+def _normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.normalize_coordinates(game_simple_features(_files(spark, folder)))
+
+
+def shot_density(spark: SparkSession, folder: str, season: int | None = None, team_id: int | None = None) -> DataFrame:
+    """Density surfaces: one season and team (or the league) when given, else every season's
+    league surface (team_id null) and every team's surface."""
+    norm = _normalized(spark, folder)
+    if season is not None:
+        return dens.shot_density(norm, season, team_id)
+    return dens.league_and_team_surfaces(norm)
+
+
+def density_vs_league(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """Team minus league density per cell, for one season or all."""
+    surfaces = dens.league_and_team_surfaces(_normalized(spark, folder), None if season is None else [season])
+    return dens.density_vs_league(surfaces)
+
+
+# Evaluation ----------------------------------------------------------------------------
+
+
+def _scored_rows(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    return ev.labelled(score_shots(spark, folder, model_name, version), keep=("game_id", "play_idx"))
+
+
+def roc_curve(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """ROC points of a registered model on every shot."""
+    return ev.roc_curve(_scored_rows(spark, folder, model_name, version))
+
+
+def roc_auc(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """ROC AUC of a registered model on every shot."""
+    return ev.roc_auc(_scored_rows(spark, folder, model_name, version))
+
+
+def goal_rate_by_percentile(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Goal rate per exact score percentile bucket."""
+    return ev.goal_rate_by_percentile(_scored_rows(spark, folder, model_name, version))
+
+
+def goal_rate_by_percentile_approx(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Goal rate per approximate score percentile bucket."""
+    return ev.goal_rate_by_percentile_approx(_scored_rows(spark, folder, model_name, version))
+
+
+def cumulative_goals(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Share of goals captured going down the score ranking."""
+    return ev.cumulative_goals(_scored_rows(spark, folder, model_name, version))
+
+
+def calibration_curve(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None, bins: int = 10) -> DataFrame:
+    """Reliability diagram data."""
+    return ev.calibration_curve(_scored_rows(spark, folder, model_name, version), bins)
+
+
+def classification_metrics(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Accuracy, log loss, precision, recall and F1 at 0.5."""
+    return ev.classification_metrics(_scored_rows(spark, folder, model_name, version))
