@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from rinklab.operators import density as dens
 from rinklab.operators import evaluation as ev
 from rinklab.operators import features as feat
+from rinklab.operators import prep
 from rinklab.operators import plays as pl
 from rinklab.operators import scoring
 from rinklab.operators import summaries as sm
 from rinklab.plans.expected_goals import DEFAULT_MODEL, game_team_expected_goals
+from rinklab.plans import training as tr
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
 from rinklab.session import read_table, scratch_path
 from rinklab.sources import documents as docs
@@ -292,3 +294,161 @@ def calibration_curve(spark: SparkSession, folder: str, model_name: str = DEFAUL
 def classification_metrics(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
     """Accuracy, log loss, precision, recall and F1 at 0.5."""
     return ev.classification_metrics(_scored_rows(spark, folder, model_name, version))
+
+
+# Preparation ---------------------------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per feature-table column."""
+    return prep.null_profile(game_features(_files(spark, folder)))
+
+
+def null_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing cell of the feature table."""
+    return prep.null_cells(game_features(_files(spark, folder)))
+
+
+def clean_non_finite(spark: SparkSession, folder: str) -> DataFrame:
+    """Shots with finite coordinates, infinite speed as -1."""
+    return prep.clean_non_finite(game_features(_files(spark, folder))).select(
+        "game_id", "play_idx", "x_coord", "y_coord", "speed"
+    )
+
+
+def impute(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled model inputs, fitted on every cleaned shot."""
+    rows = prep.clean_non_finite(game_features(_files(spark, folder)))
+    return prep.impute(rows).select(
+        "game_id", "play_idx", "x_coord", "y_coord", "distance_from_net", "angle_from_net", "time_from_last_event",
+        "distance_from_last_event", "change_in_shot_angle", "speed", "shot_type", "last_event_type", "is_goal",
+    )
+
+
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-form indicators of the two categoricals."""
+    rows = prep.impute(prep.clean_non_finite(game_features(_files(spark, folder))))
+    return prep.one_hot(rows)
+
+
+def standardize(spark: SparkSession, folder: str, feature_set: str = "compact") -> DataFrame:
+    """Long-form z-scores of a feature set's model inputs."""
+    return prep.standardize(game_features(_files(spark, folder)), feature_set)
+
+
+def train_validation_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Train or validation for every shot."""
+    return prep.train_validation_split(game_features(_files(spark, folder)), seed).select("game_id", "play_idx", "split")
+
+
+def design_matrix(spark: SparkSession, folder: str, feature_set: str = "compact") -> DataFrame:
+    """Label and feature vector per shot for a named feature set."""
+    rows, _ = prep.design_matrix(game_features(_files(spark, folder)), feature_set)
+    return rows
+
+
+# Models --------------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, root: str | None) -> tr.ModelStore:
+    return tr.ModelStore(spark, root or scratch_path(spark, "models"))
+
+
+def _train_valid(spark: SparkSession, folder: str, seed: int = 42):
+    train, valid = tr.split_rows(game_features(_files(spark, folder)), seed)
+    return train.cache(), valid.cache()
+
+
+def logistic_models(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Coefficients of the three logistic models fitted on the training rows; each is saved."""
+    train, _ = _train_valid(spark, folder)
+    return tr.logistic_models(train, _store(spark, root))
+
+
+def naive_bayes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Class priors, means and variances of the Gaussian naive Bayes model."""
+    train, _ = _train_valid(spark, folder)
+    stats, _, _ = tr.naive_bayes(train, _store(spark, root))
+    return stats
+
+
+def decision_tree_search(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the 30 tree settings; the best one is refitted and saved."""
+    train, _ = _train_valid(spark, folder)
+    table, _, _ = tr.best_tree(train, _store(spark, root))
+    return table
+
+
+def boosted_baseline(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validation probabilities of default boosted trees on distance and angle."""
+    train, valid = _train_valid(spark, folder)
+    model, prepared = tr.boosted_baseline(train, _store(spark, root))
+    return tr.scored_validation(model, valid, prepared).withColumnRenamed("is_goal", "label")
+
+
+def boosted_cv(spark: SparkSession, folder: str, root: str | None = None, feature_set: str = "full") -> DataFrame:
+    """Cross-validated log loss per boosting round and the chosen round count."""
+    train, _ = _train_valid(spark, folder)
+    table, _, _ = tr.boosted_cv(train, feature_set, _store(spark, root))
+    return table
+
+
+def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 324-setting grid ranked by three-fold log loss, written as a results table."""
+    train, _ = _train_valid(spark, folder)
+    out = scratch_path(spark, "grid-results")
+    tr.boosted_grid_search(train).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def feature_importance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Split count, mean gain and mean cover per feature of the cross-validated boosted model."""
+    train, _ = _train_valid(spark, folder)
+    _, model, prepared = tr.boosted_cv(train, "full", _store(spark, root))
+    return tr.importance(spark, model, prepared, scratch_path(spark, "importance"))
+
+
+def select_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Importance ranks of the numeric features and whether each is kept; the boosted model
+    is retrained and saved on the kept features."""
+    train, _ = _train_valid(spark, folder)
+    store = _store(spark, root)
+    _, model, prepared = tr.boosted_cv(train, "full", store)
+    imp = tr.importance(spark, model, prepared, scratch_path(spark, "importance"))
+    ranks = tr.select_features(imp, prepared).cache()
+    kept = {r["feature"] for r in ranks.filter("kept").collect()}
+    sel = tr.ml.prepare(train, "full")
+    sel.prep.numeric = [c for c in sel.prep.numeric if c in kept]
+    sel.prep.feature_set = "selected_by_importance"
+    tr.boosted_cv(train, store=store, name="boosted_selected", prepared=sel)
+    return ranks
+
+
+def neural_network(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validation probabilities of the 128-64-32 network; the evaluated model is saved."""
+    train, valid = _train_valid(spark, folder)
+    model, prepared = tr.neural_network(train, _store(spark, root))
+    return tr.scored_validation(model, valid, prepared).withColumnRenamed("is_goal", "label")
+
+
+def train_xg_models(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every model family trained, evaluated on one validation split and saved with a version."""
+    return tr.train_xg_models(game_features(_files(spark, folder)), root or scratch_path(spark, "models"))
+
+
+# Registry models on shots -----------------------------------------------------------------
+
+
+def compare_models(spark: SparkSession, folder: str, model_refs=None) -> DataFrame:
+    """ROC AUC of every registered model on the shots every one of them can score."""
+    from rinklab.plans.reports import compare_models as compare
+
+    return compare(game_features(_files(spark, folder)), _registry(spark, folder), model_refs)
+
+
+def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_refs=None, out: str | None = None) -> DataFrame:
+    """Metrics of the production models on one season, regular season and playoffs apart."""
+    from rinklab.plans.reports import holdout_report as report
+
+    return report(game_features(_files(spark, folder)), _registry(spark, folder), season, model_refs,
+                  out or scratch_path(spark, "holdout"))
