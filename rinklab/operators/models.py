@@ -8,6 +8,7 @@ and the classifier. Loading the folder therefore scores raw feature rows directl
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -143,7 +144,7 @@ TREE_FEATURES = ("sqrt", "log2", "all")
 TREE_DEPTHS = (3, 5, 10, 20, 30)
 
 
-def decision_tree_search(train: DataFrame, prepared: Prepared, k: int = 5, parallelism: int = 4):
+def decision_tree_search(train: DataFrame, prepared: Prepared, k: int = 5, parallelism: int = 8):
     """Cross-validated accuracy of 30 single trees; returns (results rows, best params)."""
     folded = stratified_folds(prepared.rows(train), k).cache()
     assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded)
@@ -184,11 +185,14 @@ def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds:
     folded = stratified_folds(prepared.rows(train), k).cache()
     assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded).withColumn(
         "label", F.col("label").cast("double")).cache()
-    per_fold = []
-    for f in range(k):
+    def fold_losses(f: int) -> list[float]:
         tr, va = fold_split(assembled, f)
         m = boosted(maxIter=max_rounds, **settings).fit(tr)
-        per_fold.append(m.evaluateEachIteration(va))
+        return list(m.evaluateEachIteration(va))
+
+    # Folds are independent Spark jobs; submitting them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        per_fold = list(pool.map(fold_losses, range(k)))
     assembled.unpersist()
     folded.unpersist()
     n = min(len(x) for x in per_fold)
@@ -203,7 +207,7 @@ def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds:
     return [(r + 1, float(mean[r]), r == best) for r in range(last + 1)]
 
 
-def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence], k: int = 3) -> list[tuple]:
+def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence], k: int = 3, parallelism: int = 8) -> list[tuple]:
     """Minus the mean k-fold log loss of every grid combination.
 
     One model per (depth, rate, row sampling, column sampling, fold) is trained with the
@@ -213,22 +217,26 @@ def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence]
     assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded).withColumn(
         "label", F.col("label").cast("double")).cache()
     trees = sorted(grid["n_estimators"])
+    combos = [(d, r, s, c) for d in grid["max_depth"] for r in grid["learning_rate"]
+              for s in grid["subsample"] for c in grid["colsample"]]
+
+    def fit_one(job: tuple) -> list[float]:
+        (depth, rate, sub, col), f = job
+        tr, va = fold_split(assembled, f)
+        strategy = "all" if col >= 1.0 else str(col)
+        m = boosted(maxIter=max(trees), maxDepth=depth, stepSize=rate, subsamplingRate=sub,
+                    featureSubsetStrategy=strategy).fit(tr)
+        return list(m.evaluateEachIteration(va))
+
+    jobs = [(c, f) for c in combos for f in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        losses_by_job = dict(zip(jobs, pool.map(fit_one, jobs)))
     results = []
-    for depth in grid["max_depth"]:
-        for rate in grid["learning_rate"]:
-            for sub in grid["subsample"]:
-                for col in grid["colsample"]:
-                    losses = {t: 0.0 for t in trees}
-                    for f in range(k):
-                        tr, va = fold_split(assembled, f)
-                        strategy = "all" if col >= 1.0 else str(col)
-                        m = boosted(maxIter=max(trees), maxDepth=depth, stepSize=rate, subsamplingRate=sub,
-                                    featureSubsetStrategy=strategy).fit(tr)
-                        each = m.evaluateEachIteration(va)
-                        for t in trees:
-                            losses[t] += each[min(t, len(each)) - 1] / k
-                    for t in trees:
-                        results.append((int(depth), float(rate), int(t), float(sub), float(col), -losses[t]))
+    for c in combos:
+        depth, rate, sub, col = c
+        for t in trees:
+            loss = sum(losses_by_job[(c, f)][min(t, len(losses_by_job[(c, f)])) - 1] for f in range(k)) / k
+            results.append((int(depth), float(rate), int(t), float(sub), float(col), -loss))
     assembled.unpersist()
     folded.unpersist()
     scores = [r[-1] for r in results]

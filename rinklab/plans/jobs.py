@@ -22,7 +22,9 @@ from rinklab.plans.expected_goals import DEFAULT_MODEL, game_team_expected_goals
 from rinklab.plans import training as tr
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
 from rinklab.session import read_table, scratch_path
+from rinklab.operators import schedule
 from rinklab.sources import documents as docs
+from rinklab.sources import ingest
 from rinklab.sources.registry import find_model
 
 
@@ -452,3 +454,56 @@ def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_r
 
     return report(game_features(_files(spark, folder)), _registry(spark, folder), season, model_refs,
                   out or scratch_path(spark, "holdout"))
+
+
+# Landing, storage and schedules -------------------------------------------------------------
+
+
+def ingest_game_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land every game file: statuses of all files; accepted games written by season."""
+    return ingest.ingest_game_files(_files(spark, folder), root or scratch_path(spark, "landing"))
+
+
+def build_shot_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest, then extend the season-partitioned feature table with newly accepted games."""
+    base = root or scratch_path(spark, "warehouse")
+    ingest.ingest_game_files(_files(spark, folder), f"{base}/landing")
+    games = ingest.accepted_games(spark, f"{base}/landing").filter(
+        docs.name_matches_game_json(F.col("path"))
+    )
+    return ingest.build_shot_features(games, f"{base}/features")
+
+
+def game_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate game ids for every season and type present among the landed games."""
+    seasons = [r[0] for r in docs.read_games(_files(spark, folder)).select("season").distinct().orderBy("season").collect()]
+    return schedule.game_manifest(spark, seasons)
+
+
+def resolve_playoff_games(spark: SparkSession, folder: str, seasons=None, slots=None) -> DataFrame:
+    """First existing playoff game at or after each slot (default: all slots of every season)."""
+    games = docs.read_games(_files(spark, folder))
+    if seasons is None:
+        seasons = [r[0] for r in games.select("season").distinct().orderBy("season").collect()]
+    return schedule.resolve_playoff_games(spark, games, seasons, slots or range(1, schedule.PLAYOFF_SLOTS + 1))
+
+
+def pending_games(spark: SparkSession, folder: str, processed: DataFrame | None = None, seasons=None,
+                  game_types=(1, 2, 3, 4)) -> DataFrame:
+    """Candidate games not yet processed, with the reason. By default the processed set is the
+    games of the current feature table and the seasons are those present among the files."""
+    files = _files(spark, folder)
+    checked = docs.validate_games(files)
+    if seasons is None:
+        seasons = [r[0] for r in checked.filter("status = 'ok'").select(docs.season_of(F.col("game_id")).alias("s"))
+                   .distinct().orderBy("s").collect()]
+    if processed is None:
+        processed = game_features(files).select("game_id").distinct()
+    return schedule.pending_games(schedule.game_manifest(spark, seasons, game_types), checked, processed)
+
+
+def season_shot_maps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """League and team density maps of every season with league comparisons, written by season."""
+    from rinklab.plans.maps import season_shot_maps as maps
+
+    return maps(_normalized(spark, folder), out or scratch_path(spark, "shot-maps"))
