@@ -25,6 +25,7 @@ from rinklab.session import read_table, scratch_path
 from rinklab.operators import schedule
 from rinklab.sources import documents as docs
 from rinklab.sources import ingest
+from rinklab.streaming import live
 from rinklab.sources.registry import find_model
 
 
@@ -507,3 +508,49 @@ def season_shot_maps(spark: SparkSession, folder: str, out: str | None = None) -
     from rinklab.plans.maps import season_shot_maps as maps
 
     return maps(_normalized(spark, folder), out or scratch_path(spark, "shot-maps"))
+
+
+# Live games ------------------------------------------------------------------------------------
+
+
+def _live(spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = None,
+          fixed_version: int | None = None) -> live.LiveScorer:
+    return live.run_live(
+        spark,
+        folder.rstrip("/"),
+        f"{folder.rstrip('/')}/model_registry.parquet",
+        root or scratch_path(spark, "live"),
+        fixed_version=fixed_version,
+        max_files_per_trigger=max_files_per_trigger,
+        glob="live_snapshots*.parquet",
+    )
+
+
+def stream_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """Shot rows of every usable landed snapshot."""
+    return live.stream_shots(_live(spark, folder))
+
+
+def stream_new_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live shot event once, as first seen."""
+    return live.stream_new_events(_live(spark, folder))
+
+
+def stream_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Geometry and goal probability of each newly seen live shot."""
+    return live.stream_score(_live(spark, folder))
+
+
+def stream_score_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal probability under the model version active when the first snapshot landed."""
+    return live.stream_score_versioned(_live(spark, folder))
+
+
+def stream_team_xg(spark: SparkSession, folder: str) -> DataFrame:
+    """Running shots, goals and expected goals per live game and team."""
+    return live.stream_team_xg(_live(spark, folder))
+
+
+def live_game_xg(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end live scoring with versioned models: team totals."""
+    return live.live_game_xg(_live(spark, folder))
