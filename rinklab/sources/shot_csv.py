@@ -33,8 +33,7 @@ def read_shots_csv(spark: SparkSession, folder: str, columns=TIDY_CSV_COLUMNS, g
     columns (such as a leading unnamed index) are dropped.
     """
     files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
         .select(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n").alias("lines"))
         .filter(F.size("lines") > 0)
     )
