@@ -52,14 +52,16 @@ def running_totals(
     """
     group = list(group)
     keyed, key_cols = _key_struct(df, group, order)
+    n = keyed.count()
+    if n <= rows_per_bucket:
+        # Small enough for one window partition: no ranges, offsets or materialisation needed.
+        w = Window.partitionBy(*group).orderBy(*key_cols[len(group):]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return keyed.withColumns(
+            {"_rank": F.count(F.lit(1)).over(w), **{f"_cum_{s}": F.sum(s).over(w) for s in sums}}
+        ).drop(*key_cols)
     if materialize:
         checkpoint_root(df.sparkSession)
         keyed = keyed.checkpoint(eager=True)
-    n = keyed.count()
-    if n == 0:
-        return keyed.withColumn("_rank", F.lit(0).cast("bigint")).withColumns(
-            {f"_cum_{s}": F.col(s) for s in sums}
-        ).drop(*key_cols)
     buckets = max(1, min(n_buckets, n // max(1, rows_per_bucket)))
     key = F.struct(*[F.col(k) for k in key_cols])
     if buckets > 1:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rinklab.session import checkpoint_root
+
 GRID_SIZE = 100
 BANDWIDTH = 0.5
 X_RANGE = (-100.0, 100.0)
@@ -99,7 +101,10 @@ def kernel_density(
         F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
         & (F.abs("x") != float("inf")) & (F.abs("y") != float("inf"))
     )
-    stats = kernel_stats(pts, by, bw)
+    # The points feed three branches (covariance, weights, cells); materialise them once.
+    checkpoint_root(points.sparkSession)
+    pts = pts.checkpoint(eager=True)
+    stats = kernel_stats(pts, by, bw).checkpoint(eager=True)
     weighted = pts.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
     # The shot count bounds the distinct points, so n / chunk_points chunks keep every
     # chunk within chunk_points points (up to hash imbalance).
@@ -189,6 +194,8 @@ def league_and_team_surfaces(
 
 def density_vs_league(surfaces: DataFrame) -> DataFrame:
     """Team minus league per cell, the percentage form, and each team's largest |difference|."""
+    checkpoint_root(surfaces.sparkSession)
+    surfaces = surfaces.checkpoint(eager=True)
     league = surfaces.filter(F.col("team_id").isNull()).select(
         "season", "ix", "iy", F.col("density").alias("league_density")
     )
@@ -208,6 +215,8 @@ def density_vs_league(surfaces: DataFrame) -> DataFrame:
 
 def season_maps(surfaces: DataFrame) -> DataFrame:
     """Team comparison rows plus one league row per season and cell (team_id null)."""
+    checkpoint_root(surfaces.sparkSession)
+    surfaces = surfaces.checkpoint(eager=True)
     league = surfaces.filter(F.col("team_id").isNull()).select(
         "season", "team_id", "ix", "iy",
         F.col("density").alias("team_density"),

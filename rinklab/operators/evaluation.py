@@ -72,15 +72,17 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     ranked = _ranked_scores(rows, by)
     # Each negative at score s is beaten by positives above s and tied with those at s.
-    area = ranked.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("_cum_pos") - F.col("pos")) + F.col("neg") * F.col("pos") * F.lit(0.5)).alias("_u")
+    j = ranked.groupBy(*by).agg(
+        F.sum(F.col("neg") * (F.col("_cum_pos") - F.col("pos")) + F.col("neg") * F.col("pos") * F.lit(0.5)).alias("_u"),
+        F.sum("pos").cast("bigint").alias("n_pos"),
+        F.sum("neg").cast("bigint").alias("n_neg"),
     )
-    totals = _class_totals(rows, by)
-    if by:
-        j = totals.join(area, by, "left")
-    else:
-        u = area.collect()
-        j = totals.withColumn("_u", F.lit(u[0]["_u"] if u else None).cast("double"))
+    if not by:
+        # A whole table always gives one row, also when it is empty.
+        spark = rows.sparkSession
+        r = j.collect()
+        vals = (r[0]["_u"], r[0]["n_pos"], r[0]["n_neg"]) if r else (None, 0, 0)
+        j = spark.createDataFrame([vals], "_u double, n_pos bigint, n_neg bigint")
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     return j.select(
         *by,
@@ -90,43 +92,65 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quantile_edges(rows: DataFrame, q: int = 100) -> list[float]:
-    """Exact k/q quantiles (linear interpolation between order statistics), duplicates removed.
+def _group_key(by: Sequence[str]):
+    """One string per group, for map lookups of per-group literals."""
+    if not by:
+        return F.lit("")
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in by])
+
+
+def _row_key(row, by: Sequence[str]) -> str:
+    return "\u0001".join("\u0000" if row[c] is None else str(row[c]) for c in by)
+
+
+def _lerp(a: float, b: float, frac: float) -> float:
+    """Linear interpolation written as array libraries do, from the nearer end."""
+    if frac == 0:
+        return a
+    return b - (b - a) * (1 - frac) if frac >= 0.5 else a + (b - a) * frac
+
 
-    The order statistics at the needed ranks are found from per-score cumulative counts,
-    so only at most 2 (q + 1) scores reach the driver.
+def quantile_edges_by(rows: DataFrame, q: int = 100, by: Sequence[str] = ()) -> dict[str, list[float]]:
+    """Exact k/q quantiles per group (linear interpolation between order statistics), deduplicated.
+
+    The order statistics at the needed ranks are found from per-score cumulative counts, so
+    at most 2 (q + 1) scores per group reach the driver.
     """
-    counts = rows.groupBy("score").agg(F.count(F.lit(1)).alias("c"))
-    ranked = running_totals(counts, [("score", True)], ["c"])
-    n = rows.count()
-    if n == 0:
-        return []
-    positions = [k / q * (n - 1) for k in range(q + 1)]
-    wanted = sorted({int(p // 1) for p in positions} | {min(n - 1, int(p // 1) + 1) for p in positions})
-    arr = F.array(*[F.lit(r) for r in wanted])
-    hit = ranked.filter(
-        F.exists(arr, lambda r: (r >= F.col("_cum_c") - F.col("c")) & (r < F.col("_cum_c")))
-    ).select("score", (F.col("_cum_c") - F.col("c")).alias("first"), F.col("_cum_c").alias("end")).collect()
-
-    def at(r: int) -> float:
-        for h in hit:
-            if h["first"] <= r < h["end"]:
-                return float(h["score"])
-        raise ValueError(r)
-
-    edges = []
-    for p in positions:
-        lo = int(p // 1)
-        frac = p - lo
-        a, b = at(lo), at(min(n - 1, lo + 1))
-        # Linear interpolation written as array libraries do, from the nearer end.
-        v = a if frac == 0 else (b - (b - a) * (1 - frac) if frac >= 0.5 else a + (b - a) * frac)
-        edges.append(v)
-    out = []
-    for e in edges:
-        if not out or e != out[-1]:
-            out.append(e)
-    return sorted(set(out))
+    by = list(by)
+    sizes = {_row_key(r, by): r["n"] for r in rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return {}
+    positions = {g: [k / q * (n - 1) for k in range(q + 1)] for g, n in sizes.items()}
+    wanted = {g: sorted({int(p // 1) for p in ps} | {min(sizes[g] - 1, int(p // 1) + 1) for p in ps})
+              for g, ps in positions.items()}
+    counts = rows.groupBy(*by, "score").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_totals(counts, [("score", True)], ["c"], group=by)
+    lookup = F.create_map(*[x for g, rs in wanted.items() for x in (F.lit(g), F.array(*[F.lit(r) for r in rs]))])
+    hit = ranked.withColumn("_g", _group_key(by)).filter(
+        F.exists(lookup[F.col("_g")], lambda r: (r >= F.col("_cum_c") - F.col("c")) & (r < F.col("_cum_c")))
+    ).select("_g", "score", (F.col("_cum_c") - F.col("c")).alias("first"), F.col("_cum_c").alias("end")).collect()
+    found: dict[str, list] = {}
+    for h in hit:
+        found.setdefault(h["_g"], []).append((h["first"], h["end"], float(h["score"])))
+    out = {}
+    for g, ps in positions.items():
+        spans = found.get(g, [])
+
+        def at(r: int) -> float:
+            for first, end, score in spans:
+                if first <= r < end:
+                    return score
+            raise ValueError(r)
+
+        n = sizes[g]
+        edges = [_lerp(at(int(p // 1)), at(min(n - 1, int(p // 1) + 1)), p - int(p // 1)) for p in ps]
+        out[g] = sorted(set(edges))
+    return out
+
+
+def quantile_edges(rows: DataFrame, q: int = 100) -> list[float]:
+    """Exact k/q quantiles of the whole table, duplicates removed."""
+    return quantile_edges_by(rows, q).get("", [])
 
 
 def approx_quantile_edges(rows: DataFrame, q: int = 100, accuracy: int = 10_000) -> list[float]:
@@ -148,9 +172,22 @@ def goal_rate_by_edges(rows: DataFrame, edges: list[float]) -> DataFrame:
     ).withColumn("goal_rate", F.col("goals") / F.col("shots"))
 
 
-def goal_rate_by_percentile(rows: DataFrame, q: int = 100) -> DataFrame:
-    """Goal rate in up to q exact quantile buckets of the score."""
-    return goal_rate_by_edges(rows, quantile_edges(rows, q))
+def goal_rate_by_percentile(rows: DataFrame, q: int = 100, by: Sequence[str] = ()) -> DataFrame:
+    """Goal rate in up to q exact quantile buckets of the score (per group)."""
+    by = list(by)
+    if not by:
+        return goal_rate_by_edges(rows, quantile_edges(rows, q))
+    edges = {g: e for g, e in quantile_edges_by(rows, q, by).items() if len(e) >= 2}
+    if not edges:
+        return rows.limit(0).select(*by, F.lit(0).alias("bucket"), F.lit(0).cast("bigint").alias("shots"),
+                                    F.lit(0).cast("bigint").alias("goals"), F.lit(0.0).alias("goal_rate"))
+    inner = F.create_map(*[x for g, e in edges.items()
+                           for x in (F.lit(g), F.array(*[F.lit(float(v)) for v in e[1:-1]]).cast("array<double>"))])
+    keyed = rows.withColumn("_inner", inner[_group_key(by)]).filter(F.col("_inner").isNotNull())
+    bucket = (F.size(F.filter(F.col("_inner"), lambda e: e < F.col("score"))) + 1).cast("int")
+    return keyed.groupBy(*by, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("shots"), F.sum("label").cast("bigint").alias("goals")
+    ).withColumn("goal_rate", F.col("goals") / F.col("shots"))
 
 
 def goal_rate_by_percentile_approx(rows: DataFrame, q: int = 100, accuracy: int = 10_000) -> DataFrame:

@@ -66,12 +66,7 @@ def holdout_report(features: DataFrame, registry: DataFrame, season: int = 2020,
         ev.roc_curve(rows, by).write.mode("overwrite").parquet(f"{out}/roc")
         ev.cumulative_goals(rows, by=by).write.mode("overwrite").parquet(f"{out}/cumulative")
         ev.calibration_curve(rows, 10, by).write.mode("overwrite").parquet(f"{out}/calibration")
-        groups = rows.select(*by).distinct().collect()
-        for g in groups:
-            part = rows.filter((F.col("model_ref") == g["model_ref"]) & (F.col("game_type") == g["game_type"]))
-            ev.goal_rate_by_percentile(part).withColumns(
-                {"model_ref": F.lit(g["model_ref"]), "game_type": F.lit(g["game_type"])}
-            ).write.mode("append").parquet(f"{out}/percentile")
+        ev.goal_rate_by_percentile(rows, 100, by).write.mode("overwrite").parquet(f"{out}/percentile")
         report.write.mode("overwrite").parquet(f"{out}/metrics")
         return features.sparkSession.read.parquet(f"{out}/metrics")
     return report

@@ -86,3 +86,16 @@ def test_calibration_bins(spark):
     df = spark.createDataFrame([(0, 0.0), (1, 0.1), (0, 0.1000001), (1, 0.3), (1, 1.0)], "label int, score double")
     got = {r.bin: r.shots for r in ev.calibration_curve(df, 10).collect()}
     assert got == {1: 2, 2: 1, 3: 1, 10: 1}
+
+
+def test_grouped_percentile_matches_per_group(spark):
+    rng = np.random.default_rng(11)
+    data = [(g, int(i), int(rng.random() < 0.3), float(np.round(rng.random(), 3))) for g in ("a", "b") for i in range(400)]
+    df = spark.createDataFrame(data, "model_ref string, play_idx int, label int, score double")
+    grouped = {(r.model_ref, r.bucket): (r.shots, r.goals) for r in ev.goal_rate_by_percentile(df, 100, ["model_ref"]).collect()}
+    for g in ("a", "b"):
+        part = df.filter(df.model_ref == g)
+        single = {(g, r.bucket): (r.shots, r.goals) for r in ev.goal_rate_by_percentile(part).collect()}
+        assert {k: v for k, v in grouped.items() if k[0] == g} == single
+        scores = np.array([d[3] for d in data if d[0] == g])
+        assert np.allclose(ev.quantile_edges(part, 100), sorted(set(np.percentile(scores, np.arange(101)))))
