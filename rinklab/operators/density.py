@@ -66,22 +66,36 @@ def kernel_stats(points: DataFrame, by: Sequence[str], bw: float = BANDWIDTH) ->
     )
 
 
-def partial_surface(pdf: pd.DataFrame, grid_size: int) -> np.ndarray:
-    """Unnormalised kernel sums of one chunk of weighted points over the whole grid."""
-    gx = grid_axis(*X_RANGE, grid_size)
-    gy = grid_axis(*Y_RANGE, grid_size)
-    a, b, c = float(pdf["ia"].iloc[0]), float(pdf["ib"].iloc[0]), float(pdf["ic"].iloc[0])
-    px = pdf["x"].to_numpy(float)
-    py = pdf["y"].to_numpy(float)
-    w = pdf["w"].to_numpy(float)
-    total = np.zeros((grid_size, grid_size))
-    step = 64
-    for s in range(0, len(px), step):
-        dx = gx[None, :] - px[s:s + step, None]  # points x grid-x
-        dy = gy[None, :] - py[s:s + step, None]  # points x grid-y
-        q = (a * dx * dx)[:, :, None] + (2.0 * b) * dx[:, :, None] * dy[:, None, :] + (c * dy * dy)[:, None, :]
-        total += np.einsum("p,pij->ij", w[s:s + step], np.exp(-0.5 * q))
-    return total
+def _surface_function(grid_size: int, key_names: list[str]):
+    """The per-chunk kernel sum, built from plain values only.
+
+    The returned function refers to nothing but NumPy, pandas and its closure, so it is
+    shipped to Python workers by value and needs no library installed there.
+    """
+    gx = np.linspace(X_RANGE[0], X_RANGE[1], grid_size)
+    gy = np.linspace(Y_RANGE[0], Y_RANGE[1], grid_size)
+    ix, iy = np.meshgrid(np.arange(grid_size, dtype="int32"), np.arange(grid_size, dtype="int32"), indexing="ij")
+    ix, iy = ix.ravel(), iy.ravel()
+    names = list(key_names)
+
+    def chunk_surface(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        a, b, c = float(pdf["ia"].iloc[0]), float(pdf["ib"].iloc[0]), float(pdf["ic"].iloc[0])
+        px = pdf["x"].to_numpy(float)
+        py = pdf["y"].to_numpy(float)
+        w = pdf["w"].to_numpy(float)
+        total = np.zeros((grid_size, grid_size))
+        step = 64
+        for s0 in range(0, len(px), step):
+            dx = gx[None, :] - px[s0:s0 + step, None]  # points x grid-x
+            dy = gy[None, :] - py[s0:s0 + step, None]  # points x grid-y
+            q = (a * dx * dx)[:, :, None] + (2.0 * b) * dx[:, :, None] * dy[:, None, :] + (c * dy * dy)[:, None, :]
+            total += np.einsum("p,pij->ij", w[s0:s0 + step], np.exp(-0.5 * q))
+        out = pd.DataFrame({"ix": ix, "iy": iy, "partial": total.ravel()})
+        for pos, name in enumerate(names):
+            out.insert(pos, name, key[pos])
+        return out
+
+    return chunk_surface
 
 
 def kernel_density(
@@ -102,9 +116,10 @@ def kernel_density(
         & (F.abs("x") != float("inf")) & (F.abs("y") != float("inf"))
     )
     # The points feed three branches (covariance, weights, cells); materialise them once.
+    # The per-group statistics over them are small and cheap to recompute.
     checkpoint_root(points.sparkSession)
     pts = pts.checkpoint(eager=True)
-    stats = kernel_stats(pts, by, bw).checkpoint(eager=True)
+    stats = kernel_stats(pts, by, bw)
     weighted = pts.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
     # The shot count bounds the distinct points, so n / chunk_points chunks keep every
     # chunk within chunk_points points (up to hash imbalance).
@@ -117,14 +132,7 @@ def kernel_density(
         [T.StructField(f.name, f.dataType) for f in key_fields]
         + [T.StructField("ix", T.IntegerType()), T.StructField("iy", T.IntegerType()), T.StructField("partial", T.DoubleType())]
     )
-    ix, iy = np.meshgrid(np.arange(grid_size, dtype="int32"), np.arange(grid_size, dtype="int32"), indexing="ij")
-
-    def chunk_surface(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        total = partial_surface(pdf, grid_size)
-        out = pd.DataFrame({"ix": ix.ravel(), "iy": iy.ravel(), "partial": total.ravel()})
-        for pos, name in enumerate(ordered):
-            out.insert(pos, name, key[pos])
-        return out
+    chunk_surface = _surface_function(grid_size, ordered)
 
     partial = (
         chunked.select(*ordered, "_chunk", "x", "y", "w", "ia", "ib", "ic")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from rinklab.operators.features import FEATURE_COLUMNS
 from rinklab.operators.scoring import uniform_hash
+from rinklab.session import checkpoint_root
 
 ZERO_FILL = ("change_in_shot_angle", "speed")
 MEAN_FILL = ("x_coord", "y_coord", "distance_from_net", "angle_from_net", "time_from_last_event", "distance_from_last_event")
@@ -201,35 +202,46 @@ class Preparation:
         return Preparation(**json.loads(text))
 
 
-def _modes(fit: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    row = fit.agg(*[F.mode(c, True).alias(c) for c in columns]).collect()[0]
-    return {c: row[c] for c in columns}
+def _fit_stats(fit: DataFrame) -> tuple[dict, dict, dict]:
+    """Means, modes (ties to the smallest) and sorted distinct levels, in one aggregate.
 
-
-def _levels(fit: DataFrame, columns: Sequence[str], modes: dict[str, str | None]) -> dict[str, list[str]]:
-    out = {}
-    for c in columns:
-        filled = F.coalesce(F.col(c), F.lit(modes.get(c))) if modes.get(c) is not None else F.col(c)
-        vals = [r[0] for r in fit.select(filled.alias("v")).filter(F.col("v").isNotNull()).distinct().collect()]
-        ordered = sorted(vals, key=lambda s: s.encode("utf-8"))
-        out[c] = ordered[1:]
-    return out
+    Levels are the distinct values after the mode fill; categorical columns have few.
+    """
+    aggs = [F.avg(c).alias(f"mean_{c}") for c in MEAN_FILL if c in fit.columns]
+    aggs += [F.mode(c, True).alias(f"mode_{c}") for c in MODE_FILL if c in fit.columns]
+    aggs += [F.array_sort(F.collect_set(c)).alias(f"levels_{c}") for c in MODE_FILL if c in fit.columns]
+    aggs += [F.max(F.col(c).isNull().cast("int")).alias(f"nulls_{c}") for c in MODE_FILL if c in fit.columns]
+    row = fit.agg(*aggs).collect()[0].asDict()
+    means = {c: row.get(f"mean_{c}") for c in MEAN_FILL}
+    modes = {c: row.get(f"mode_{c}") for c in MODE_FILL}
+    levels = {}
+    for c in MODE_FILL:
+        vals = set(row.get(f"levels_{c}") or [])
+        if row.get(f"nulls_{c}") and modes.get(c) is not None:
+            vals.add(modes[c])
+        levels[c] = sorted(vals, key=lambda v: v.encode("utf-8"))[1:]
+    return means, modes, levels
 
 
 def fit_imputation(fit: DataFrame) -> tuple[dict[str, float | None], dict[str, str | None]]:
     """Means of the mean-filled columns and modes (ties to the smallest) of the categoricals."""
-    row = fit.agg(*[F.avg(c).alias(c) for c in MEAN_FILL]).collect()[0]
-    return {c: row[c] for c in MEAN_FILL}, _modes(fit, MODE_FILL)
+    means, modes, _ = _fit_stats(fit)
+    return means, modes
 
 
 def fit_preparation(fit: DataFrame, feature_set: str) -> Preparation:
-    """Fit fills, levels and population scaling of a feature set on the fit rows."""
+    """Fit fills, levels and population scaling of a feature set on the fit rows.
+
+    The fit rows are materialised once; fitting then takes two aggregates over them.
+    """
     numeric, encode = FEATURE_SETS[feature_set]
     prep = Preparation(feature_set, list(numeric), encode)
     if not encode:
         return prep
-    prep.means, prep.modes = fit_imputation(fit)
-    prep.levels = _levels(fit, CATEGORICAL, prep.modes)
+    needed = [c for c in dict.fromkeys(list(numeric) + list(MEAN_FILL) + list(MODE_FILL) + list(ZERO_FILL)) if c in fit.columns]
+    checkpoint_root(fit.sparkSession)
+    fit = fit.select(*needed).checkpoint(eager=True)
+    prep.means, prep.modes, prep.levels = _fit_stats(fit)
     raw = prep.raw_sql()
     stats = fit.selectExpr(*[f"{e} AS v{i}" for i, (_, e) in enumerate(raw)]).agg(
         *[F.avg(f"v{i}").alias(f"a{i}") for i in range(len(raw))],
@@ -256,7 +268,8 @@ def impute(df: DataFrame, fit: DataFrame | None = None) -> DataFrame:
 def one_hot(imputed: DataFrame, fit: DataFrame | None = None, key: Sequence[str] = ("game_id", "play_idx")) -> DataFrame:
     """Long-form indicators of shot_type and last_event_type, first level (byte order) dropped."""
     fit = imputed if fit is None else fit
-    levels = _levels(fit, CATEGORICAL, {})
+    row = fit.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).collect()[0]
+    levels = {c: sorted(row[c] or [], key=lambda v: v.encode("utf-8"))[1:] for c in CATEGORICAL}
     parts = []
     for c in CATEGORICAL:
         if not levels[c]:

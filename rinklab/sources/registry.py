@@ -23,15 +23,16 @@ class LogisticModel:
 
 
 def _as_model(row) -> LogisticModel:
+    d = row.asDict()
     return LogisticModel(
-        model_ref=row["model_ref"],
-        model_name=row["model_name"],
-        version=int(row["version"]),
-        features=tuple(row["features"]),
-        weights=tuple(float(w) for w in row["weights"]),
-        intercept=float(row["intercept"]),
-        registered_at=row["registered_at"],
-        stage=row["stage"],
+        model_ref=d["model_ref"],
+        model_name=d["model_name"],
+        version=int(d["version"]),
+        features=tuple(d["features"]),
+        weights=tuple(float(w) for w in d["weights"]),
+        intercept=float(d["intercept"]),
+        registered_at=d.get("registered_at"),
+        stage=d.get("stage"),
     )
 
 
