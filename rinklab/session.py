@@ -30,5 +30,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one Parquet table ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``{folder}/{name}.parquet``, with its declared schema if it has one."""
+    from rinklab.sources.schemas import TABLES
+
+    reader = spark.read
+    if name in TABLES:
+        reader = reader.schema(TABLES[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")

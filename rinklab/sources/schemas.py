@@ -81,3 +81,39 @@ LIVE_SNAPSHOTS = T.StructType(
         T.StructField("body", T.StringType(), False),
     ]
 )
+
+TEAMS = T.StructType(
+    [
+        T.StructField("team_id", T.LongType()),
+        T.StructField("abbrev", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("nickname", T.StringType()),
+        T.StructField("conference", T.StringType()),
+        T.StructField("division", T.StringType()),
+        T.StructField("first_season", T.IntegerType()),
+        T.StructField("last_season", T.IntegerType()),
+    ]
+)
+
+MODEL_REGISTRY = T.StructType(
+    [
+        T.StructField("model_ref", T.StringType()),
+        T.StructField("workspace", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("registered_at", T.TimestampType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("features", T.ArrayType(T.StringType())),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+        T.StructField("intercept", T.DoubleType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+# Declared schemas of the landing tables, so reads need not infer them from file footers.
+TABLES = {
+    "game_files": GAME_FILES,
+    "live_snapshots": LIVE_SNAPSHOTS,
+    "teams": TEAMS,
+    "model_registry": MODEL_REGISTRY,
+}

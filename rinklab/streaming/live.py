@@ -31,7 +31,7 @@ from rinklab.operators.plays import explode_plays, tidy_shots
 from rinklab.operators.scoring import probability
 from rinklab.sources.documents import with_document
 from rinklab.sources.registry import LogisticModel, find_model, model_versions
-from rinklab.sources.schemas import LIVE_SNAPSHOTS
+from rinklab.sources.schemas import LIVE_SNAPSHOTS, MODEL_REGISTRY
 
 DEFAULT_MODEL = "xg-logit-distance-angle"
 
@@ -87,7 +87,7 @@ class LiveScorer:
     def _load_models(self) -> None:
         """Reload the registry; on failure keep the last good models."""
         try:
-            reg = self.spark.read.parquet(self.registry_path)
+            reg = self.spark.read.schema(MODEL_REGISTRY).parquet(self.registry_path)
             versions = model_versions(reg, self.model_name)
             fixed = find_model(reg, self.model_name, self.fixed_version)
         except Exception:  # a failed load keeps the models already in use
