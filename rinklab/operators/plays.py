@@ -24,36 +24,35 @@ TIDY_COLUMNS = [
 ]
 
 
+_PLAY_FIELDS = [
+    ("event_id", "p.eventId"),
+    ("event_type", "p.typeDescKey"),
+    ("period", "p.periodDescriptor.number"),
+    ("period_type", "p.periodDescriptor.periodType"),
+    ("time_in_period", "p.timeInPeriod"),
+    ("time_remaining", "p.timeRemaining"),
+    ("home_defending_side", "p.homeTeamDefendingSide"),
+    ("team_id", "p.details.eventOwnerTeamId"),
+    ("x_coord", "p.details.xCoord"),
+    ("y_coord", "p.details.yCoord"),
+    ("zone_code", "p.details.zoneCode"),
+    ("shot_type", "p.details.shotType"),
+    ("shooting_player_id", "p.details.shootingPlayerId"),
+    ("scoring_player_id", "p.details.scoringPlayerId"),
+    ("goalie_id", "p.details.goalieInNetId"),
+]
+
+
 def explode_plays(documents: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One row per element of each document's ``plays`` array, keyed ``(game_id, play_idx)``.
 
     ``documents`` carries ``game_id`` and the parsed ``doc``; ``keep`` names extra columns to
     carry along (for example a snapshot's ``file_name``). Absent fields are null.
     """
-    keep = list(keep)
-    exploded = documents.select(
-        "game_id", *keep, F.posexplode(F.col("doc.plays")).alias("play_idx", "p")
-    )
-    p = F.col("p")
-    return exploded.select(
-        "game_id",
-        *keep,
-        F.col("play_idx").cast("int").alias("play_idx"),
-        p["eventId"].alias("event_id"),
-        p["typeDescKey"].alias("event_type"),
-        p["periodDescriptor"]["number"].alias("period"),
-        p["periodDescriptor"]["periodType"].alias("period_type"),
-        p["timeInPeriod"].alias("time_in_period"),
-        p["timeRemaining"].alias("time_remaining"),
-        p["homeTeamDefendingSide"].alias("home_defending_side"),
-        p["details"]["eventOwnerTeamId"].alias("team_id"),
-        p["details"]["xCoord"].alias("x_coord"),
-        p["details"]["yCoord"].alias("y_coord"),
-        p["details"]["zoneCode"].alias("zone_code"),
-        p["details"]["shotType"].alias("shot_type"),
-        p["details"]["shootingPlayerId"].alias("shooting_player_id"),
-        p["details"]["scoringPlayerId"].alias("scoring_player_id"),
-        p["details"]["goalieInNetId"].alias("goalie_id"),
+    keep = [f"`{k}`" for k in keep]
+    exploded = documents.selectExpr("game_id", *keep, "posexplode(doc.plays) AS (play_idx, p)")
+    return exploded.selectExpr(
+        "game_id", *keep, "CAST(play_idx AS INT) AS play_idx", *[f"{src} AS {name}" for name, src in _PLAY_FIELDS]
     )
 
 

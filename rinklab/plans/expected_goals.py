@@ -10,6 +10,7 @@ from rinklab.plans.games import game_features
 from rinklab.sources.registry import find_model
 
 DEFAULT_MODEL = "xg-logit-distance-angle"
+BROADCAST_ROWS = 100_000
 
 
 def game_team_expected_goals(
@@ -19,3 +20,44 @@ def game_team_expected_goals(
     model = find_model(registry, model_name, version)
     feats = game_features(game_files).filter(F.col("team_id").isNotNull())
     return game_team_xg(score_shots(feats, model))
+
+
+def team_season_xg(scored: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per season and team: games, shots, goals, expected goals and goals above expected.
+
+    Team names come from the team dimension (a few dozen rows, joined by id); teams absent
+    from it, such as all-star selections, keep null names.
+    """
+    per_team = (
+        scored.filter(F.col("team_id").isNotNull())
+        .groupBy("season", "team_id")
+        .agg(
+            F.countDistinct("game_id").alias("games"),
+            F.count(F.lit(1)).alias("shots"),
+            F.sum("is_goal").cast("bigint").alias("goals"),
+            F.coalesce(F.sum("probability"), F.lit(0.0)).alias("xg"),
+        )
+        .withColumn("goals_above_expected", F.col("goals") - F.col("xg"))
+    )
+    names = teams.select("team_id", "abbrev", "city", "nickname")
+    # The team dimension is tiny; broadcast it only after checking that it still is.
+    if names.count() <= BROADCAST_ROWS:
+        names = F.broadcast(names)
+    return per_team.join(names, "team_id", "left").select(
+        "season", "team_id", "abbrev", "city", "nickname", "games", "shots", "goals", "xg", "goals_above_expected"
+    )
+
+
+def goalie_goals_saved_above_expected(scored: DataFrame) -> DataFrame:
+    """Per season and goalie in net: shots faced, goals against, expected goals against and
+    goals saved above expected (expected minus actual)."""
+    faced = scored.filter(F.col("goalie_id").isNotNull())
+    return (
+        faced.groupBy("season", "goalie_id")
+        .agg(
+            F.count(F.lit(1)).alias("shots_faced"),
+            F.sum("is_goal").cast("bigint").alias("goals_against"),
+            F.coalesce(F.sum("probability"), F.lit(0.0)).alias("expected_goals_against"),
+        )
+        .withColumn("goals_saved_above_expected", F.col("expected_goals_against") - F.col("goals_against"))
+    )

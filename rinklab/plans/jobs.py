@@ -554,3 +554,27 @@ def stream_team_xg(spark: SparkSession, folder: str) -> DataFrame:
 def live_game_xg(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end live scoring with versioned models: team totals."""
     return live.live_game_xg(_live(spark, folder))
+
+
+# Season rollups ---------------------------------------------------------------------------------
+
+
+def _scored_features(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    model = find_model(_registry(spark, folder), model_name, version)
+    return scoring.score_shots(game_features(_files(spark, folder)), model,
+                               keep=("game_id", "play_idx", "season", "team_id", "goalie_id", "is_goal"))
+
+
+def team_season_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Games, shots, goals, expected goals and goals above expected per team and season."""
+    from rinklab.plans.expected_goals import team_season_xg as rollup
+
+    return rollup(_scored_features(spark, folder, model_name, version), read_table(spark, folder, "teams"))
+
+
+def goalie_goals_saved_above_expected(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL,
+                                      version: int | None = None) -> DataFrame:
+    """Shots faced, goals against and goals saved above expected per goalie and season."""
+    from rinklab.plans.expected_goals import goalie_goals_saved_above_expected as rollup
+
+    return rollup(_scored_features(spark, folder, model_name, version))
