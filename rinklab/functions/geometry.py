@@ -40,3 +40,24 @@ def signed_angle(x: Column, y: Column, net_x: Column) -> Column:
     angle = F.degrees(F.atan2(F.abs(y), F.abs(x - net_x)))
     flip = ((y < 0) & (net_x > 0)) | ((y > 0) & (net_x < 0))
     return F.when(flip, -angle).otherwise(angle) + F.lit(0.0)
+
+
+# SQL text forms, used where whole projections are written as SQL.
+
+
+def net_sql(zone: str, x: str, net_x: int = NET_X) -> str:
+    pos = f"({x} > 0 AND NOT isnan({x}))"
+    return (
+        f"CAST(CASE WHEN {zone} = 'O' THEN CASE WHEN {pos} THEN {net_x} ELSE {-net_x} END "
+        f"WHEN {zone} = 'D' THEN CASE WHEN {pos} THEN {-net_x} ELSE {net_x} END ELSE {net_x} END AS INT)"
+    )
+
+
+def distance_sql(x: str, y: str, net_x: str, net_y: str = str(NET_Y)) -> str:
+    return f"sqrt(pow({x} - {net_x}, 2) + pow({y} - {net_y}, 2))"
+
+
+def angle_sql(x: str, y: str, net_x: str) -> str:
+    a = f"degrees(atan2(abs({y}), abs({x} - {net_x})))"
+    flip = f"(({y} < 0 AND {net_x} > 0) OR ({y} > 0 AND {net_x} < 0))"
+    return f"(CASE WHEN {flip} THEN -{a} ELSE {a} END + CAST(0 AS DOUBLE))"

@@ -6,12 +6,12 @@ runs on the single exchange that brought each game's rows together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinklab.functions.clock import PERIOD_SECONDS, game_seconds
-from rinklab.functions.geometry import NET_X, NET_Y, distance_to_net, net_from_deciding_shot, signed_angle
-from rinklab.operators.plays import SHOT_EVENTS, TIDY_COLUMNS, is_shot, shot_columns
+from rinklab.functions.clock import PERIOD_SECONDS, game_seconds_sql
+from rinklab.functions.geometry import NET_X, NET_Y, angle_sql, distance_sql, net_sql
+from rinklab.operators.plays import SHOT_EVENTS, TIDY_COLUMNS, shot_columns
 
 FEATURE_COLUMNS = [
     "game_id", "play_idx", "season", "game_type", "event_id", "event_type", "period",
@@ -30,9 +30,7 @@ SIMPLE_COLUMNS = [
 
 def game_clock(plays: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """Add ``game_seconds`` = elapsed seconds since the start of the game."""
-    return plays.withColumn(
-        "game_seconds", game_seconds(F.col("period"), F.col("time_in_period"), period_seconds)
-    )
+    return plays.selectExpr("*", f"{game_seconds_sql('period', 'time_in_period', period_seconds)} AS game_seconds")
 
 
 def previous_event(plays: DataFrame, game_key: str = "game_id") -> DataFrame:
@@ -40,51 +38,40 @@ def previous_event(plays: DataFrame, game_key: str = "game_id") -> DataFrame:
 
     Order is array position only. Run this before any shot filter.
     """
-    w = Window.partitionBy(game_key).orderBy("play_idx")
-    return plays.withColumns(
-        {
-            "last_event_type": F.lag("event_type").over(w),
-            "last_x_coord": F.lag("x_coord").over(w),
-            "last_y_coord": F.lag("y_coord").over(w),
-            "last_game_seconds": F.lag("game_seconds").over(w),
-        }
+    w = f"OVER (PARTITION BY `{game_key}` ORDER BY play_idx)"
+    return plays.selectExpr(
+        "*",
+        f"lag(event_type) {w} AS last_event_type",
+        f"lag(x_coord) {w} AS last_x_coord",
+        f"lag(y_coord) {w} AS last_y_coord",
+        f"lag(game_seconds) {w} AS last_game_seconds",
     )
 
 
+_SHOT_TYPES = ", ".join(f"'{t}'" for t in SHOT_EVENTS)
+
+
 def event_deltas(plays: DataFrame) -> DataFrame:
     """Seconds (at least 1) and distance since the previous play, and the rebound flag."""
-    dt = F.abs(F.col("game_seconds") - F.col("last_game_seconds")).cast("double")
-    dist = F.sqrt(
-        F.pow(F.col("x_coord") - F.col("last_x_coord"), 2) + F.pow(F.col("y_coord") - F.col("last_y_coord"), 2)
+    return plays.selectExpr(
+        "*",
+        "CASE WHEN game_seconds IS NOT NULL AND last_game_seconds IS NOT NULL "
+        "THEN greatest(CAST(abs(game_seconds - last_game_seconds) AS DOUBLE), CAST(1 AS DOUBLE)) END AS time_from_last_event",
+        "sqrt(pow(x_coord - last_x_coord, 2) + pow(y_coord - last_y_coord, 2)) AS distance_from_last_event",
+        f"coalesce(last_event_type IN ({_SHOT_TYPES}), false) AS rebound",
     )
-    return plays.withColumns(
-        {
-            "time_from_last_event": F.when(dt.isNotNull(), F.greatest(dt, F.lit(1.0))),
-            "distance_from_last_event": dist,
-            "rebound": F.coalesce(F.col("last_event_type").isin(*SHOT_EVENTS), F.lit(False)),
-        }
-    )
-
 
-def _segment_window(game_key: str) -> Window:
-    return Window.partitionBy(game_key, "team_id", "period")
 
-
-def _deciding_shot():
-    decides = F.col("zone_code").isin("O", "D")
-    return F.min(F.when(decides, F.struct("play_idx", "zone_code", "x_coord")))
+_DECIDING = "min(CASE WHEN zone_code IN ('O', 'D') THEN struct(play_idx, zone_code, x_coord) END)"
 
 
 def attacking_net(shots: DataFrame, net_x: int = NET_X) -> DataFrame:
     """Attacked net per (game, team, period) from the segment's first O- or D-zone shot."""
-    segs = shots.filter(
-        F.col("game_id").isNotNull() & F.col("team_id").isNotNull() & F.col("period").isNotNull()
-    )
-    decided = segs.groupBy("game_id", "team_id", "period").agg(_deciding_shot().alias("d"))
-    return decided.select(
-        "game_id", "team_id", "period",
-        net_from_deciding_shot(F.col("d.zone_code"), F.col("d.x_coord"), net_x).alias("net_x"),
-        F.col("d.play_idx").alias("deciding_play_idx"),
+    segs = shots.filter("game_id IS NOT NULL AND team_id IS NOT NULL AND period IS NOT NULL")
+    decided = segs.groupBy("game_id", "team_id", "period").agg(F.expr(_DECIDING).alias("d"))
+    return decided.selectExpr(
+        "game_id", "team_id", "period", f"{net_sql('d.zone_code', 'd.x_coord', net_x)} AS net_x",
+        "d.play_idx AS deciding_play_idx",
     )
 
 
@@ -94,26 +81,23 @@ def with_attacking_net(shots: DataFrame, net_x: int = NET_X, game_key: str = "ga
     A window over the segment keeps the rows where they are, instead of joining a
     per-segment table back.
     """
-    segs = shots.filter(F.col("team_id").isNotNull() & F.col("period").isNotNull())
-    d = _deciding_shot().over(_segment_window(game_key))
-    return segs.withColumn("_deciding", d).withColumns(
-        {
-            "net_x": net_from_deciding_shot(F.col("_deciding.zone_code"), F.col("_deciding.x_coord"), net_x),
-            "deciding_play_idx": F.col("_deciding.play_idx"),
-        }
-    ).drop("_deciding")
+    segs = shots.filter("team_id IS NOT NULL AND period IS NOT NULL")
+    over = f"OVER (PARTITION BY `{game_key}`, team_id, period)"
+    cols = [f"`{c}`" for c in segs.columns]
+    return segs.selectExpr(*cols, f"{_DECIDING} {over} AS _deciding").selectExpr(
+        *cols, f"{net_sql('_deciding.zone_code', '_deciding.x_coord', net_x)} AS net_x",
+        "_deciding.play_idx AS deciding_play_idx",
+    )
 
 
 def add_geometry(shots: DataFrame, net_y: int = NET_Y) -> DataFrame:
     """Distance, signed angle, label and net position for rows carrying ``net_x``."""
-    x, y, nx = F.col("x_coord"), F.col("y_coord"), F.col("net_x")
-    return shots.withColumns(
-        {
-            "distance_from_net": distance_to_net(x, y, nx, F.lit(net_y)),
-            "angle_from_net": signed_angle(x, y, nx),
-            "is_goal": (F.col("event_type") == "goal").cast("int"),
-            "net_y": F.lit(net_y).cast("int"),
-        }
+    return shots.selectExpr(
+        "*",
+        f"{distance_sql('x_coord', 'y_coord', 'net_x', str(net_y))} AS distance_from_net",
+        f"{angle_sql('x_coord', 'y_coord', 'net_x')} AS angle_from_net",
+        "CAST(event_type = 'goal' AS INT) AS is_goal",
+        f"CAST({int(net_y)} AS INT) AS net_y",
     )
 
 
@@ -124,24 +108,21 @@ def simple_features(shots: DataFrame, net_x: int = NET_X, net_y: int = NET_Y) ->
 
 def shot_distances(features: DataFrame) -> DataFrame:
     """Eight-column distance table; distance is null when the segment's net was not decided."""
-    return features.select(
+    return features.selectExpr(
         "game_id", "play_idx", "team_id", "event_id",
-        F.when(F.col("deciding_play_idx").isNotNull(), F.col("distance_from_net")).alias("distance"),
-        "is_goal",
-        F.col("period").alias("period_number"),
-        "zone_code", "shot_type",
+        "CASE WHEN deciding_play_idx IS NOT NULL THEN distance_from_net END AS distance",
+        "is_goal", "period AS period_number", "zone_code", "shot_type",
     )
 
 
 def rebound_metrics(features: DataFrame) -> DataFrame:
     """Angle change and speed for rebound shots; null for every other shot."""
-    prev_angle = signed_angle(F.col("last_x_coord"), F.col("last_y_coord"), F.col("net_x"))
-    reb = F.col("rebound")
-    return features.withColumns(
-        {
-            "change_in_shot_angle": F.when(reb, F.col("angle_from_net") - prev_angle),
-            "speed": F.when(reb, F.col("distance_from_last_event") / F.col("time_from_last_event")),
-        }
+    prev_angle = angle_sql("last_x_coord", "last_y_coord", "net_x")
+    cols = [f"`{c}`" for c in features.columns if c not in ("change_in_shot_angle", "speed")]
+    return features.selectExpr(
+        *cols,
+        f"CASE WHEN rebound THEN angle_from_net - {prev_angle} END AS change_in_shot_angle",
+        "CASE WHEN rebound THEN distance_from_last_event / time_from_last_event END AS speed",
     )
 
 
@@ -165,7 +146,7 @@ def complex_features(
     games, ``file_name`` for live snapshots); ``keep`` carries extra columns.
     """
     feats = play_features(plays, period_seconds, game_key)
-    shots = shot_columns(feats.filter(is_shot(F.col("event_type"))))
+    shots = shot_columns(feats.filter(f"event_type IN ({_SHOT_TYPES})"))
     geo = add_geometry(with_attacking_net(shots, net_x, game_key), net_y)
     cols = list(keep) + FEATURE_COLUMNS + (["deciding_play_idx"] if with_deciding else [])
     return rebound_metrics(geo).select(*cols)

@@ -63,11 +63,13 @@ def with_game_parts(df: DataFrame) -> DataFrame:
 
 def shot_columns(plays: DataFrame) -> DataFrame:
     """Shooter fallback, empty-net flag and game parts on play rows (any subset of rows)."""
-    shooter = F.when(
-        F.col("shooting_player_id").isNotNull() & (F.col("shooting_player_id") != 0), F.col("shooting_player_id")
-    ).otherwise(F.col("scoring_player_id"))
-    return with_game_parts(plays).withColumns(
-        {"shooter_id": shooter, "empty_net": F.col("goalie_id").isNull()}
+    return plays.selectExpr(
+        "*",
+        "CAST(floor(game_id / 1000000) AS INT) AS season",
+        "CAST(pmod(floor(game_id / 10000), 100) AS INT) AS game_type",
+        "CASE WHEN shooting_player_id IS NOT NULL AND shooting_player_id <> 0 THEN shooting_player_id "
+        "ELSE scoring_player_id END AS shooter_id",
+        "goalie_id IS NULL AS empty_net",
     )
 
 
