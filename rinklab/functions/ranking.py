@@ -47,11 +47,16 @@ def running_totals(
 
     ``order`` lists ``(column, ascending)`` pairs and must be a total order within a group
     (add key columns as tie-breaks). ``sums`` columns must be non-null numbers. With
-    ``materialize`` the narrow input is checkpointed once, so the sampling, totals and
-    window passes do not recompute an expensive upstream plan.
+    ``materialize`` the input is checkpointed once, so the count, sampling, totals and
+    window passes do not recompute an expensive upstream plan. Inputs of at most
+    ``rows_per_bucket`` rows take a single window partition (per group).
     """
     group = list(group)
     keyed, key_cols = _key_struct(df, group, order)
+    if materialize:
+        # Counting, sampling and the window then read the narrow rows, not the upstream plan.
+        checkpoint_root(df.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
     n = keyed.count()
     if n <= rows_per_bucket:
         # Small enough for one window partition: no ranges, offsets or materialisation needed.
@@ -59,9 +64,6 @@ def running_totals(
         return keyed.withColumns(
             {"_rank": F.count(F.lit(1)).over(w), **{f"_cum_{s}": F.sum(s).over(w) for s in sums}}
         ).drop(*key_cols)
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        keyed = keyed.checkpoint(eager=True)
     buckets = max(1, min(n_buckets, n // max(1, rows_per_bucket)))
     key = F.struct(*[F.col(k) for k in key_cols])
     if buckets > 1:

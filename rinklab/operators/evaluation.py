@@ -14,15 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinklab.functions.ranking import running_totals
+from rinklab.session import checkpoint_root
 
 EPS = 1e-15
 
 
-def labelled(scored: DataFrame, label: str = "is_goal", score: str = "probability", keep: Sequence[str] = ()) -> DataFrame:
-    """The evaluation input: ``label`` (int), ``score`` (double), non-null scores only."""
-    return scored.filter(F.col(score).isNotNull() & ~F.isnan(score)).select(
+def labelled(scored: DataFrame, label: str = "is_goal", score: str = "probability", keep: Sequence[str] = (),
+             materialize: bool = False) -> DataFrame:
+    """The evaluation input: ``label`` (int), ``score`` (double), non-null scores only.
+
+    With ``materialize`` these narrow rows are checkpointed, so curves that need several
+    passes (counts, ranks, edges) read them instead of recomputing the scoring plan.
+    """
+    rows = scored.filter(F.col(score).isNotNull() & ~F.isnan(score)).select(
         *keep, F.coalesce(F.col(label).cast("int"), F.lit(0)).alias("label"), F.col(score).cast("double").alias("score")
     )
+    if materialize:
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
+    return rows
 
 
 def score_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

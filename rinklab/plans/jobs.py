@@ -261,7 +261,7 @@ def density_vs_league(spark: SparkSession, folder: str, season: int | None = Non
 
 
 def _scored_rows(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
-    return ev.labelled(score_shots(spark, folder, model_name, version), keep=("game_id", "play_idx"))
+    return ev.labelled(score_shots(spark, folder, model_name, version), keep=("game_id", "play_idx"), materialize=True)
 
 
 def roc_curve(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:

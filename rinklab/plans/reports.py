@@ -40,7 +40,7 @@ def compare_models(features: DataFrame, registry: DataFrame, model_refs: Sequenc
     wide = wide.filter(all_scored)
     pairs = ", ".join(f"'{m.model_ref}', _p{i}" for i, m in enumerate(models))
     long = wide.selectExpr(*KEY, "is_goal", f"stack({len(models)}, {pairs}) AS (model_ref, probability)")
-    labelled = ev.labelled(long, keep=("model_ref",))
+    labelled = ev.labelled(long, keep=("model_ref",), materialize=True)
     auc = ev.roc_auc(labelled, ["model_ref"])
     return auc.select("model_ref", (F.col("n_pos") + F.col("n_neg")).alias("n"), "auc")
 
@@ -55,7 +55,7 @@ def holdout_report(features: DataFrame, registry: DataFrame, season: int = 2020,
     models = _models(registry, model_refs, None if model_refs is not None else "production")
     shots = features.filter((F.col("season") == season) & F.col("game_type").isin(2, 3))
     long = scored_by_models(shots, models)
-    rows = ev.labelled(long, keep=(*KEY, "model_ref", "game_type")).cache()
+    rows = ev.labelled(long, keep=(*KEY, "model_ref", "game_type"), materialize=True)
     by = ["model_ref", "game_type"]
     auc = ev.roc_auc(rows, by)
     cls = ev.classification_metrics(rows, by)
