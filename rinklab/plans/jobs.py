@@ -19,6 +19,8 @@ from rinklab.operators import plays as pl
 from rinklab.operators import scoring
 from rinklab.operators import summaries as sm
 from rinklab.plans.expected_goals import DEFAULT_MODEL, game_team_expected_goals
+from rinklab.plans import expected_goals as xg_plans
+from rinklab.plans import maps, reports
 from rinklab.plans import training as tr
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
 from rinklab.session import read_table, scratch_path
@@ -444,16 +446,12 @@ def train_xg_models(spark: SparkSession, folder: str, root: str | None = None) -
 
 def compare_models(spark: SparkSession, folder: str, model_refs=None) -> DataFrame:
     """ROC AUC of every registered model on the shots every one of them can score."""
-    from rinklab.plans.reports import compare_models as compare
-
-    return compare(game_features(_files(spark, folder)), _registry(spark, folder), model_refs)
+    return reports.compare_models(game_features(_files(spark, folder)), _registry(spark, folder), model_refs)
 
 
 def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_refs=None, out: str | None = None) -> DataFrame:
     """Metrics of the production models on one season, regular season and playoffs apart."""
-    from rinklab.plans.reports import holdout_report as report
-
-    return report(game_features(_files(spark, folder)), _registry(spark, folder), season, model_refs,
+    return reports.holdout_report(game_features(_files(spark, folder)), _registry(spark, folder), season, model_refs,
                   out or scratch_path(spark, "holdout"))
 
 
@@ -505,9 +503,7 @@ def pending_games(spark: SparkSession, folder: str, processed: DataFrame | None
 
 def season_shot_maps(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """League and team density maps of every season with league comparisons, written by season."""
-    from rinklab.plans.maps import season_shot_maps as maps
-
-    return maps(_normalized(spark, folder), out or scratch_path(spark, "shot-maps"))
+    return maps.season_shot_maps(_normalized(spark, folder), out or scratch_path(spark, "shot-maps"))
 
 
 # Live games ------------------------------------------------------------------------------------
@@ -567,14 +563,10 @@ def _scored_features(spark: SparkSession, folder: str, model_name: str = DEFAULT
 
 def team_season_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
     """Games, shots, goals, expected goals and goals above expected per team and season."""
-    from rinklab.plans.expected_goals import team_season_xg as rollup
-
-    return rollup(_scored_features(spark, folder, model_name, version), read_table(spark, folder, "teams"))
+    return xg_plans.team_season_xg(_scored_features(spark, folder, model_name, version), read_table(spark, folder, "teams"))
 
 
 def goalie_goals_saved_above_expected(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL,
                                       version: int | None = None) -> DataFrame:
     """Shots faced, goals against and goals saved above expected per goalie and season."""
-    from rinklab.plans.expected_goals import goalie_goals_saved_above_expected as rollup
-
-    return rollup(_scored_features(spark, folder, model_name, version))
+    return xg_plans.goalie_goals_saved_above_expected(_scored_features(spark, folder, model_name, version))

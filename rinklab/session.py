@@ -14,13 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting names shared storage and is used as given. Only when it is
     unset (a local session, as in tests) a fresh local folder is created and registered.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="rinklab-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -55,3 +55,24 @@ def test_density_null_for_single_point(spark):
     df = spark.createDataFrame([(2020, 5, 10.0, 3.0)], "season int, team_id bigint, x double, y double")
     got = dens.kernel_density(df, ["season", "team_id"], grid_size=4).collect()
     assert len(got) == 16 and all(r.density is None for r in got)
+
+
+def test_season_maps_rebuild_only_changed_seasons(spark, tmp_path):
+    from rinklab.operators.features import normalize_coordinates
+    from rinklab.plans.games import game_simple_features
+    from rinklab.plans.maps import season_shot_maps
+    from tests.conftest import game_files_frame, worked_document
+
+    first = game_files_frame(spark, [("raw/2020/game_2020020001.json", "2024-01-01 00:00:00", worked_document())])
+    out = str(tmp_path / "maps")
+    a = season_shot_maps(normalize_coordinates(game_simple_features(first)), out)
+    rows_2020 = sorted(map(tuple, a.filter("season = 2020").collect()), key=repr)
+    # A rerun with nothing new rebuilds nothing; adding a season leaves 2020 unchanged.
+    season_shot_maps(normalize_coordinates(game_simple_features(first)), out)
+    more = first.unionByName(game_files_frame(spark, [
+        ("raw/2021/game_2021020005.json", "2024-02-01 00:00:00", worked_document(game_id=2021020005))
+    ]))
+    b = season_shot_maps(normalize_coordinates(game_simple_features(more)), out)
+    assert sorted(map(tuple, b.filter("season = 2020").collect()), key=repr) == rows_2020
+    assert b.filter("season = 2021").count() == a.filter("season = 2020").count()
+    assert b.filter("season = 2020 AND team_id IS NULL").count() == 10000
