@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinklab.session import checkpoint_root
+
 
 def trunc(c: Column) -> Column:
     """Round toward zero."""
@@ -49,6 +51,10 @@ def width_bins(
         F.max(value).alias("_max"),
         F.min(value).alias("_min"),
     )
+    # The pre-aggregate is small and feeds the edges, the counts and the bin frame:
+    # materialise it so the input is read once.
+    checkpoint_root(df.sparkSession)
+    pre = pre.checkpoint(eager=True)
     limits = pre.groupBy(*edges_by).agg(F.max("_max").alias("_max"), F.min("_min").alias("_min"))
     origin = (trunc(F.col("_min")) - width) if origin_from_min else F.lit(0)
     n_edges = F.ceil((trunc(F.col("_max")) + width - origin) / F.lit(width))
@@ -64,7 +70,7 @@ def width_bins(
     keys = [k for k in by if k not in edges_by]
     frame = limits.filter(F.col("_nbins") >= 1).withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("_nbins"))))
     if keys:
-        frame = frame.join(rows.select(*by).distinct(), edges_by)
+        frame = frame.join(pre.select(*by).distinct(), edges_by)
     out = frame.join(binned, [*by, "bin"], "left")
     return out.select(
         *by,

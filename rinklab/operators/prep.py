@@ -289,6 +289,11 @@ def design_matrix(df: DataFrame, feature_set: str, fit: DataFrame | None = None,
                   key: Sequence[str] = ("game_id", "play_idx")) -> tuple[DataFrame, Preparation]:
     """(key, label, features array) rows for a feature set, with the fitted preparation."""
     rows = clean_non_finite(df)
+    numeric, _ = FEATURE_SETS[feature_set]
+    needed = [c for c in dict.fromkeys([*key, "is_goal", *numeric, *MEAN_FILL, *MODE_FILL, *ZERO_FILL]) if c in rows.columns]
+    # Fitting and applying read the same rows: materialise them once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(*needed).checkpoint(eager=True)
     if prep is None:
         prep = fit_preparation(clean_non_finite(fit) if fit is not None else rows, feature_set)
     applied = prep.apply(rows)
@@ -300,6 +305,10 @@ def standardize(df: DataFrame, feature_set: str = "compact", fit: DataFrame | No
                 key: Sequence[str] = ("game_id", "play_idx")) -> DataFrame:
     """Long-form z-scores (population deviation; constant features give 0) of a feature set."""
     rows = clean_non_finite(df)
+    numeric, _ = FEATURE_SETS[feature_set]
+    needed = [c for c in dict.fromkeys([*key, "is_goal", *numeric, *MEAN_FILL, *MODE_FILL, *ZERO_FILL]) if c in rows.columns]
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(*needed).checkpoint(eager=True)
     prep = fit_preparation(clean_non_finite(fit) if fit is not None else rows, feature_set)
     feats = prep.feature_sql() if prep.encode else prep.raw_sql()
     if not prep.encode:

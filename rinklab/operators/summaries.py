@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinklab.session import checkpoint_root
 from rinklab.functions.binning import histogram_bin, histogram_bin_hi, histogram_bin_lo, histogram_edges, width_bins
 
 
@@ -98,15 +99,21 @@ def _goal_rate(df: DataFrame, value: str, width: int, origin_from_min: bool) ->
     )
 
 
+def _narrow(rows: DataFrame) -> DataFrame:
+    """Materialise the few columns a histogram needs, so the range and the counts share one read."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def _value_range(df: DataFrame, value: str, by: Sequence[str] = ()) -> list:
     return df.groupBy(*by).agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()
 
 
 def shot_histogram(features: DataFrame, variable: str = "distance_from_net", bins: int = 30) -> DataFrame:
     """Equal-width counts of one variable per goal label, on edges shared by both labels."""
-    rows = features.filter(F.col(variable).isNotNull() & ~F.isnan(variable)).select(
+    rows = _narrow(features.filter(F.col(variable).isNotNull() & ~F.isnan(variable)).select(
         F.col(variable).alias("v"), "is_goal"
-    )
+    ))
     rng = _value_range(rows, "v")
     if not rng or rng[0]["lo"] is None:
         return _empty_histogram(features, variable)
@@ -134,10 +141,10 @@ def _empty_histogram(features: DataFrame, variable: str) -> DataFrame:
 
 def shot_histogram_2d(features: DataFrame, bins: int = 30) -> DataFrame:
     """Counts of shots on a bins x bins grid of distance by angle; every cell appears."""
-    rows = features.filter(
+    rows = _narrow(features.filter(
         F.col("distance_from_net").isNotNull() & F.col("angle_from_net").isNotNull()
         & ~F.isnan("distance_from_net") & ~F.isnan("angle_from_net")
-    )
+    ).select("distance_from_net", "angle_from_net"))
     rng = rows.agg(
         F.min("distance_from_net").alias("dlo"), F.max("distance_from_net").alias("dhi"),
         F.min("angle_from_net").alias("alo"), F.max("angle_from_net").alias("ahi"),
@@ -164,9 +171,9 @@ def shot_histogram_2d(features: DataFrame, bins: int = 30) -> DataFrame:
 
 def empty_net_histogram(features: DataFrame, bins: int = 30, empty_net_weight: int = 10) -> DataFrame:
     """Goal counts by distance for empty-net and defended goals, each on its own edges."""
-    goals = features.filter(
+    goals = _narrow(features.filter(
         (F.col("is_goal") == 1) & F.col("distance_from_net").isNotNull() & ~F.isnan("distance_from_net")
-    )
+    ).select("empty_net", "distance_from_net"))
     ranges = {bool(r["empty_net"]): histogram_edges(float(r["lo"]), float(r["hi"]), bins)
               for r in _value_range(goals.withColumnRenamed("distance_from_net", "v"), "v", ["empty_net"])}
     spark = features.sparkSession
