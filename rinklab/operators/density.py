@@ -80,6 +80,7 @@ def _surface_function(grid_size: int, key_names: list[str]):
 
     def chunk_surface(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         a, b, c = float(pdf["ia"].iloc[0]), float(pdf["ib"].iloc[0]), float(pdf["ic"].iloc[0])
+        norm = float(pdf["norm"].iloc[0])
         px = pdf["x"].to_numpy(float)
         py = pdf["y"].to_numpy(float)
         w = pdf["w"].to_numpy(float)
@@ -90,7 +91,7 @@ def _surface_function(grid_size: int, key_names: list[str]):
             dy = gy[None, :] - py[s0:s0 + step, None]  # points x grid-y
             q = (a * dx * dx)[:, :, None] + (2.0 * b) * dx[:, :, None] * dy[:, None, :] + (c * dy * dy)[:, None, :]
             total += np.einsum("p,pij->ij", w[s0:s0 + step], np.exp(-0.5 * q))
-        out = pd.DataFrame({"ix": ix, "iy": iy, "partial": total.ravel()})
+        out = pd.DataFrame({"ix": ix, "iy": iy, "partial": total.ravel() * norm})
         for pos, name in enumerate(names):
             out.insert(pos, name, key[pos])
         return out
@@ -123,7 +124,7 @@ def kernel_density(
     weighted = pts.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
     # The shot count bounds the distinct points, so n / chunk_points chunks keep every
     # chunk within chunk_points points (up to hash imbalance).
-    chunked = weighted.join(stats.filter("valid").select(*by, "n", "ia", "ib", "ic"), by).withColumn(
+    chunked = weighted.join(stats.filter("valid").select(*by, "n", "ia", "ib", "ic", "norm"), by).withColumn(
         "_chunk", F.pmod(F.xxhash64("x", "y"), F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(chunk_points))))
     )
     key_fields = [f for f in chunked.schema.fields if f.name in by]
@@ -135,23 +136,27 @@ def kernel_density(
     chunk_surface = _surface_function(grid_size, ordered)
 
     partial = (
-        chunked.select(*ordered, "_chunk", "x", "y", "w", "ia", "ib", "ic")
+        chunked.select(*ordered, "_chunk", "x", "y", "w", "ia", "ib", "ic", "norm")
         .groupBy(*ordered, "_chunk")
         .applyInPandas(chunk_surface, out_schema)
     )
-    surface = partial.groupBy(*ordered, "ix", "iy").agg(F.sum("partial").alias("_sum"))
-    cells = stats.select(*by, "norm").withColumn("_cell", F.explode(F.sequence(F.lit(0), F.lit(grid_size * grid_size - 1))))
-    cells = cells.select(
-        *by, "norm",
+    # Valid groups: every chunk emits the whole grid, already normalised; sum per cell.
+    surface = partial.groupBy(*ordered, "ix", "iy").agg(F.sum("partial").alias("density"))
+    # Groups without a density (fewer than two points, singular covariance): null cells.
+    empty = stats.filter(~F.col("valid")).select(
+        *by, F.explode(F.sequence(F.lit(0), F.lit(grid_size * grid_size - 1))).alias("_cell")
+    ).select(
+        *by,
         (F.col("_cell") / grid_size).cast("int").alias("ix"),
         (F.col("_cell") % grid_size).cast("int").alias("iy"),
+        F.lit(None).cast("double").alias("density"),
     )
-    out = cells.join(surface, [*by, "ix", "iy"], "left")
+    out = surface.unionByName(empty)
     return out.select(
         *by, "ix", "iy",
         _axis_column(F.col("ix"), *X_RANGE, grid_size).alias("x"),
         _axis_column(F.col("iy"), *Y_RANGE, grid_size).alias("y"),
-        (F.coalesce(F.col("_sum"), F.lit(0.0)) * F.col("norm")).alias("density"),
+        "density",
     )
 
 
