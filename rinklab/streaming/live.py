@@ -34,6 +34,7 @@ from rinklab.sources.registry import LogisticModel, find_model, model_versions
 from rinklab.sources.schemas import LIVE_SNAPSHOTS, MODEL_REGISTRY
 
 DEFAULT_MODEL = "xg-logit-distance-angle"
+MAX_FILTER_GAMES = 1000
 
 # Feature columns that the shot rows do not already carry.
 FEATURE_ONLY = [
@@ -122,11 +123,16 @@ class LiveScorer:
         shots = tidy_shots(plays, keep=("file_name", "landed_at")).persist()
         self._write(shots.select(*SHOT_COLUMNS, "landed_at"), "shots", batch_id)
 
-        candidates = first_versions(shots)
+        firsts = first_versions(shots).persist()
+        candidates = firsts
         seen = self._earlier("events", batch_id)
         if seen is not None:
-            candidates = candidates.join(seen.select("game_id", "event_id"), ["game_id", "event_id"], "left_anti")
-        candidates = candidates.persist()
+            # A batch touches few live games: read only their earlier events (a pushed-down
+            # filter on the game-sorted event files); beyond a bound, anti-join everything.
+            games = [r[0] for r in firsts.select("game_id").distinct().limit(MAX_FILTER_GAMES + 1).collect()]
+            if len(games) <= MAX_FILTER_GAMES:
+                seen = seen.filter(F.col("game_id").isin(games))
+            candidates = firsts.join(seen.select("game_id", "event_id"), ["game_id", "event_id"], "left_anti").persist()
 
         # Features of each new event on its own first snapshot.
         wanted = candidates.select("file_name").distinct()
@@ -144,7 +150,7 @@ class LiveScorer:
             vref.alias("versioned_model_ref"),
             vprob.alias("versioned_probability"),
         )
-        self._write(events, "events", batch_id)
+        self._write(events.sortWithinPartitions("game_id", "event_id"), "events", batch_id)
 
         # Running totals: this batch's change per (game, team), then the new totals.
         new_rows = self.spark.read.parquet(self.path("events")).filter(F.col("batch_id") == batch_id)
@@ -158,6 +164,7 @@ class LiveScorer:
         totals = self.team_totals(upto=batch_id)
         totals.write.mode("overwrite").parquet(self.path(f"team_totals/upto={batch_id}"))
         candidates.unpersist()
+        firsts.unpersist()
         shots.unpersist()
         checked.unpersist()
 
