@@ -38,3 +38,31 @@ def test_select_features_ranks(spark):
     assert out["g"].rank_gain == 1 and out["g"].kept
     assert out["h"].rank_gain == 8 and not out["h"].kept
     assert out["f"].rank_weight == 6 and out["f"].kept
+
+
+def test_stratified_folds_balance_each_class(spark):
+    from rinklab.operators.models import stratified_folds
+
+    df = spark.range(2000).selectExpr("id DIV 40 AS game_id", "CAST(id % 40 AS INT) AS play_idx",
+                                      "CAST(id % 10 = 0 AS INT) AS is_goal")
+    counts = {(r.is_goal, r.fold): r["count"] for r in stratified_folds(df, 5).groupBy("is_goal", "fold").count().collect()}
+    assert all(counts[(1, f)] == 40 for f in range(5))
+    assert all(counts[(0, f)] == 360 for f in range(5))
+
+
+def test_random_baseline_laws(spark):
+    from pyspark.sql import functions as F
+
+    from rinklab.operators import evaluation as ev
+    from rinklab.operators.scoring import random_baseline
+
+    df = spark.range(20000).selectExpr("id DIV 50 AS game_id", "CAST(id % 50 AS INT) AS play_idx",
+                                       "CAST(id % 7 = 0 AS INT) AS is_goal")
+    scored = random_baseline(df, 42).join(df, ["game_id", "play_idx"])
+    stats = scored.agg(F.min("score"), F.max("score"), F.avg("score")).collect()[0]
+    assert stats[0] >= 0 and stats[1] < 1 and abs(stats[2] - 0.5) < 0.02
+    auc = ev.roc_auc(ev.labelled(scored, score="score")).collect()[0].auc
+    assert abs(auc - 0.5) < 0.05
+    again = {(r.game_id, r.play_idx): r.score for r in random_baseline(df.repartition(5), 42).collect()}
+    first = {(r.game_id, r.play_idx): r.score for r in random_baseline(df, 42).collect()}
+    assert again == first
