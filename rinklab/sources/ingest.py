@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -39,9 +39,17 @@ def ingest_game_files(game_files: DataFrame, root: str) -> DataFrame:
         checked = with_document(new).cache()
         accepted_before = ledger.filter(F.col("status") == "accepted").select("game_id")
         ok = checked.filter(F.col("status") == "ok")
-        w = Window.partitionBy("game_id").orderBy("landed_at", "path")
-        ranked = ok.join(accepted_before.withColumn("_seen", F.lit(True)), "game_id", "left").withColumn(
-            "_first", (F.row_number().over(w) == 1) & F.col("_seen").isNull()
+        # The earliest copy per game is a partially aggregated minimum, and it is joined back by
+        # game_id, so a game landed many times is reduced map-side and AQE can split it in the join.
+        first_copy = ok.groupBy("game_id").agg(F.min(F.struct("landed_at", "path")).alias("_min"))
+        ranked = (
+            ok.join(first_copy, "game_id")
+            .join(accepted_before.withColumn("_seen", F.lit(True)), "game_id", "left")
+            .withColumn(
+                "_first",
+                (F.col("landed_at") == F.col("_min.landed_at")) & (F.col("path") == F.col("_min.path"))
+                & F.col("_seen").isNull(),
+            )
         )
         valid_rows = ranked.select(
             "path", "landed_at", "game_id",
