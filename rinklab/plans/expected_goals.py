@@ -61,3 +61,17 @@ def goalie_goals_saved_above_expected(scored: DataFrame) -> DataFrame:
         )
         .withColumn("goals_saved_above_expected", F.col("expected_goals_against") - F.col("goals_against"))
     )
+
+
+def shooter_xg(scored: DataFrame) -> DataFrame:
+    """Per season and shooter: shots, goals, expected goals and goals above expected."""
+    return (
+        scored.filter(F.col("shooter_id").isNotNull())
+        .groupBy("season", "shooter_id")
+        .agg(
+            F.count(F.lit(1)).alias("shots"),
+            F.sum("is_goal").cast("bigint").alias("goals"),
+            F.coalesce(F.sum("probability"), F.lit(0.0)).alias("xg"),
+        )
+        .withColumn("goals_above_expected", F.col("goals") - F.col("xg"))
+    )

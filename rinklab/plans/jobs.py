@@ -558,7 +558,7 @@ def live_game_xg(spark: SparkSession, folder: str) -> DataFrame:
 def _scored_features(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
     model = find_model(_registry(spark, folder), model_name, version)
     return scoring.score_shots(game_features(_files(spark, folder)), model,
-                               keep=("game_id", "play_idx", "season", "team_id", "goalie_id", "is_goal"))
+                               keep=("game_id", "play_idx", "season", "team_id", "goalie_id", "shooter_id", "is_goal"))
 
 
 def team_season_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
@@ -570,3 +570,8 @@ def goalie_goals_saved_above_expected(spark: SparkSession, folder: str, model_na
                                       version: int | None = None) -> DataFrame:
     """Shots faced, goals against and goals saved above expected per goalie and season."""
     return xg_plans.goalie_goals_saved_above_expected(_scored_features(spark, folder, model_name, version))
+
+
+def shooter_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Shots, goals, expected goals and goals above expected per shooter and season."""
+    return xg_plans.shooter_xg(_scored_features(spark, folder, model_name, version))
