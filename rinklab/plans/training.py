@@ -56,6 +56,27 @@ class ModelStore:
             .write.mode("append").parquet(f"{self.root}/_versions")
         return version, path
 
+    def path_of(self, name: str, version: int | None = None) -> str:
+        """Folder of a saved model version (default: its latest)."""
+        if version is None:
+            return self.latest_path(name)
+        rows = self.versions().filter((F.col("model") == name) & (F.col("version") == int(version))).collect()
+        if not rows:
+            raise LookupError(f"no saved model {name!r} version {version}")
+        return rows[0]["path"]
+
+    def score(self, features: DataFrame, name: str, version: int | None = None) -> DataFrame:
+        """Goal probability of every scorable shot under a saved model, by name and version.
+
+        The saved pipeline carries its preparation, so it scores raw feature rows; rows the
+        model cannot take (non-finite coordinates, or missing raw features) are left out.
+        """
+        path = self.path_of(name, version)
+        manifest = ml.read_manifest(self.spark, path)
+        prepared = ml.Prepared(ml.Preparation.from_json(manifest["preparation"]))
+        scored = ml.goal_probability(ml.load_model(path), prepared.rows(features), keep=(*KEY, "team_id", "is_goal"))
+        return scored.withColumn("model_ref", F.lit(f"{name}:{manifest.get('version', version)}"))
+
     def latest_path(self, name: str) -> str:
         rows = self.versions().filter(F.col("model") == name).orderBy(F.col("version").desc()).limit(1).collect()
         if not rows:

@@ -66,3 +66,22 @@ def test_random_baseline_laws(spark):
     again = {(r.game_id, r.play_idx): r.score for r in random_baseline(df.repartition(5), 42).collect()}
     first = {(r.game_id, r.play_idx): r.score for r in random_baseline(df, 42).collect()}
     assert again == first
+
+
+def test_saved_model_reloads_and_scores_the_same(spark, tmp_path):
+    from rinklab.plans.games import game_features
+    from tests.conftest import game_files_frame, worked_document
+
+    files = game_files_frame(spark, [
+        ("raw/2020/game_2020020001.json", "2024-01-01 00:00:00", worked_document()),
+        ("raw/2021/game_2021020005.json", "2024-01-01 00:00:00", worked_document(game_id=2021020005)),
+    ])
+    feats = game_features(files).cache()
+    store = tr.ModelStore(spark, str(tmp_path / "models"))
+    _, model, prepared = tr.naive_bayes(feats, store)
+    fresh = {(r.game_id, r.play_idx): r.probability for r in tr.scored_validation(model, feats, prepared).collect()}
+    again = {(r.game_id, r.play_idx): r.probability for r in store.score(feats, "naive_bayes", 1).collect()}
+    assert fresh and fresh == again
+    assert all(0.0 <= p <= 1.0 for p in again.values())
+    _, model2, _ = tr.naive_bayes(feats, store)
+    assert store.next_version("naive_bayes") == 3
