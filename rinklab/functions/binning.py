@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinklab.session import checkpoint_root
@@ -123,4 +123,4 @@ def histogram_bin_hi(bin_col: Column, lo: Column | float, hi: Column | float, bi
     return F.when(bin_col == bins, hi).otherwise(lo + bin_col * ((hi - lo) / F.lit(float(bins))))
 
 
-__all__ = ["trunc", "width_bins", "histogram_bin", "histogram_edges", "histogram_bin_lo", "histogram_bin_hi", "Window"]
+__all__ = ["trunc", "width_bins", "histogram_bin", "histogram_edges", "histogram_bin_lo", "histogram_bin_hi"]
