@@ -99,3 +99,15 @@ def test_grouped_percentile_matches_per_group(spark):
         assert {k: v for k, v in grouped.items() if k[0] == g} == single
         scores = np.array([d[3] for d in data if d[0] == g])
         assert np.allclose(ev.quantile_edges(part, 100), sorted(set(np.percentile(scores, np.arange(101)))))
+
+
+def test_approximate_percentiles_partition_rows(spark):
+    rng = np.random.default_rng(21)
+    n = 20000
+    data = [(int(i), int(y), float(s)) for i, (s, y) in enumerate(zip(rng.random(n), rng.random(n) < 0.1))]
+    df = spark.createDataFrame(data, "play_idx int, label int, score double")
+    approx = {r.bucket: r.shots for r in ev.goal_rate_by_percentile_approx(df).collect()}
+    exact = {r.bucket: r.shots for r in ev.goal_rate_by_percentile(df).collect()}
+    assert sum(approx.values()) == n
+    assert set(approx) == set(exact)
+    assert all(abs(approx[b] - exact[b]) <= 0.002 * n + 1 for b in exact)

@@ -35,3 +35,17 @@ def test_null_profile_flags(spark):
     assert rows["b"].missing == 2 and rows["b"].flagged is True
     assert rows["c"].missing == 1 and math.isclose(rows["c"].ratio, 0.5) and rows["c"].flagged is False
     assert rows["*"].missing == 3 and rows["*"].present == 6
+
+
+def test_design_matrix_matches_long_z_scores(spark, data_dir):
+    from rinklab.plans.games import game_features
+    from rinklab.session import read_table
+
+    feats = game_features(read_table(spark, f"{data_dir}/sf0.01", "game_files")).cache()
+    rows, fitted = prep.design_matrix(feats, "compact")
+    long = {(r.game_id, r.play_idx, r.feature): r.z for r in prep.standardize(feats, "compact").collect()}
+    names = fitted.features
+    for r in rows.limit(50).collect():
+        want = [long[(r.game_id, r.play_idx, n)] for n in names]
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(r.features, want))
+    assert names[:2] == ["distance_from_net", "angle_from_net"]
