@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinklab.operators.scoring import game_team_xg, score_shots
@@ -75,3 +75,17 @@ def shooter_xg(scored: DataFrame) -> DataFrame:
         )
         .withColumn("goals_above_expected", F.col("goals") - F.col("xg"))
     )
+
+
+def game_xg_timeline(scored: DataFrame) -> DataFrame:
+    """Running expected goals and goals of each team through each game, in play order.
+
+    The window is partitioned by game and team, so each group holds one team's shots of one
+    game; null probabilities add nothing.
+    """
+    w = Window.partitionBy("game_id", "team_id").orderBy("play_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return scored.filter(F.col("team_id").isNotNull()).select(
+        "game_id", "team_id", "play_idx", "period", "game_seconds", "is_goal", "probability",
+        F.coalesce(F.sum("probability").over(w), F.lit(0.0)).alias("cum_xg"),
+        F.sum("is_goal").over(w).cast("bigint").alias("cum_goals"),
+    )

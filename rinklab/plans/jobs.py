@@ -575,3 +575,11 @@ def goalie_goals_saved_above_expected(spark: SparkSession, folder: str, model_na
 def shooter_xg(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
     """Shots, goals, expected goals and goals above expected per shooter and season."""
     return xg_plans.shooter_xg(_scored_features(spark, folder, model_name, version))
+
+
+def game_xg_timeline(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None) -> DataFrame:
+    """Running expected goals and goals of each team through each game."""
+    model = find_model(_registry(spark, folder), model_name, version)
+    scored = scoring.score_shots(game_features(_files(spark, folder)), model,
+                                 keep=("game_id", "play_idx", "team_id", "period", "game_seconds", "is_goal"))
+    return xg_plans.game_xg_timeline(scored)
