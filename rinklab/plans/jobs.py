@@ -372,8 +372,8 @@ def logistic_models(spark: SparkSession, folder: str, root: str | None = None) -
 
 def naive_bayes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Class priors, means and variances of the Gaussian naive Bayes model."""
-    train, _ = _train_valid(spark, folder)
-    stats, _, _ = tr.naive_bayes(train, _store(spark, root))
+    train, valid = _train_valid(spark, folder)
+    stats, _, _ = tr.naive_bayes(train, _store(spark, root), valid)
     return stats
 
 
@@ -432,7 +432,7 @@ def select_features(spark: SparkSession, folder: str, root: str | None = None) -
 def neural_network(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validation probabilities of the 128-64-32 network; the evaluated model is saved."""
     train, valid = _train_valid(spark, folder)
-    model, prepared = tr.neural_network(train, _store(spark, root))
+    model, prepared = tr.neural_network(train, _store(spark, root), valid)
     return tr.scored_validation(model, valid, prepared).withColumnRenamed("is_goal", "label")
 
 

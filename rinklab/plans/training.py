@@ -113,8 +113,11 @@ def logistic_models(train: DataFrame, store: ModelStore | None = None) -> DataFr
     return spark.createDataFrame(out, "model string, coefficients array<double>, intercept double, n_rows bigint")
 
 
-def naive_bayes(train: DataFrame, store: ModelStore | None = None):
-    """Gaussian naive Bayes on the compact set; returns (statistics rows, model, prepared)."""
+def naive_bayes(train: DataFrame, store: ModelStore | None = None, valid: DataFrame | None = None):
+    """Gaussian naive Bayes on the compact set; returns (statistics rows, model, prepared).
+
+    With ``valid`` and a store, the validation rows' probabilities are written beside the model.
+    """
     spark = train.sparkSession
     prepared = ml.prepare(train, "compact")
     model = ml.fit_pipeline(prepared, train, ml.naive_bayes())
@@ -127,7 +130,9 @@ def naive_bayes(train: DataFrame, store: ModelStore | None = None):
         for j in range(theta.shape[1]):
             rows.append((int(label), j, float(math.exp(pi[li])), float(theta[li, j]), float(sigma[li, j])))
     if store is not None:
-        store.save("naive_bayes", model, prepared)
+        _, path = store.save("naive_bayes", model, prepared)
+        if valid is not None:
+            scored_validation(model, valid, prepared).write.mode("overwrite").parquet(f"{path}/validation_scores")
     stats = spark.createDataFrame(rows, "label int, feature_index int, prior double, mean double, variance double")
     return stats, model, prepared
 
@@ -166,11 +171,16 @@ def boosted_cv(train: DataFrame, feature_set: str = "full", store: ModelStore |
     return table, model, prepared
 
 
-def neural_network(train: DataFrame, store: ModelStore | None = None):
+def neural_network(train: DataFrame, store: ModelStore | None = None, valid: DataFrame | None = None):
+    """The 128-64-32 network on the compact set. With ``valid``, the validation log loss,
+    accuracy and AUC of this very model are written beside it."""
     prepared = ml.prepare(train, "compact")
     model = ml.fit_pipeline(prepared, train, ml.neural_network(len(prepared.prep.features)))
     if store is not None:
-        store.save("neural_network", model, prepared)
+        _, path = store.save("neural_network", model, prepared)
+        if valid is not None:
+            validation_metrics("neural_network", scored_validation(model, valid, prepared)).write.mode(
+                "overwrite").parquet(f"{path}/validation_metrics")
     return model, prepared
 
 
