@@ -11,7 +11,7 @@ def test_grid_pivot_cross_product_with_absent_pairs(spark):
     assert math.isclose(got[(3.0, 0.1)], -0.32) and got[(4.0, 0.2)] is None
 
 
-def test_logistic_matches_reference_solve(spark):
+def test_logistic_matches_known_solution(spark):
     xs = [3 * i for i in range(1, 9)]
     ys = [1, 1, 0, 1, 0, 0, 1, 0]
     df = spark.createDataFrame(
