@@ -29,29 +29,24 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
 
-def _neighbours(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
-
-
-def _from(array: Column, skip: int, length: Column) -> Column:
-    return F.slice(array, skip + 1, length)
-
-
-def repeated_words(hashes: Column, windows: Column) -> Column:
-    """Words inside 5-word windows that occur at least twice in the text, the first one included."""
-    size = F.size(windows)
-    placed = F.array_sort(F.zip_with(windows, F.sequence(F.lit(1), size), lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
-    nothing = F.array(F.struct(F.lit(None).cast("bigint").alias("w"), F.lit(None).cast("int").alias("i")))
-    like_next = F.zip_with(placed, F.concat(F.slice(placed, 2, size), nothing), lambda a, b: F.struct(a["i"].alias("i"), a["w"].eqNullSafe(b["w"]).alias("same")))
-    like_last = F.concat(F.array(F.lit(False)), F.transform(like_next, lambda x: x["same"]))
-    starts = F.array_sort(F.filter(
-        F.zip_with(like_next, F.slice(like_last, 1, size), lambda a, before: F.when(a["same"] | before, a["i"])),
-        lambda i: i.isNotNull(),
-    ))
-    following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(2**30)))
-    covered = F.zip_with(starts, following, lambda a, b: F.least(F.lit(REPEAT_WINDOW), b - a))
+def with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words inside 5-word windows that occur twice or more, the first one included.
+
+    ``windows`` holds a hash for each window. Only texts with a repeated window are sorted. Every array
+    that is read more than once is a column of its own, so that it is computed once.
+    """
+    size = F.size("windows")
+    repeats = F.size(F.array_distinct("windows")) < size
+    by_hash = F.sort_array(F.zip_with("windows", F.sequence(F.lit(1), size), lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+    rows = rows.withColumn("placed", F.when(repeats, by_hash))
+    # Neighbours in the sorted order share a hash if the window is repeated.
+    after = F.zip_with(F.slice("placed", 1, F.size("placed") - 1), F.slice("placed", 2, F.size("placed")), lambda a, b: F.when(a["w"] == b["w"], F.array(a["i"], b["i"])))
+    starts = F.sort_array(F.array_distinct(F.flatten(F.filter(after, lambda x: x.isNotNull()))))
+    rows = rows.withColumn("starts", F.when(F.col("placed").isNotNull(), starts))
+    # A window covers five words, or fewer if the next repeated one begins earlier.
+    covered = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.least(F.lit(REPEAT_WINDOW), F.coalesce(b - a, F.lit(REPEAT_WINDOW))))
     total = F.aggregate(covered, F.lit(0), lambda total, n: total + n)
-    return F.when(F.size(F.array_distinct(windows)) < size, total).otherwise(0).cast("bigint")
+    return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("bigint"))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -59,19 +54,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(row_key(docs).alias("row_key"), "doc_id", F.col("source").alias("host"), text.alias("text"))
     rows = rows.select("*", words(F.col("text")).alias("words"), F.filter(F.split("text", "\n"), lambda x: F.trim(F.translate(x, "\t\r\v\f", "    ")) != "").alias("line_texts"))
-    rows = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    windows = F.greatest(F.size("hashes") - (REPEAT_WINDOW - 1), F.lit(0))
-    # Each step joins the hashes of neighbouring stretches: two, four, then five words.
-    rows = rows.withColumn("windows", _neighbours(_from(F.col("hashes"), 0, windows + 2), _from(F.col("hashes"), 1, windows + 2)))
-    rows = rows.withColumn("windows", _neighbours(_from(F.col("windows"), 0, windows), _from(F.col("windows"), 2, windows)))
-    rows = rows.withColumn("windows", _neighbours(F.col("windows"), _from(F.col("hashes"), 4, windows)))
-    return rows.select(
+    n_windows = F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0))
+    stretches = F.arrays_zip(*[F.slice("words", i + 1, n_windows).alias(f"w{i}") for i in range(REPEAT_WINDOW)])
+    rows = rows.withColumn("windows", F.transform(stretches, lambda x: F.xxhash64(x)))
+    return with_repeated_words(rows).select(
         "row_key", "doc_id", "host", F.xxhash64("text").alias("text_key"),
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("bigint").alias("n_symbols"),
         (F.size("line_texts") - F.size(F.array_distinct("line_texts"))).cast("bigint").alias("n_dup_lines"),
-        repeated_words(F.col("hashes"), F.col("windows")).alias("n_repeat_words"),
+        "n_repeat_words",
         F.transform("line_texts", lambda x: F.struct(
             F.xxhash64(F.regexp_replace(F.lower(F.trim(x)), r"[\x20\x09-\x0D0-9]+", " ")).alias("line"), F.length(x).alias("chars"),
         )).alias("lines"),
