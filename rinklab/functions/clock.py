@@ -1,12 +1,9 @@
 """Game clock arithmetic on ``MM:SS`` texts."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 PERIOD_SECONDS = 1200
 
 # Two signed decimal integers separated by one colon, spaces allowed around each part.
-CLOCK_PATTERN = r"^\s*([+-]?[0-9]{1,9})\s*:\s*([+-]?[0-9]{1,9})\s*$"
+CLOCK_PATTERN = r"^\s*([+-]?[0-9]+)\s*:\s*([+-]?[0-9]+)\s*$"
 
 
 def sql_string(text: str) -> str:
@@ -17,15 +14,7 @@ def sql_string(text: str) -> str:
 def game_seconds_sql(period: str, time_in_period: str, period_seconds: int = PERIOD_SECONDS) -> str:
     """SQL for ``(period - 1) * period_seconds + 60 * M + S``; null when an input is null or malformed."""
     pat = sql_string(CLOCK_PATTERN)
-    minutes = f"try_cast(regexp_extract({time_in_period}, {pat}, 1) AS BIGINT)"
-    seconds = f"try_cast(regexp_extract({time_in_period}, {pat}, 2) AS BIGINT)"
+    minutes = f"try_cast(regexp_extract({time_in_period}, {pat}, 1) AS DECIMAL(20, 0))"
+    seconds = f"try_cast(regexp_extract({time_in_period}, {pat}, 2) AS DECIMAL(20, 0))"
     total = f"(CAST({period} AS BIGINT) - 1) * {int(period_seconds)} + {minutes} * 60 + {seconds}"
     return f"CASE WHEN {time_in_period} RLIKE {pat} THEN try_cast({total} AS INT) END"
-
-
-def game_seconds(period: Column, time_in_period: Column, period_seconds: int = PERIOD_SECONDS) -> Column:
-    """Column form of :func:`game_seconds_sql` for arbitrary column expressions."""
-    minutes = F.regexp_extract(time_in_period, CLOCK_PATTERN, 1).try_cast("bigint")
-    seconds = F.regexp_extract(time_in_period, CLOCK_PATTERN, 2).try_cast("bigint")
-    total = (period.cast("bigint") - 1) * period_seconds + minutes * 60 + seconds
-    return F.when(time_in_period.rlike(CLOCK_PATTERN), total.try_cast("int"))

@@ -122,10 +122,10 @@ def kernel_density(
     pts = pts.checkpoint(eager=True)
     stats = kernel_stats(pts, by, bw)
     weighted = pts.groupBy(*by, "x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    # The shot count bounds the distinct points, so n / chunk_points chunks keep every
-    # chunk within chunk_points points (up to hash imbalance).
-    chunked = weighted.join(stats.filter("valid").select(*by, "n", "ia", "ib", "ic", "norm"), by).withColumn(
-        "_chunk", F.pmod(F.xxhash64("x", "y"), F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(chunk_points))))
+    # Chunks follow the distinct points, which the rink bounds however many shots there are.
+    distinct = weighted.groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct"))
+    chunked = weighted.join(distinct, by).join(stats.filter("valid").select(*by, "n", "ia", "ib", "ic", "norm"), by).withColumn(
+        "_chunk", F.pmod(F.xxhash64("x", "y"), F.greatest(F.lit(1), F.ceil(F.col("n_distinct") / F.lit(chunk_points))))
     )
     key_fields = [f for f in chunked.schema.fields if f.name in by]
     ordered = [f.name for f in key_fields]

@@ -83,7 +83,7 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ranked = _ranked_scores(rows, by)
     # Each negative at score s is beaten by positives above s and tied with those at s.
     j = ranked.groupBy(*by).agg(
-        F.sum(F.col("neg") * (F.col("_cum_pos") - F.col("pos")) + F.col("neg") * F.col("pos") * F.lit(0.5)).alias("_u"),
+        F.sum(F.col("neg").cast("double") * (F.col("_cum_pos") - F.col("pos")) + F.col("neg").cast("double") * F.col("pos") * F.lit(0.5)).alias("_u"),
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),
     )
@@ -91,7 +91,7 @@ def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         # A whole table always gives one row, also when it is empty.
         spark = rows.sparkSession
         r = j.collect()
-        vals = (r[0]["_u"], r[0]["n_pos"], r[0]["n_neg"]) if r else (None, 0, 0)
+        vals = (r[0]["_u"], r[0]["n_pos"] or 0, r[0]["n_neg"] or 0) if r else (None, 0, 0)
         j = spark.createDataFrame([vals], "_u double, n_pos bigint, n_neg bigint")
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     return j.select(
@@ -258,7 +258,7 @@ def classification_metrics(rows: DataFrame, by: Sequence[str] = (), threshold: f
     return agg.select(
         *by,
         "n",
-        (F.col("_correct") / F.col("n")).alias("accuracy"),
+        F.try_divide("_correct", "n").alias("accuracy"),
         "log_loss",
         F.try_divide(tp, tp + fp).alias("precision"),
         F.try_divide(tp, tp + fn).alias("recall"),

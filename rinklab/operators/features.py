@@ -56,7 +56,7 @@ def event_deltas(plays: DataFrame) -> DataFrame:
     return plays.selectExpr(
         "*",
         "CASE WHEN game_seconds IS NOT NULL AND last_game_seconds IS NOT NULL "
-        "THEN greatest(CAST(abs(game_seconds - last_game_seconds) AS DOUBLE), CAST(1 AS DOUBLE)) END AS time_from_last_event",
+        "THEN greatest(CAST(abs(CAST(game_seconds AS BIGINT) - last_game_seconds) AS DOUBLE), CAST(1 AS DOUBLE)) END AS time_from_last_event",
         "sqrt(pow(x_coord - last_x_coord, 2) + pow(y_coord - last_y_coord, 2)) AS distance_from_last_event",
         f"coalesce(last_event_type IN ({_SHOT_TYPES}), false) AS rebound",
     )

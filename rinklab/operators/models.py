@@ -174,6 +174,14 @@ def decision_tree_search(train: DataFrame, prepared: Prepared, k: int = 5, paral
 BOOSTED_CV = {"maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
 
 
+def log_losses(model, rows: DataFrame) -> list[float]:
+    """Mean log loss of a boosted model's probabilities after each of its trees.
+
+    The library's own loss is twice the log loss, as its labels are -1 and 1.
+    """
+    return [loss / 2 for loss in model.evaluateEachIteration(rows)]
+
+
 def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds: int = 100, patience: int = 10,
                    settings: dict | None = None) -> list[tuple[int, float, bool]]:
     """Mean validation log loss after each round over k folds, with early stopping.
@@ -188,7 +196,7 @@ def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds:
     def fold_losses(f: int) -> list[float]:
         tr, va = fold_split(assembled, f)
         m = boosted(maxIter=max_rounds, **settings).fit(tr)
-        return list(m.evaluateEachIteration(va))
+        return log_losses(m, va)
 
     # Folds are independent Spark jobs; submitting them together lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=k) as pool:
@@ -226,7 +234,7 @@ def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence]
         strategy = "all" if col >= 1.0 else str(col)
         m = boosted(maxIter=max(trees), maxDepth=depth, stepSize=rate, subsamplingRate=sub,
                     featureSubsetStrategy=strategy).fit(tr)
-        return list(m.evaluateEachIteration(va))
+        return log_losses(m, va)
 
     jobs = [(c, f) for c in combos for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

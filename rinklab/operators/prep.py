@@ -279,7 +279,10 @@ def one_hot(imputed: DataFrame, fit: DataFrame | None = None, key: Sequence[str]
             imputed.select(*key, F.lit(c).alias("column_name"), F.col(c).alias("_v"), F.explode(lv).alias("level"))
             .select(*key, "column_name", "level", F.coalesce((F.col("_v") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
         )
-    out = parts[0]
+    # With a single level in each column nothing is kept.
+    out = parts[0] if parts else imputed.limit(0).select(
+        *key, F.lit("").alias("column_name"), F.lit("").alias("level"), F.lit(0).alias("value")
+    )
     for p in parts[1:]:
         out = out.unionByName(p)
     return out

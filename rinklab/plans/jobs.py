@@ -466,11 +466,9 @@ def ingest_game_files(spark: SparkSession, folder: str, root: str | None = None)
 def build_shot_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ingest, then extend the season-partitioned feature table with newly accepted games."""
     base = root or scratch_path(spark, "warehouse")
-    ingest.ingest_game_files(_files(spark, folder), f"{base}/landing")
-    games = ingest.accepted_games(spark, f"{base}/landing").filter(
-        docs.name_matches_game_json(F.col("path"))
-    )
-    return ingest.build_shot_features(games, f"{base}/features")
+    # The name decides before the earliest copy of a game is chosen.
+    ingest.ingest_game_files(_files(spark, folder).filter(docs.name_matches_game_json(F.col("path"))), f"{base}/landing")
+    return ingest.build_shot_features(ingest.accepted_games(spark, f"{base}/landing"), f"{base}/features")
 
 
 def game_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinklab.functions.clock import sql_string
 from rinklab.operators import evaluation as ev
 from rinklab.operators.scoring import probability
 from rinklab.sources.registry import all_models, find_model_ref
@@ -23,7 +24,7 @@ def _models(registry: DataFrame, model_refs: Sequence[str] | None, stage: str |
 def scored_by_models(features: DataFrame, models, keep: Sequence[str] = (*KEY, "is_goal", "game_type")) -> DataFrame:
     """Long table (key, model_ref, label, score): every shot scored by every model, in one pass."""
     wide = features.select(*keep, *[probability(m).alias(f"_p{i}") for i, m in enumerate(models)])
-    pairs = ", ".join(f"'{m.model_ref}', _p{i}" for i, m in enumerate(models))
+    pairs = ", ".join(f"{sql_string(m.model_ref)}, _p{i}" for i, m in enumerate(models))
     long = wide.selectExpr(*keep, f"stack({len(models)}, {pairs}) AS (model_ref, probability)")
     return long
 
@@ -38,7 +39,7 @@ def compare_models(features: DataFrame, registry: DataFrame, model_refs: Sequenc
     for i in range(len(models)):
         all_scored = all_scored & F.col(f"_p{i}").isNotNull()
     wide = wide.filter(all_scored)
-    pairs = ", ".join(f"'{m.model_ref}', _p{i}" for i, m in enumerate(models))
+    pairs = ", ".join(f"{sql_string(m.model_ref)}, _p{i}" for i, m in enumerate(models))
     long = wide.selectExpr(*KEY, "is_goal", f"stack({len(models)}, {pairs}) AS (model_ref, probability)")
     labelled = ev.labelled(long, keep=("model_ref",), materialize=True)
     auc = ev.roc_auc(labelled, ["model_ref"])

@@ -201,7 +201,7 @@ def select_features(imp: DataFrame, prepared: ml.Prepared, top: int = 6) -> Data
         for f in numeric:
             v = vals[f]
             if v is None:
-                out[f] = len(numeric)
+                out[f] = 1 + sum(1 for g in numeric if vals[g] is not None)
             else:
                 out[f] = 1 + sum(1 for g in numeric if vals[g] is not None and vals[g] > v)
         return out

@@ -44,6 +44,15 @@ def _variant_status(v: str) -> tuple[Column, Column]:
     return status, game_id
 
 
+# The text's value if it is a single one. The parsers ignore what follows a complete value, so the
+# text is read as the first of two elements: anything after its value would move or hide the second.
+_PAIR = "try_parse_json(concat('[', {text}, ',0]'))"
+_ONE_VALUE = (
+    f"CASE WHEN try_variant_get({_PAIR}, '$[1]', 'int') = 0 AND variant_get({_PAIR}, '$[2]', 'variant') IS NULL "
+    f"THEN variant_get({_PAIR}, '$[0]', 'variant') END"
+)
+
+
 def with_document(df: DataFrame, body: str = "body", doc: str = "doc") -> DataFrame:
     """Add the parsed document ``doc``, its validation ``status`` and ``game_id``.
 
@@ -57,9 +66,10 @@ def with_document(df: DataFrame, body: str = "body", doc: str = "doc") -> DataFr
         d[CORRUPT_FIELD].isNull()
         & d["id"].isNotNull()
         & (F.instr(F.col(body), '"error"') == 0)
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(",0]"))) == 2, F.lit(False))
     )
     parsed = parsed.withColumns({"_fast": fast}).withColumn(
-        "_v", F.when(~F.col("_fast"), F.expr(f"try_parse_json(`{body}`)"))
+        "_v", F.when(~F.col("_fast"), F.expr(_ONE_VALUE.format(text=f"`{body}`")))
     )
     slow_status, slow_id = _variant_status("_v")
     fast_status = (

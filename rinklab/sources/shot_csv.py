@@ -1,13 +1,14 @@
 """Per-game shot CSV files whose headers differ: columns are matched by header name.
 
-Each small per-game file is read whole (``wholetext``), its first line is the header,
-and every field is picked by the position of its name in that file's own header. Quoted
-fields are handled by ``from_csv``. Files are never read by column position.
+Files with the same header are read together by Spark's CSV reader, so quotes, line breaks inside
+fields and any number of columns are handled. Files are never read by column position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TIDY_CSV_COLUMNS = [
@@ -17,13 +18,15 @@ TIDY_CSV_COLUMNS = [
     ("empty_net", "boolean"), ("zone_code", "string"),
 ]
 
-MAX_FIELDS = 64
-
 
-def _fields(line):
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "\u0000"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+def _typed(raw: Column, dtype: str) -> Column:
+    raw = F.when(F.length(raw) > 0, raw)
+    if dtype == "boolean":
+        return F.when(F.lower(raw).isin("true", "1"), F.lit(True)).when(F.lower(raw).isin("false", "0"), F.lit(False))
+    if dtype in ("bigint", "int"):
+        # Integers may be written with decimals, such as 12.0.
+        return raw.try_cast("decimal(38, 6)").try_cast(dtype)
+    return raw.try_cast(dtype)
 
 
 def read_shots_csv(spark: SparkSession, folder: str, columns=TIDY_CSV_COLUMNS, glob: str = "*.csv") -> DataFrame:
@@ -32,26 +35,17 @@ def read_shots_csv(spark: SparkSession, folder: str, columns=TIDY_CSV_COLUMNS, g
     A column missing from a file is null for its rows; empty fields are null; extra
     columns (such as a leading unnamed index) are dropped.
     """
-    files = (
+    heads = (
         spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-        .select(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n").alias("lines"))
-        .filter(F.size("lines") > 0)
+        .select(F.rtrim(F.substring_index("value", "\n", 1)).alias("header"), F.input_file_name().alias("path"))
+        .groupBy("header").agg(F.collect_list("path").alias("paths")).where("length(header) > 0").collect()
     )
-    rows = files.select(
-        _fields(F.element_at("lines", 1)).alias("header"),
-        F.explode(F.slice("lines", 2, 1 << 30)).alias("line"),
-    ).filter(F.length(F.trim("line")) > 0)
-    rows = rows.withColumn("f", _fields(F.col("line")))
-    out = []
-    for name, dtype in columns:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("f"), pos.cast("int")))
-        raw = F.when(F.length(raw) > 0, raw)
-        if dtype == "boolean":
-            val = F.when(F.lower(raw).isin("true", "1"), F.lit(True)).when(F.lower(raw).isin("false", "0"), F.lit(False))
-        elif dtype in ("bigint", "int"):
-            val = raw.try_cast("double").try_cast(dtype)
-        else:
-            val = raw.try_cast(dtype)
-        out.append(val.alias(name))
-    return rows.select(*out)
+    parts = []
+    for head in heads:
+        rows = spark.read.csv(head["paths"], header=True, multiLine=True, escape='"')
+        parts.append(rows.select(*[
+            (_typed(F.col(f"`{name}`"), dtype) if name in rows.columns else F.lit(None).cast(dtype)).alias(name) for name, dtype in columns
+        ]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{name} {dtype}" for name, dtype in columns))
+    return reduce(DataFrame.unionByName, parts)

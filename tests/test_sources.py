@@ -47,12 +47,20 @@ def test_read_games_keeps_earliest_and_checks_name(spark):
 
 
 def test_clock_forms(spark):
-    from rinklab.functions.clock import game_seconds
+    from rinklab.functions.clock import game_seconds_sql
 
-    df = spark.createDataFrame([(2, "7:3"), (1, ""), (1, "bad"), (1, "20:00:00"), (3, " 05 : 10 "), (None, "01:00")],
-                               "period int, t string")
-    got = [r[0] for r in df.select(game_seconds(F.col("period"), F.col("t"))).collect()]
-    assert got == [1623, None, None, None, 2710, None]
+    clocks = [(2, "7:3"), (1, ""), (1, "bad"), (1, "20:00:00"), (3, " 05 : 10 "), (None, "01:00"), (1, "0000000007:3"), (1, "9" * 25 + ":1")]
+    df = spark.createDataFrame(clocks, "period int, t string")
+    got = [r[0] for r in df.selectExpr(game_seconds_sql("period", "t")).collect()]
+    assert got == [1623, None, None, None, 2710, None, 423, None]
+
+
+def test_text_after_the_document_is_unparsable(spark):
+    good = json.dumps(GOOD)
+    tails = {"": "ok", " \n": "ok", " xyz": "unparsable", good: "unparsable", "," + good: "unparsable", "}": "unparsable", "]": "unparsable", " 5": "unparsable"}
+    df = game_files_frame(spark, [(f"raw/game_{i}.json", "2024-01-01 00:00:00", good + t) for i, t in enumerate(tails)])
+    got = {r.path: r.status for r in docs.validate_games(df).collect()}
+    assert [got[f"raw/game_{i}.json"] for i in range(len(tails))] == list(tails.values())
 
 
 def test_ingest_is_incremental_and_rerun_safe(spark, tmp_path):
@@ -118,3 +126,12 @@ def test_shot_csv_by_header_name(spark, tmp_path):
     (folder / "game_2.csv").write_text(",x_coord,game_id,event_id,rebound\n0,-2.0,2,9,True\n")
     rows = sorted(read_shots_csv(spark, str(folder)).collect(), key=lambda r: r.event_id)
     assert [(r.game_id, r.event_id, r.x_coord, r.empty_net) for r in rows] == [(1, 5, 3.5, False), (1, 6, None, True), (2, 9, -2.0, None)]
+
+
+def test_shot_csv_with_quotes_line_breaks_and_many_columns(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    wide = ",".join(f"extra{i}" for i in range(70))
+    (folder / "game_1.csv").write_text(f',{wide},game_id,shot_type\n0,{"," * 69},{2**53 + 1},"wr""ist\nor slap"\n')
+    rows = read_shots_csv(spark, str(folder)).collect()
+    assert [(r.game_id, r.shot_type) for r in rows] == [(2**53 + 1, 'wr"ist\nor slap')]
