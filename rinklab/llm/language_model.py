@@ -55,74 +55,89 @@ def start_weights(counts: np.ndarray, hidden: int = HIDDEN, classes: int = CLASS
 
 
 def _gates(w: dict, token: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    n = h.shape[1]
-    x, s = w["x"][token], h @ w["u"]
-    zr = 1 / (1 + np.exp(-(x[:, : 2 * n] + s[:, : 2 * n])))
-    z, r, own = zr[:, :n], zr[:, n:], s[:, 2 * n :]
-    new = np.tanh(x[:, 2 * n :] + r * own)
+    """The states after ``token`` and what they are made of; ``h`` has one column for each text, which keeps numpy's loops long."""
+    n = len(h)
+    x, s = np.ascontiguousarray(w["x"][token].T), w["u"].T @ h
+    zr = 1 / (1 + np.exp(-(x[: 2 * n] + s[: 2 * n])))
+    z, r, own = zr[:n], zr[n:], s[2 * n :]
+    new = np.tanh(x[2 * n :] + r * own)
     return new + z * (h - new), z, r, own, new
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Probabilities of each row, written over its logits."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 def _log_p(w: dict, h: np.ndarray, target: np.ndarray, slopes: dict | None = None) -> np.ndarray:
     """Log-probabilities of ``target`` after states ``h``; ``slopes`` collects the gradients of their sum."""
-    of = w["of"][target]
-    logits = h @ w["wc"] + w["bc"]
-    p = np.exp(logits - logits.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    rows = np.arange(len(h))
-    out = np.log(p[rows, of])
+    # Tokens of one class lie together.
+    order = np.argsort(w["of"][target], kind="stable")
+    h, target = h[order], target[order]
+    of, rows = w["of"][target], np.arange(len(h))
+    p = h @ w["wc"]
+    p += w["bc"]
+    p = _softmax(p)
+    found = np.log(p[rows, of])
     if slopes is not None:
-        p = -p
+        np.negative(p, out=p)
         p[rows, of] += 1
-        slopes |= {"wc": h.T @ p, "bc": p.sum(axis=0), "wo": np.zeros_like(w["wo"]), "bo": np.zeros_like(w["bo"]), "h": p @ w["wc"].T}
-    order = np.argsort(of, kind="stable")
-    bounds = np.searchsorted(of[order], np.arange(len(w["first"])))
+        back = p @ w["wc"].T
+        slopes |= {"wc": h.T @ p, "bc": p.sum(axis=0), "wo": np.zeros_like(w["wo"]), "bo": np.zeros_like(w["bo"])}
+    bounds = np.searchsorted(of, np.arange(len(w["first"])))
     for c in np.flatnonzero(np.diff(bounds)):
         a, b = w["first"][c], w["first"][c + 1]
         if b - a == 1:
             continue
-        at = order[bounds[c] : bounds[c + 1]]
-        states = h[at]
-        logits = states @ w["wo"][a:b].T + w["bo"][a:b]
-        q = np.exp(logits - logits.max(axis=1, keepdims=True))
-        q /= q.sum(axis=1, keepdims=True)
-        pick = (np.arange(len(at)), target[at] - a)
-        out[at] += np.log(q[pick])
+        at = slice(bounds[c], bounds[c + 1])
+        q = h[at] @ w["wo"][a:b].T
+        q += w["bo"][a:b]
+        q = _softmax(q)
+        pick = (np.arange(len(q)), target[at] - a)
+        found[at] += np.log(q[pick])
         if slopes is not None:
-            q = -q
+            np.negative(q, out=q)
             q[pick] += 1
-            slopes["wo"][a:b] = q.T @ states
+            slopes["wo"][a:b] = q.T @ h[at]
             slopes["bo"][a:b] = q.sum(axis=0)
-            slopes["h"][at] += q @ w["wo"][a:b]
+            back[at] += q @ w["wo"][a:b]
+    out = np.empty_like(found)
+    out[order] = found
+    if slopes is not None:
+        slopes["h"] = np.empty_like(back)
+        slopes["h"][order] = back
     return out
 
 
 def train_window(w: dict, memory: dict, tokens: np.ndarray, before: np.ndarray, h: np.ndarray, rate: float = RATE) -> np.ndarray:
     """One update from a window ``tokens (steps, streams)``; returns the state after it. ``before`` precedes each token."""
     steps, streams = tokens.shape
-    n = h.shape[1]
+    n, h = h.shape[1], h.T
     trace, states = [], []
     for t in range(steps):
         # A new text starts from the empty state.
-        h = h * (before[t] != w["end"])[:, None]
+        h = h * (before[t] != w["end"])
         trace.append((h, *_gates(w, before[t], h)))
         h = trace[-1][1]
-        states.append(h)
+        states.append(h.T)
     slopes: dict = {}
     _log_p(w, np.concatenate(states), tokens.ravel(), slopes)
-    from_output = slopes.pop("h").reshape(steps, streams, n)
-    dx, du, back = np.empty((steps, streams, 3 * n), np.float32), np.zeros_like(w["u"]), np.zeros((streams, n), np.float32)
+    from_output = np.ascontiguousarray(slopes.pop("h").reshape(steps, streams, n).transpose(0, 2, 1))
+    dx, du, back = np.empty((steps, 3 * n, streams), np.float32), np.zeros_like(w["u"]), np.zeros((n, streams), np.float32)
     for t in reversed(range(steps)):
         last, _, z, r, own, new = trace[t]
         d = from_output[t] + back
         dnew = d * (1 - z) * (1 - new * new)
-        dx[t, :, :n] = d * (last - new) * z * (1 - z)
-        dx[t, :, n : 2 * n] = dnew * own * r * (1 - r)
-        dx[t, :, 2 * n :] = dnew
+        dx[t, :n] = d * (last - new) * z * (1 - z)
+        dx[t, n : 2 * n] = dnew * own * r * (1 - r)
+        dx[t, 2 * n :] = dnew
         ds = dx[t].copy()
-        ds[:, 2 * n :] *= r
-        du += last.T @ ds
-        back = (d * z + ds @ w["u"].T) * (before[t] != w["end"])[:, None]
+        ds[2 * n :] *= r
+        du += last @ ds.T
+        back = (d * z + w["u"] @ ds) * (before[t] != w["end"])
     order = np.argsort(before.ravel(), kind="stable")
     used, first = np.unique(before.ravel()[order], return_index=True)
     slopes["u"] = du
@@ -130,27 +145,28 @@ def train_window(w: dict, memory: dict, tokens: np.ndarray, before: np.ndarray,
         slope = slope / tokens.size
         memory[name] += slope * slope
         w[name] += rate * slope / np.sqrt(memory[name] + 1e-10)
-    slope = np.add.reduceat(dx.reshape(-1, 3 * n)[order], first, axis=0) / tokens.size
+    slope = np.add.reduceat(dx.transpose(0, 2, 1).reshape(-1, 3 * n)[order], first, axis=0) / tokens.size
     memory["x"][used] += slope * slope
     w["x"][used] += rate * slope / np.sqrt(memory["x"][used] + 1e-10)
-    return h
+    return h.T
 
 
 def score_texts(w: dict, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Natural log-probability of each text; ``tokens`` holds the texts one after the other, ends included."""
     order = np.argsort(-counts, kind="stable")
     start, length = (np.cumsum(counts) - counts)[order], counts[order]
-    out, h, before = np.zeros(len(counts)), np.zeros((len(counts), w["u"].shape[0]), np.float32), np.full(len(counts), w["end"])
+    out, h, before = np.zeros(len(counts)), np.zeros((w["u"].shape[0], len(counts)), np.float32), np.full(len(counts), w["end"])
     t = 0
     while len(counts) and t < length[0]:
-        states, targets, owners = [], [], []
-        while t < length[0] and sum(map(len, targets)) < 16_384:
+        states, targets, owners, size = [], [], [], 0
+        while t < length[0] and size < 16_384:
             n = np.searchsorted(-length, -t, "left")
-            h = _gates(w, before[:n], h[:n])[0]
+            h = _gates(w, before[:n], h[:, :n])[0]
             before = tokens[start[:n] + t]
-            states.append(h)
+            states.append(h.T)
             targets.append(before)
             owners.append(order[:n])
+            size += n
             t += 1
         out += np.bincount(np.concatenate(owners), _log_p(w, np.concatenate(states), np.concatenate(targets)), len(out))
     return out

@@ -16,10 +16,10 @@ def test_gradients():
     before = np.vstack([np.full((1, 3), 3), tokens[:-1]])
 
     def total(w):
-        h, out = np.zeros((3, 4)), 0.0
+        h, out = np.zeros((4, 3)), 0.0
         for t in range(6):
-            h = lm._gates(w, before[t], h * (before[t] != 3)[:, None])[0]
-            out += lm._log_p(w, h, tokens[t]).sum()
+            h = lm._gates(w, before[t], h * (before[t] != 3))[0]
+            out += lm._log_p(w, h.T, tokens[t]).sum()
         return out
 
     # With a huge memory the update is the gradient times a known factor.
