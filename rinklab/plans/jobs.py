@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinklab.operators import audit
 from rinklab.operators import density as dens
 from rinklab.operators import evaluation as ev
 from rinklab.operators import features as feat
@@ -550,6 +551,11 @@ def live_game_xg(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_game_xg(_live(spark, folder))
 
 
+def live_shot_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Live shots as first seen against the stored documents: the same, changed, withdrawn or missed."""
+    return audit.audit_live_shots(live.stream_new_events(_live(spark, folder)), game_shots(_files(spark, folder)))
+
+
 # Season rollups ---------------------------------------------------------------------------------
 
 
