@@ -182,37 +182,48 @@ def log_losses(model, rows: DataFrame) -> list[float]:
     return [loss / 2 for loss in model.evaluateEachIteration(rows)]
 
 
+def rounds_until_patience(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
+    """Index of the best loss, and of the one at which ``patience`` ran out (None if it didn't)."""
+    best = 0
+    for r, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = r
+        if r - best >= patience:
+            return best, r
+    return best, None
+
+
 def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds: int = 100, patience: int = 10,
-                   settings: dict | None = None) -> list[tuple[int, float, bool]]:
+                   settings: dict | None = None, first_rounds: int = 40) -> list[tuple[int, float, bool]]:
     """Mean validation log loss after each round over k folds, with early stopping.
 
-    Each fold trains ``max_rounds`` trees once; the loss after every prefix of rounds comes
-    from ``evaluateEachIteration``. Rounds stop ``patience`` after the best one.
+    The loss after every prefix of rounds comes from ``evaluateEachIteration``. Rounds stop
+    ``patience`` after the best one. Folds train ``first_rounds`` trees; only if patience lasts
+    longer do they train ``max_rounds``, whose first trees are the same.
     """
     settings = dict(BOOSTED_CV if settings is None else settings)
     folded = stratified_folds(prepared.rows(train), k).cache()
     assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded).withColumn(
         "label", F.col("label").cast("double")).cache()
-    def fold_losses(f: int) -> list[float]:
-        tr, va = fold_split(assembled, f)
-        m = boosted(maxIter=max_rounds, **settings).fit(tr)
-        return log_losses(m, va)
 
-    # Folds are independent Spark jobs; submitting them together lets the scheduler overlap them.
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        per_fold = list(pool.map(fold_losses, range(k)))
+    def mean_losses(rounds: int) -> list[float]:
+        def fold_losses(f: int) -> list[float]:
+            tr, va = fold_split(assembled, f)
+            return log_losses(boosted(maxIter=rounds, **settings).fit(tr), va)
+
+        # Folds are independent Spark jobs; submitting them together lets the scheduler overlap them.
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            return [sum(losses) / k for losses in zip(*pool.map(fold_losses, range(k)))]
+
+    mean = mean_losses(min(first_rounds, max_rounds))
+    best, last = rounds_until_patience(mean, patience)
+    if last is None and first_rounds < max_rounds:
+        mean = mean_losses(max_rounds)
+        best, last = rounds_until_patience(mean, patience)
     assembled.unpersist()
     folded.unpersist()
-    n = min(len(x) for x in per_fold)
-    mean = [sum(x[r] for x in per_fold) / k for r in range(n)]
-    best, last = 0, n - 1
-    for r in range(n):
-        if mean[r] < mean[best]:
-            best = r
-        if r - best >= patience:
-            last = r
-            break
-    return [(r + 1, float(mean[r]), r == best) for r in range(last + 1)]
+    kept = mean if last is None else mean[: last + 1]
+    return [(r + 1, float(loss), r == best) for r, loss in enumerate(kept)]
 
 
 def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence], k: int = 3, parallelism: int = 8) -> list[tuple]:

@@ -420,14 +420,7 @@ def select_features(spark: SparkSession, folder: str, root: str | None = None) -
     train, _ = _train_valid(spark, folder)
     store = _store(spark, root)
     _, model, prepared = tr.boosted_cv(train, "full", store)
-    imp = tr.importance(spark, model, prepared, scratch_path(spark, "importance"))
-    ranks = tr.select_features(imp, prepared).cache()
-    kept = {r["feature"] for r in ranks.filter("kept").collect()}
-    sel = tr.ml.prepare(train, "full")
-    sel.prep.numeric = [c for c in sel.prep.numeric if c in kept]
-    sel.prep.feature_set = "selected_by_importance"
-    tr.boosted_cv(train, store=store, name="boosted_selected", prepared=sel)
-    return ranks
+    return tr.boosted_selected(train, model, prepared, store)[0]
 
 
 def neural_network(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -456,6 +449,13 @@ def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_r
                   out or scratch_path(spark, "holdout"))
 
 
+def holdout_trained_models(spark: SparkSession, folder: str, root: str | None = None, train_seasons=(2016, 2017, 2018, 2019),
+                           season: int = 2020) -> DataFrame:
+    """Metrics on an unseen season of every model family, trained on earlier seasons and saved."""
+    return reports.holdout_trained_models(game_features(_files(spark, folder)), root or scratch_path(spark, "season-models"),
+                                          train_seasons, season)
+
+
 # Landing, storage and schedules -------------------------------------------------------------
 
 
@@ -509,7 +509,7 @@ def season_shot_maps(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def _live(spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = None,
-          fixed_version: int | None = None) -> live.LiveScorer:
+          fixed_version: int | None = None, trained: tuple[str, str] | None = None) -> live.LiveScorer:
     return live.run_live(
         spark,
         folder.rstrip("/"),
@@ -518,6 +518,7 @@ def _live(spark: SparkSession, folder: str, root: str | None = None, max_files_p
         fixed_version=fixed_version,
         max_files_per_trigger=max_files_per_trigger,
         glob="live_snapshots*.parquet",
+        trained=trained,
     )
 
 
@@ -551,6 +552,17 @@ def live_game_xg(spark: SparkSession, folder: str) -> DataFrame:
     return live.live_game_xg(_live(spark, folder))
 
 
+def live_trained_xg(spark: SparkSession, folder: str, models: str | None = None, name: str = "boosted_selected") -> DataFrame:
+    """Live shots scored with a trained model of any family; models are trained first if ``name`` isn't saved yet."""
+    store = _store(spark, models)
+    if store.next_version(name) == 1:
+        if name == "boosted_selected":
+            select_features(spark, folder, store.root)
+        else:
+            train_xg_models(spark, folder, store.root)
+    return live.live_trained_xg(_live(spark, folder, trained=(store.root, name)))
+
+
 def live_shot_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Live shots as first seen against the stored documents: the same, changed, withdrawn or missed."""
     return audit.audit_live_shots(live.stream_new_events(_live(spark, folder)), game_shots(_files(spark, folder)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rinklab.functions.clock import sql_string
 from rinklab.operators import evaluation as ev
 from rinklab.operators.scoring import probability
+from rinklab.plans.training import MODEL_NAMES, ModelStore, split_rows, train_xg_models
 from rinklab.sources.registry import all_models, find_model_ref
 
 KEY = ("game_id", "play_idx")
@@ -56,18 +58,46 @@ def holdout_report(features: DataFrame, registry: DataFrame, season: int = 2020,
     models = _models(registry, model_refs, None if model_refs is not None else "production")
     shots = features.filter((F.col("season") == season) & F.col("game_type").isin(2, 3))
     long = scored_by_models(shots, models)
-    rows = ev.labelled(long, keep=(*KEY, "model_ref", "game_type"), materialize=True)
-    by = ["model_ref", "game_type"]
-    auc = ev.roc_auc(rows, by)
-    cls = ev.classification_metrics(rows, by)
-    report = cls.join(auc, by).select(
-        "model_ref", "game_type", "n", F.col("n_pos").alias("goals"), "auc", "accuracy", "log_loss"
+    return _report(ev.labelled(long, keep=(*KEY, "model_ref", "game_type"), materialize=True), "model_ref", out)
+
+
+def _report(rows: DataFrame, model: str, out: str | None) -> DataFrame:
+    """Metrics per ``model`` column and game type; with ``out`` they and the curves are written beneath it."""
+    by = [model, "game_type"]
+    report = ev.classification_metrics(rows, by).join(ev.roc_auc(rows, by), by).select(
+        *by, "n", F.col("n_pos").alias("goals"), "auc", "accuracy", "log_loss"
     )
-    if out is not None:
-        ev.roc_curve(rows, by).write.mode("overwrite").parquet(f"{out}/roc")
-        ev.cumulative_goals(rows, by=by).write.mode("overwrite").parquet(f"{out}/cumulative")
-        ev.calibration_curve(rows, 10, by).write.mode("overwrite").parquet(f"{out}/calibration")
-        ev.goal_rate_by_percentile(rows, 100, by).write.mode("overwrite").parquet(f"{out}/percentile")
-        report.write.mode("overwrite").parquet(f"{out}/metrics")
-        return features.sparkSession.read.parquet(f"{out}/metrics")
-    return report
+    if out is None:
+        return report
+    ev.roc_curve(rows, by).write.mode("overwrite").parquet(f"{out}/roc")
+    ev.cumulative_goals(rows, by=by).write.mode("overwrite").parquet(f"{out}/cumulative")
+    ev.calibration_curve(rows, 10, by).write.mode("overwrite").parquet(f"{out}/calibration")
+    ev.goal_rate_by_percentile(rows, 100, by).write.mode("overwrite").parquet(f"{out}/percentile")
+    report.write.mode("overwrite").parquet(f"{out}/metrics")
+    return rows.sparkSession.read.parquet(f"{out}/metrics")
+
+
+def holdout_trained_models(features: DataFrame, root: str, train_seasons: Sequence[int] = (2016, 2017, 2018, 2019),
+                           season: int = 2020) -> DataFrame:
+    """Every model family trained on some seasons and measured on another, as loaded from where it was saved.
+
+    ``features`` is stored by season first, so that training and scoring read only their own seasons. Models
+    go to ``root/models``, metrics and curves to ``root/report``. Empty if the training rows lack goals or misses.
+    """
+    if season in train_seasons:
+        raise ValueError(f"season {season} is held out and can't be trained on")
+    spark = features.sparkSession
+    seasons = [*train_seasons, season]
+    features.filter(F.col("season").isin(seasons)).write.partitionBy("season").parquet(f"{root}/features")
+    stored = spark.read.schema(features.schema).parquet(f"{root}/features")
+    training = stored.filter(F.col("season").isin(list(train_seasons)))
+    if split_rows(training)[0].select(F.coalesce("is_goal", F.lit(0))).distinct().count() < 2:
+        return spark.createDataFrame([], "model string, game_type int, n bigint, goals bigint, auc double, accuracy double, log_loss double")
+    train_xg_models(training, f"{root}/models")
+    shots = stored.filter((F.col("season") == season) & F.col("game_type").isin(2, 3))
+    store = ModelStore(spark, f"{root}/models")
+    scored = [
+        store.load(name).score(shots, keep=(*KEY, "game_type", "is_goal")).withColumn("model", F.lit(name)) for name in MODEL_NAMES
+    ]
+    rows = ev.labelled(reduce(DataFrame.unionByName, scored), keep=(*KEY, "model", "game_type"), materialize=True)
+    return _report(rows, "model", f"{root}/report")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -13,9 +15,16 @@ from pyspark.sql.utils import AnalysisException
 from rinklab.operators import evaluation as ev
 from rinklab.operators import models as ml
 from rinklab.operators.prep import train_validation_split
+from rinklab.session import scratch_path
 
 KEY = ("game_id", "play_idx")
 
+# The models that train_xg_models saves.
+MODEL_NAMES = (
+    "logistic_distance", "logistic_angle", "logistic_distance_angle", "naive_bayes", "decision_tree",
+    "boosted_full", "boosted_selected", "neural_network",
+)
+
 GRID_324 = {
     "max_depth": [3, 4, 5, 6],
     "learning_rate": [0.01, 0.1, 0.2],
@@ -31,6 +40,22 @@ def split_rows(features: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFram
     return s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "validation").drop("split")
 
 
+@dataclass
+class SavedModel:
+    """A model as loaded from its folder, with the preparation that was saved with it."""
+
+    ref: str
+    pipeline: PipelineModel
+    prepared: ml.Prepared
+
+    def score(self, features: DataFrame, keep: Sequence[str] = (*KEY, "team_id", "is_goal")) -> DataFrame:
+        """Goal probability of every scorable row of raw features.
+
+        Rows the model cannot take (non-finite coordinates, or missing raw features) are left out.
+        """
+        return ml.goal_probability(self.pipeline, self.prepared.rows(features), keep)
+
+
 class ModelStore:
     """Versioned model folders ``{root}/{name}/v{n}`` and a table listing every version."""
 
@@ -65,17 +90,17 @@ class ModelStore:
             raise LookupError(f"no saved model {name!r} version {version}")
         return rows[0]["path"]
 
-    def score(self, features: DataFrame, name: str, version: int | None = None) -> DataFrame:
-        """Goal probability of every scorable shot under a saved model, by name and version.
-
-        The saved pipeline carries its preparation, so it scores raw feature rows; rows the
-        model cannot take (non-finite coordinates, or missing raw features) are left out.
-        """
+    def load(self, name: str, version: int | None = None) -> SavedModel:
+        """A saved model by name and version (default: its latest)."""
         path = self.path_of(name, version)
         manifest = ml.read_manifest(self.spark, path)
         prepared = ml.Prepared(ml.Preparation.from_json(manifest["preparation"]))
-        scored = ml.goal_probability(ml.load_model(path), prepared.rows(features), keep=(*KEY, "team_id", "is_goal"))
-        return scored.withColumn("model_ref", F.lit(f"{name}:{manifest.get('version', version)}"))
+        return SavedModel(f"{name}:{manifest.get('version', version)}", ml.load_model(path), prepared)
+
+    def score(self, features: DataFrame, name: str, version: int | None = None) -> DataFrame:
+        """Goal probability of every scorable shot under a saved model, by name and version."""
+        model = self.load(name, version)
+        return model.score(features).withColumn("model_ref", F.lit(model.ref))
 
     def latest_path(self, name: str) -> str:
         rows = self.versions().filter(F.col("model") == name).orderBy(F.col("version").desc()).limit(1).collect()
@@ -211,6 +236,18 @@ def select_features(imp: DataFrame, prepared: ml.Prepared, top: int = 6) -> Data
     return spark.createDataFrame(rows, "feature string, rank_gain int, rank_weight int, rank_cover int, kept boolean")
 
 
+def boosted_selected(train: DataFrame, full_model, full: ml.Prepared, store: ModelStore):
+    """Boosted trees on the features that matter to ``full_model``; returns (ranks, model, prepared)."""
+    imp = importance(train.sparkSession, full_model, full, scratch_path(train.sparkSession, "importance"))
+    ranks = select_features(imp, full).cache()
+    kept = {r["feature"] for r in ranks.filter("kept").collect()}
+    selected = ml.prepare(train, "full")
+    selected.prep.numeric = [c for c in selected.prep.numeric if c in kept]
+    selected.prep.feature_set = "selected_by_importance"
+    _, model, prepared = boosted_cv(train, store=store, name="boosted_selected", prepared=selected)
+    return ranks, model, prepared
+
+
 def scored_validation(model, valid: DataFrame, prepared: ml.Prepared) -> DataFrame:
     return ml.goal_probability(model, prepared.rows(valid), keep=(*KEY, "is_goal"))
 
@@ -239,12 +276,7 @@ def train_xg_models(features: DataFrame, root: str, seed: int = 42) -> DataFrame
     record("decision_tree", model, prepared)
     _, model, prepared = boosted_cv(train, "full", store, "boosted_full")
     record("boosted_full", model, prepared)
-    imp = importance(spark, model, prepared, f"{root}/_importance_full")
-    kept = [r["feature"] for r in select_features(imp, prepared).filter("kept").collect()]
-    sel = ml.Prepared(ml.prepare(train, "full").prep)
-    sel.prep.numeric = [c for c in sel.prep.numeric if c in kept]
-    sel.prep.feature_set = "selected_by_importance"
-    _, model, prepared = boosted_cv(train, store=store, name="boosted_selected", prepared=sel)
+    _, model, prepared = boosted_selected(train, model, prepared, store)
     record("boosted_selected", model, prepared)
     model, prepared = neural_network(train, store)
     record("neural_network", model, prepared)

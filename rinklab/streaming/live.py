@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from rinklab.operators.features import complex_features
 from rinklab.operators.plays import explode_plays, tidy_shots
 from rinklab.operators.scoring import probability
+from rinklab.plans.training import ModelStore, SavedModel
 from rinklab.sources.documents import with_document
 from rinklab.sources.registry import LogisticModel, find_model, model_versions
 from rinklab.sources.schemas import LIVE_SNAPSHOTS, MODEL_REGISTRY
@@ -70,6 +71,15 @@ def first_versions(shots: DataFrame) -> DataFrame:
     )
 
 
+def trained_scores(events: DataFrame, model: SavedModel) -> DataFrame:
+    """Goal probability of each event; null if it has no team, period or coordinates."""
+    key = ["game_id", "event_id"]
+    scores = model.score(events.where("net_x IS NOT NULL"), keep=key)
+    return events.select(*key, "team_id", (F.col("event_type") == "goal").cast("int").alias("is_goal")).join(scores, key, "left").withColumn(
+        "model_ref", F.lit(model.ref)
+    )
+
+
 @dataclass
 class LiveScorer:
     """The per-batch logic and its output tables under ``root``."""
@@ -79,8 +89,10 @@ class LiveScorer:
     registry_path: str
     model_name: str = DEFAULT_MODEL
     fixed_version: int | None = None
+    trained: tuple[str, str] | None = None  # folder of saved models, and a model's name
 
     def __post_init__(self):
+        self._trained: SavedModel | None = None
         self._versions: list[LogisticModel] = []
         self._fixed: LogisticModel | None = None
         self._load_models()
@@ -97,6 +109,18 @@ class LiveScorer:
             return
         self._versions, self._fixed = versions, fixed
 
+    def _load_trained(self) -> None:
+        """Load the saved model's latest version if there is a new one; on failure keep the last good one."""
+        models, name = self.trained
+        try:
+            store = ModelStore(self.spark, models)
+            version = store.next_version(name) - 1
+            if self._trained is None or self._trained.ref != f"{name}:{version}":
+                self._trained = store.load(name)
+        except Exception:  # a failed load keeps the model already in use
+            if self._trained is None:
+                raise
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -138,7 +162,10 @@ class LiveScorer:
         wanted = candidates.select("file_name").distinct()
         snap_plays = plays.join(wanted, "file_name", "left_semi")
         feats = complex_features(snap_plays, game_key="file_name", keep=("file_name",))
-        scored = candidates.join(feats.select("file_name", "play_idx", *FEATURE_ONLY), ["file_name", "play_idx"], "left")
+        scored = candidates.join(feats.select("file_name", "play_idx", *FEATURE_ONLY), ["file_name", "play_idx"], "left").persist()
+        if self.trained is not None:
+            self._load_trained()
+            self._write(trained_scores(scored, self._trained), "trained_scores", batch_id)
         vref, vprob = versioned_probability(self._versions, F.col("landed_at"))
         events = scored.select(
             "game_id", "event_id", F.col("file_name").alias("first_file_name"), "landed_at", "play_idx",
@@ -163,6 +190,7 @@ class LiveScorer:
         self._write(delta, "team_deltas", batch_id)
         totals = self.team_totals(upto=batch_id)
         totals.write.mode("overwrite").parquet(self.path(f"team_totals/upto={batch_id}"))
+        scored.unpersist()
         candidates.unpersist()
         firsts.unpersist()
         shots.unpersist()
@@ -205,9 +233,10 @@ def run_live(
     fixed_version: int | None = None,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    trained: tuple[str, str] | None = None,
 ) -> LiveScorer:
     """Process everything landed so far (``availableNow``), resuming from ``root``'s checkpoint."""
-    scorer = LiveScorer(spark, root, registry_path, model_name, fixed_version)
+    scorer = LiveScorer(spark, root, registry_path, model_name, fixed_version, trained)
     query = (
         snapshot_stream(spark, landing, max_files_per_trigger, glob)
         .writeStream.foreachBatch(scorer.process)
@@ -241,6 +270,10 @@ def stream_score_versioned(scorer: LiveScorer) -> DataFrame:
     )
 
 
+def live_trained_xg(scorer: LiveScorer) -> DataFrame:
+    return scorer.table("trained_scores").select("game_id", "event_id", "team_id", "is_goal", "probability")
+
+
 def stream_team_xg(scorer: LiveScorer) -> DataFrame:
     return scorer.team_totals().select("game_id", "team_id", "shots", "goals", "xg")
 

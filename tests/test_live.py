@@ -71,3 +71,28 @@ def test_stream_matches_batch_first_versions(spark, tmp_path, data_dir):
     shots = tidy_shots(explode_plays(used, keep=("file_name", "landed_at")), keep=("file_name", "landed_at"))
     want = {(r.game_id, r.event_id): r.file_name for r in live.first_versions(shots).collect()}
     assert got == want and len(got) > 0
+
+
+def test_trained_model_scores_live_shots_as_in_one_batch(spark, tmp_path, registry):
+    from rinklab.plans import training as tr
+    from rinklab.plans.games import game_features
+    from tests.conftest import game_files_frame
+
+    files = game_files_frame(spark, [("raw/game_2020020001.json", "2024-01-01 00:00:00", worked_document())])
+    feats = game_features(files).cache()
+    models = str(tmp_path / "models")
+    store = tr.ModelStore(spark, models)
+    tr.naive_bayes(feats, store)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    land(spark, landing, "a", T0, WORKED_PLAYS, 1)
+    live.run_live(spark, landing, registry, root, trained=(models, "naive_bayes"))
+    # The same plays again add nothing.
+    land(spark, landing, "b", T0 + dt.timedelta(minutes=5), WORKED_PLAYS, 2)
+    scorer = live.run_live(spark, landing, registry, root, trained=(models, "naive_bayes"))
+    got = {r.event_id: r.probability for r in live.live_trained_xg(scorer).collect()}
+    whole = store.load("naive_bayes").score(feats, keep=("event_id",))
+    want = {r.event_id: r.probability for r in whole.collect()}
+    assert live.live_trained_xg(scorer).count() == len(got) == 8
+    assert {e: p for e, p in got.items() if p is not None} == pytest.approx(want)
+    assert got[15] is None and got[16] is None and got[14] is not None

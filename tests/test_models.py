@@ -85,3 +85,35 @@ def test_saved_model_reloads_and_scores_the_same(spark, tmp_path):
     assert all(0.0 <= p <= 1.0 for p in again.values())
     _, model2, _ = tr.naive_bayes(feats, store)
     assert store.next_version("naive_bayes") == 3
+
+
+def test_boosting_rounds_are_the_same_in_one_step_or_two(spark):
+    from rinklab.operators import models as ml
+    from rinklab.operators.models import rounds_until_patience
+
+    df = spark.range(400).selectExpr(
+        "id DIV 40 AS game_id", "CAST(id % 40 AS INT) AS play_idx", "CAST(id * 7 % 60 AS DOUBLE) AS distance_from_net",
+        "CAST(id * 11 % 90 AS DOUBLE) AS angle_from_net", "CAST(id * 7 % 60 + id % 13 < 20 AS INT) AS is_goal",
+        "0.0D AS x_coord", "0.0D AS y_coord",
+    ).cache()
+    prepared = ml.prepare(df, "distance_angle")
+    settings = {"maxDepth": 2, "subsamplingRate": 0.8}
+    once, twice = (ml.boosted_rounds(df, prepared, 2, 6, 10, settings, first) for first in (6, 3))
+    assert [r[0] for r in once] == [1, 2, 3, 4, 5, 6] and sum(r[2] for r in once) == 1
+    assert [r[0::2] for r in once] == [r[0::2] for r in twice]
+    assert all(math.isclose(a[1], b[1], rel_tol=1e-9) for a, b in zip(once, twice))
+    assert rounds_until_patience([3, 2, 2.5, 2.6, 1], 2) == (1, 3)
+    assert rounds_until_patience([3, 2, 2.5], 2) == (1, None)
+
+
+def test_held_out_season_needs_both_labels_and_its_own_season(spark, tmp_path):
+    import pytest
+
+    from rinklab.plans.games import game_features
+    from rinklab.plans.reports import holdout_trained_models
+    from tests.conftest import game_files_frame, worked_document
+
+    feats = game_features(game_files_frame(spark, [("raw/game_2020020001.json", "2024-01-01 00:00:00", worked_document())]))
+    assert holdout_trained_models(feats, str(tmp_path / "none")).count() == 0
+    with pytest.raises(ValueError):
+        holdout_trained_models(feats, str(tmp_path / "same"), (2019, 2020), 2020)
