@@ -3,16 +3,17 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rinklab.llm import near_duplicates as nd
 
 
-def shingles(text):
+def shingles(text, length=3):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
-    return {tuple(words[i : i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set())
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)} or ({tuple(words)} if words else set())
 
 
-def brute(rows):
-    sets = {i: shingles(t) for i, t in rows if i is not None}
+def brute(rows, length=3, percent=85):
+    sets = {i: shingles(t, length) for i, t in rows if i is not None}
     root = {i: i for i in sets}
 
     def top(x):
@@ -21,13 +22,13 @@ def brute(rows):
     ids = sorted(sets)
     for k, a in enumerate(ids):
         for b in ids[k + 1 :]:
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 root[max(top(a), top(b))] = min(top(a), top(b))
     return {i: (len(sets[i]), top(i)) for i in ids}
 
 
-@pytest.mark.parametrize("block", [400, 2_000_000])
-def test_matches_brute_force(spark, block):
+@pytest.mark.parametrize("block,length,percent", [(400, 3, 85), (2_000_000, 3, 85), (400, 5, 80)])
+def test_matches_brute_force(spark, block, length, percent):
     rng = random.Random(9)
     rows = []
     for g in range(25):
@@ -39,12 +40,23 @@ def test_matches_brute_force(spark, block):
             rows.append((len(rows) * 7 % 1009, " ".join(copy)))
     rows += [(2000, None), (2001, ""), (2002, " \n "), (2003, "one"), (2004, "ONE"), (2005, "one two"), (None, "one"), (2003, "one")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as rep", "2 as band").repartition(4)
-    got = nd.near_duplicates(docs, block).collect()
+    got = nd.near_duplicates(docs, block, length, percent).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == brute(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == brute(rows, length, percent)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 
+def test_corpus_stage_takes_five_words_and_80_percent(spark):
+    words = [f"w{i}" for i in range(200)]
+    scattered = ["edit" if i in (40, 80, 120, 160, 190) else w for i, w in enumerate(words)]  # 3 words: 86% alike, 5 words: 78%
+    other = [f"v{i}" for i in range(200)]
+    longer = other + [f"new{i}" for i in range(44)]  # 82% alike by either length
+    rows = [(1, " ".join(words)), (2, " ".join(scattered)), (3, " ".join(other)), (4, " ".join(longer))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {1, 2, 3}
+    assert {r.doc_id for r in nd.keep_one_of_each(docs).collect()} == {1, 3, 4}
+
+
 def test_sketches_estimate_jaccard():
     rng = np.random.default_rng(1)
     common = rng.integers(0, 2**63, 300).astype(np.uint64)
