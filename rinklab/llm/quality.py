@@ -3,14 +3,15 @@
 Two kinds of rules apply. The text's own rules reject documents of few words and documents that
 repeat themselves. The cross-document rule hashes every normalised line, counts in how many
 distinct documents of the same host (the ``source`` column) it stands, and treats lines above the
-limit as boilerplate. A document that keeps too little text without its boilerplate is rejected.
+limit as boilerplate. The limit is a number of documents, whatever the size of the host: a line that
+hundreds of pages share is no page's own text, however many other pages there are. A document that keeps too little text without its boilerplate is rejected.
 Copies of one text count as one document, so a page that was fetched many times doesn't turn its
 own sentences into boilerplate.
 
 Everything runs in Spark's own functions. Only line hashes are shuffled; the counts are
 aggregated before the shuffle, so a line that stands in a third of all documents costs one row
-per task. A host's boilerplate fits a row: a line must stand in ``host_share`` of its documents,
-so there are at most ``1 / host_share`` times as many such lines as a document has on average.
+per task. Boilerplate meets the documents line by line, in a join that can split such a line, and is
+summed up per distinct text, so no row holds more than one document's lines.
 
 A null text has no words and is rejected. Null hosts count as one host. Rows with equal or null
 ids are judged one by one.
@@ -50,55 +51,52 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``(row_key, doc_id, host, text_key, measures..., lines)``; ``lines`` has the hash and length of each line."""
+    """``(row_key, doc_id, page, measures..., lines)``.
+
+    ``page`` names the text on its host. ``lines`` has the hash of each line on its host, its length and its place.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(row_key(docs).alias("row_key"), "doc_id", F.col("source").alias("host"), text.alias("text"))
-    rows = rows.select("*", words(F.col("text")).alias("words"), F.filter(F.split("text", "\n"), lambda x: F.trim(F.translate(x, "\t\r\v\f", "    ")) != "").alias("line_texts"))
+    rows = rows.select("*", words(F.col("text")).alias("words"), F.filter(
+        F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("i"), x.alias("line"))), lambda x: F.trim(F.translate(x["line"], "\t\r\v\f", "    ")) != ""
+    ).alias("line_texts"))
     n_windows = F.greatest(F.size("words") - (REPEAT_WINDOW - 1), F.lit(0))
     stretches = F.arrays_zip(*[F.slice("words", i + 1, n_windows).alias(f"w{i}") for i in range(REPEAT_WINDOW)])
     rows = rows.withColumn("windows", F.transform(stretches, lambda x: F.xxhash64(x)))
     return with_repeated_words(rows).select(
-        "row_key", "doc_id", "host", F.xxhash64("text").alias("text_key"),
+        "row_key", "doc_id", F.xxhash64("host", "text").alias("page"),
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("bigint").alias("n_symbols"),
-        (F.size("line_texts") - F.size(F.array_distinct("line_texts"))).cast("bigint").alias("n_dup_lines"),
+        (F.size("line_texts") - F.size(F.array_distinct(F.col("line_texts")["line"]))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         F.transform("line_texts", lambda x: F.struct(
-            F.xxhash64(F.regexp_replace(F.lower(F.trim(x)), r"[\x20\x09-\x0D0-9]+", " ")).alias("line"), F.length(x).alias("chars"),
+            F.xxhash64("host", F.regexp_replace(F.lower(F.trim(x["line"])), r"[\x20\x09-\x0D0-9]+", " ")).alias("line"), F.length(x["line"]).alias("chars"), x["i"].alias("i"),
         )).alias("lines"),
     )
 
 
-def host_boilerplate(measured: DataFrame, host_share: float, min_docs: int) -> DataFrame:
-    """``(host, boilerplate)``: hashes of the lines that stand in too many distinct documents of a host."""
-    once = measured.select("host", "text_key", F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")).distinct()
-    counts = once.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > min_docs)
-    hosts = measured.select("host", "text_key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    hosts = hosts.withColumnRenamed("host", "of_host")
-    return (
-        counts.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("n_docs") > F.col("host_docs") * host_share)
-        .groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
-    )
+def page_boilerplate(measured: DataFrame, min_docs: int) -> DataFrame:
+    """``(of_page, removed, boilerplate)``: characters and places of lines that stand in more than ``min_docs`` distinct documents of the host."""
+    pages = stored(measured.select("page", "lines").dropDuplicates(["page"]), "page-lines")
+    counts = pages.select(F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"))
+    common = counts.where(F.col("n_docs") > min_docs).select("line")
+    lines = pages.select(F.col("page").alias("of_page"), F.explode("lines").alias("x")).select("of_page", "x.*")
+    return lines.join(common, "line").groupBy("of_page").agg(F.sum("chars").alias("removed"), F.collect_list("i").alias("boilerplate"))
 
 
-def judge(docs: DataFrame, host_share: float = 0.2, min_docs: int = 20, min_left: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, min_docs: int = 20, min_left: float = 0.3) -> DataFrame:
     """Measures and verdicts for every row of ``docs``.
 
-    A line is boilerplate if it stands in more than ``min_docs`` distinct documents of its host and
-    in more than ``host_share`` of them. ``kept`` needs both the text's own rules and at least
-    ``min_left`` of the line characters left without boilerplate.
+    A line is boilerplate if it stands in more than ``min_docs`` distinct documents of its host.
+    ``kept`` needs both the text's own rules and at least ``min_left`` of the line characters left
+    without boilerplate.
     """
     measured = stored(text_measures(docs), "line-hashes")
-    common = host_boilerplate(measured, host_share, min_docs).withColumnRenamed("host", "of_host")
-    none = F.array().cast("array<bigint>")
-    rows = measured.join(common, F.col("host").eqNullSafe(F.col("of_host")), "left")
-    rows = rows.withColumn("boilerplate", F.coalesce("boilerplate", none))
+    found = page_boilerplate(measured, min_docs)
+    rows = measured.join(found, F.col("page") == F.col("of_page"), "left")
+    removed = F.coalesce("removed", F.lit(0))
     chars = F.aggregate("lines", F.lit(0), lambda total, x: total + x["chars"])
-    removed = F.aggregate(
-        "lines", F.lit(0), lambda total, x: total + F.when(F.array_contains("boilerplate", x["line"]), x["chars"]).otherwise(0)
-    )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return rows.select(
         "row_key", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

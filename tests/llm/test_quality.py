@@ -42,6 +42,17 @@ def test_boilerplate_pages_go_and_copied_pages_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows if i is None or not 100 <= i < 200}
 
 
+def test_boilerplate_limit_does_not_rise_with_the_host(spark):
+    rng = random.Random(5)
+    menu = sentence(rng, 20)
+    rows = [(i, sentence(rng, 15), "large host") for i in range(400)]
+    rows += [(1000 + i, f"{menu}\n{sentence(rng, 1)}", "large host") for i in range(21)]  # 5% of the host
+    rows += [(2000 + i, f"{menu}\n{sentence(rng, 1)}", "other host") for i in range(20)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(1000, 1021))
+    assert {r.boilerplate_chars for r in got} == {0, len(menu)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
