@@ -86,7 +86,7 @@ def page_boilerplate(measured: DataFrame, min_docs: int) -> DataFrame:
 
 
 def judge(docs: DataFrame, min_docs: int = 20, min_left: float = 0.3) -> DataFrame:
-    """Measures and verdicts for every row of ``docs``.
+    """Measures and verdicts for every row of ``docs``, and the places of its boilerplate lines.
 
     A line is boilerplate if it stands in more than ``min_docs`` distinct documents of its host.
     ``kept`` needs both the text's own rules and at least ``min_left`` of the line characters left
@@ -101,17 +101,25 @@ def judge(docs: DataFrame, min_docs: int = 20, min_left: float = 0.3) -> DataFra
     return rows.select(
         "row_key", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), removed.cast("bigint").alias("boilerplate_chars"),
-        (~base_failed & (removed <= chars * (1 - min_left))).alias("kept"),
+        (~base_failed & (removed <= chars * (1 - min_left))).alias("kept"), "boilerplate",
     )
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the quality rules, with their columns unchanged."""
-    rejected = stored(judge(docs).where("not kept").select("row_key").distinct(), "rejected-rows")
-    rows = docs.withColumn("judged_row_key", row_key(docs))
-    return rows.join(rejected, rows["judged_row_key"] == rejected["row_key"], "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that pass the quality rules, in its own columns and without boilerplate lines."""
+    judged = judge(docs).where("not kept or boilerplate is not null").select(F.col("row_key").alias("judged_row_key"), "kept", "boilerplate")
+    judged = stored(judged.dropDuplicates(["judged_row_key"]), "judged-rows").select("judged_row_key", F.struct("kept", "boilerplate").alias("verdict"))
+    rows = docs.join(judged, row_key(docs) == F.col("judged_row_key"), "left").where(F.coalesce(F.col("verdict.kept"), F.lit(True)))
+    rows = rows.withColumn("verdict_lines", F.when(F.col("verdict.boilerplate").isNotNull(), F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("verdict_lines") - 1), F.col("verdict.boilerplate"))
+    cleaned = F.array_join(F.transform(left, lambda i: F.get(F.col("verdict_lines"), i)), "\n")
+    rows = rows.withColumn("text", F.when(F.col("verdict_lines").isNotNull(), cleaned).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(F.col("verdict_lines").isNotNull(), n_chars).otherwise(F.col("n_chars")))
+    return rows.select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and keep-or-reject verdicts for every document, to clean a crawl before training."""
-    return judge(read_table(spark, folder, "documents")).drop("row_key")
+    return judge(read_table(spark, folder, "documents")).drop("row_key", "boilerplate")

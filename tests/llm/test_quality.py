@@ -53,6 +53,17 @@ def test_boilerplate_limit_does_not_rise_with_the_host(spark):
     assert {r.boilerplate_chars for r in got} == {0, len(menu)}
 
 
+def test_kept_pages_lose_their_boilerplate_lines(spark):
+    rng = random.Random(6)
+    own = {i: (sentence(rng, 30), sentence(rng, 30)) for i in range(30)}
+    rows = [(i, f"{a}\n\nMenu {i} of the site\n{b}", "host", 7) for i, (a, b) in own.items()] + [(50, "x " + sentence(rng, 30), "host", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars int")
+    kept = quality.keep_good(docs)
+    assert kept.schema == docs.schema
+    want = {i: (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in own.items()} | {50: (rows[-1][1], 7)}
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == want
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
