@@ -8,6 +8,9 @@ after the last step form an interval of suffixes with a common prefix of ``min_l
 The interval's first line in document order stays; from every later one on, ``min_lines`` lines go.
 Longer repeats are chains of such runs, so whole maximal repeats go.
 
+A shorter run counts as well if it holds ``min_words`` words or more: a long passage may stand on one
+line. Runs of every length up to ``min_lines`` are named for this, each from two runs that overlap.
+
 Only line hashes and positions are shuffled. Counting happens before the shuffle, and the join that
 follows can split a run that stands in a third of all documents.
 
@@ -17,19 +20,22 @@ results. Null and empty texts stay as they are. Runs of blank lines alone don't
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinklab.llm.texts import row_key, stored
+from rinklab.llm.texts import row_key, stored, words
 from rinklab.session import read_table
 
 MIN_LINES = 3
+MIN_WORDS = 50
 
 
 def line_positions(docs: DataFrame) -> DataFrame:
-    """``(row_key, doc_id, i, name, worded)`` for each line; ``name`` is the line's hash."""
+    """``(row_key, doc_id, i, name, n_words)`` for each line; ``name`` is the line's hash."""
     lines = docs.select(row_key(docs).alias("row_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("i", "line"))
-    return lines.select("row_key", "doc_id", "i", F.xxhash64("line").alias("name"), F.col("line").rlike(r"[^\x20\x09-\x0D]").alias("worded")).distinct()
+    return lines.select("row_key", "doc_id", "i", F.xxhash64("line").alias("name"), F.size(words(F.col("line"))).alias("n_words")).distinct()
 
 
 def repeated(runs: DataFrame) -> DataFrame:
@@ -42,32 +48,44 @@ def repeated(runs: DataFrame) -> DataFrame:
 def name_runs(runs: DataFrame, have: int, want: int) -> DataFrame:
     """Name runs of ``want`` lines from the names of runs of ``have`` lines, ``want <= 2 * have``."""
     in_text = Window.partitionBy("row_key").orderBy("i").rangeBetween(want - have, want - have)
-    longer = runs.withColumns({"next": F.first("name").over(in_text), "next_worded": F.first("worded").over(in_text)})
+    longer = runs.withColumn("next", F.first(F.struct("name", "before", "n_words")).over(in_text))
+    n_words = F.col("next.before") + F.col("next.n_words") - F.col("before")
     return longer.where(F.col("next").isNotNull()).select(
-        "row_key", "doc_id", "i", F.xxhash64("name", "next").alias("name"), (F.col("worded") | F.col("next_worded")).alias("worded")
+        "row_key", "doc_id", "i", "before", F.xxhash64("name", "next.name").alias("name"), n_words.alias("n_words")
     )
 
 
-def later_copies(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(row_key, starts)``: where repeated runs of ``min_lines`` lines begin that aren't the first of their kind."""
+def later_copies(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(row_key, copies)``: first line and length of repeated runs that count and aren't the first of their kind."""
+
+    def later(runs: DataFrame, length: int) -> DataFrame:
+        first = (F.col("first.row_key") == F.col("row_key")) & (F.col("first.i") == F.col("i"))
+        return runs.where(~first).select("row_key", F.struct("i", F.lit(length).alias("length")).alias("copy"))
+
+    def counts(length: int) -> Column:
+        return F.col("n_words") >= (min_words if length < min_lines else 1)
+
     runs, have = stored(repeated(line_positions(docs)).drop("first"), "repeated-lines"), 1
+    found = [later(repeated(runs.where(counts(1))), 1)]
+    # Every line of a repeated run is in the table, so this gives the words between two lines of a run.
+    above = Window.partitionBy("row_key").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("before", F.coalesce(F.sum("n_words").over(above), F.lit(0)))
     while have < min_lines:
-        want = min(2 * have, min_lines)
-        runs, have = repeated(name_runs(runs, have, want)), want
-    if min_lines == 1:
-        runs = repeated(runs)
-    first = (F.col("first.row_key") == F.col("row_key")) & (F.col("first.i") == F.col("i"))
-    return runs.where(F.col("worded") & ~first).groupBy("row_key").agg(F.sort_array(F.collect_set("i")).alias("starts"))
+        reach = min(2 * have, min_lines)
+        named = [repeated(name_runs(runs, have, want)) for want in range(have + 1, reach + 1)]
+        found += [later(x.where(counts(have + k)), have + k) for k, x in enumerate(named, 1)]
+        runs, have = named[-1], reach
+    return reduce(DataFrame.union, found).groupBy("row_key").agg(F.sort_array(F.collect_set("copy")).alias("copies"))
 
 
-def without_repeats(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeats(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs deleted from ``text``, plus ``n_lines`` and ``n_removed_lines``."""
-    copies = stored(later_copies(docs, min_lines), "line-copies").withColumnRenamed("row_key", "copy_row_key")
+    copies = stored(later_copies(docs, min_lines, min_words), "line-copies").withColumnRenamed("row_key", "copy_row_key")
     rows = docs.withColumn("line_row_key", row_key(docs)).join(copies, F.col("line_row_key") == F.col("copy_row_key"), "left")
     rows = rows.withColumn("text_lines", F.split("text", "\n"))
-    gone = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (min_lines - 1))))
+    gone = F.flatten(F.transform("copies", lambda x: F.sequence(x["i"], x["i"] + x["length"] - 1)))
     rows = rows.withColumn("kept_lines", F.when(
-        F.col("starts").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("text_lines") - 1), gone)
+        F.col("copies").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("text_lines") - 1), gone)
     ))
 
     def joined(lines: Column, kept: Column) -> Column:
@@ -76,7 +94,7 @@ def without_repeats(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     n = F.coalesce(F.size("text_lines"), F.lit(0))
     left = F.coalesce(F.size("kept_lines"), F.size("text_lines"), F.lit(0))
     return rows.select(
-        *[F.when(F.col("starts").isNull(), F.col("text")).otherwise(joined(F.col("text_lines"), F.col("kept_lines"))).alias(c)
+        *[F.when(F.col("copies").isNull(), F.col("text")).otherwise(joined(F.col("text_lines"), F.col("kept_lines"))).alias(c)
           if c == "text" else docs[c] for c in docs.columns],
         n.alias("n_lines"), (n - left).alias("n_removed_lines"),
     )
