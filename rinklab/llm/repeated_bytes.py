@@ -6,6 +6,10 @@ windows with the same name travel together as one segment of the text. Equal win
 whichever document they stand in, so each group can find its repeats alone. A window thus costs a few
 bytes instead of fifty, and no group needs another group's text.
 
+Repeats inside one slice of a task's texts are settled there: later copies only send their positions,
+straight to where their text goes. A passage that a third of all documents share thus costs its group
+one copy for each slice of ``SLICE_BYTES``, not one for each document.
+
 Segments are compressed by group. Inside a group, windows are hashed again from the bytes and compared
 by document. The positions to delete go back to the texts in packed form.
 
@@ -65,24 +69,44 @@ def _smallest(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - size)], x[width - size :]) if width > size else x
 
 
-def cut(texts: list[bytes], window: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Segments of the joined texts: text number, first byte in the text, length, seed hash and start in the join."""
+def repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which entries have an equal hash in a document with a smaller id."""
+    ordered = np.sort(hashes)
+    # Only entries that begin like a hash found twice are compared by document; sorting values alone is much faster.
+    begins = np.zeros(2**24, dtype=bool)
+    begins[ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(40)] = True
+    at = np.flatnonzero(begins[hashes >> np.uint64(40)])
+    later = np.zeros(len(hashes), dtype=bool)
+    later[at] = _later(hashes[at], ids[at])
+    return later
+
+
+def cut(texts: list[bytes], ids: np.ndarray, window: int, seed: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Segments of the joined texts, and the windows that an earlier one of these texts has.
+
+    Segments have a text number, first byte in the text, length, seed hash and start in the join. They hold
+    every window but the repeated ones, which have a text number and first byte.
+    """
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     none = np.zeros(0, dtype=np.int64)
+    nothing = (none, none, none, none.view(np.uint64), none), (none, none)
     if len(data) < window:
-        return none, none, none, none.view(np.uint64), none
-    names = _smallest(string_hashes(data, seed), window - seed + 1)
+        return nothing
     owner = np.repeat(np.arange(len(texts)), lengths)
     begin = np.cumsum(lengths) - lengths
-    starts = np.flatnonzero(owner[: len(names)] == owner[window - 1 :])
+    starts = np.flatnonzero(owner[: len(data) - window + 1] == owner[window - 1 :])
     if not len(starts):
-        return none, none, none, none.view(np.uint64), none
-    new = np.concatenate([[True], (names[starts][1:] != names[starts][:-1]) | (np.diff(starts) > 1) | (np.diff(owner[starts]) > 0)])
+        return nothing
+    later = repeats(string_hashes(data, window)[starts], ids[owner[starts]])
+    gone, starts = starts[later], starts[~later]
+    names = _smallest(string_hashes(data, seed), window - seed + 1)[starts]
+    # The text with the smallest id keeps all its windows, so there is at least one.
+    new = np.concatenate([[True], (names[1:] != names[:-1]) | (np.diff(starts) > 1) | (np.diff(owner[starts]) > 0)])
     first = np.flatnonzero(new)
     at = starts[first]
     sizes = np.diff(first, append=len(starts)) + window - 1
-    return owner[at], at - begin[owner[at]], sizes, names[at], at
+    return (owner[at], at - begin[owner[at]], sizes, names[first], at), (owner[gone], gone - begin[owner[gone]])
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -91,7 +115,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
     groups = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes) + 1
 
     def home(ids: np.ndarray) -> np.ndarray:
-        return (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        """Where a document's text meets the places to delete; below zero, to tell it from the groups."""
+        return -1 - (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +125,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(stops // SLICE_BYTES)) + 1):
                 own = [texts[i] for i in part]
                 joined = b"".join(own)
-                text, place, size, name, at = cut(own, window, seed)
+                (text, place, size, name, at), (later, later_place) = cut(own, ids[part], window, seed)
+                yield _pack(home(ids[part][later]), ids[part][later], later_place)
                 group = (mix(name) % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(group, kind="stable")
                 out = []
@@ -114,6 +140,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
                 )
 
     def compare(packs: pd.DataFrame) -> pd.DataFrame:
+        if packs["part"].iloc[0] < 0:
+            return packs
+
         def column(name: str, kind: type) -> np.ndarray:
             return np.concatenate([np.frombuffer(zstandard.decompress(x), kind) for x in packs[name]])
 
@@ -124,7 +153,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         hashes = string_hashes(data, window)[first + step]
         ids, places = np.repeat(column("ids", np.int64), n), np.repeat(column("places", np.int64), n) + step
-        later = _later(hashes, ids)
+        later = repeats(hashes, ids)
         ids, places = ids[later], places[later]
         order = np.lexsort((places, ids))
         return _pack(home(ids[order]), ids[order], places[order]).to_pandas()

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from rinklab.llm import repeated_bytes as rb
@@ -33,5 +34,16 @@ def test_matches_brute_force(spark, window, seed, group_bytes):
     assert got == brute(rows, window)
 
 
+def test_texts_cut_together_send_a_shared_passage_once():
+    rng = random.Random(8)
+    passage = bytes(rng.choices(range(97, 123), k=600))
+    texts = [bytes(rng.choices(range(65, 91), k=30)) + passage for _ in range(200)]
+    ids = np.arange(200)[::-1].copy()
+    (text, place, size, _, _), (later, later_place) = rb.cut(texts, ids, 50, 10)
+    windows = [(t, p + k) for t, p, n in zip(text.tolist(), place.tolist(), size.tolist()) for k in range(n - 49)]
+    assert sorted(windows + list(zip(later.tolist(), later_place.tolist()))) == [(t, k) for t in range(200) for k in range(581)]
+    assert {t for t, k in windows if k >= 30} == {199}
+
+
 def test_empty_table(spark):
     assert rb.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
