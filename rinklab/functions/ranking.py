@@ -1,24 +1,20 @@
 """Distributed running totals and ranks over a total order.
 
-A window without ``partitionBy`` runs in a single task. Instead, rows are cut into ranges of
-the full ordering key (so even one score value shared by a third of the rows is split by
-its tie-break columns), running totals are computed inside each range with a partitioned
-window, and the totals of earlier ranges are added as offsets. Only the range boundaries
-(a small sample) and one total per range (and per group) reach the driver.
+A window without ``partitionBy`` runs in a single task. Instead, Spark deals the rows into ranges of
+the full ordering key, so even one score value shared by a third of the rows is split by its tie-break
+columns. The number of ranges follows the number of rows. Each range gets one extra row per group that
+carries the totals of all earlier ranges, and a window inside the range adds it to the rows after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinklab.session import checkpoint_root
 
-SAMPLE_PER_BUCKET = 20
-
 
 def _key_struct(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]]) -> tuple[DataFrame, list[str]]:
     """Add ascending sort-key columns ``_k0..`` (descending numeric keys are negated)."""
@@ -37,10 +33,9 @@ def _key_struct(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str,
 def running_totals(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
-    sums: Sequence[str],
+    sums: Sequence[str] = (),
     group: Sequence[str] = (),
-    n_buckets: int = 200,
-    rows_per_bucket: int = 50_000,
+    rows_per_range: int = 100_000,
     materialize: bool = True,
 ) -> DataFrame:
     """Add ``_rank`` (1-based row number) and ``_cum_<s>`` (inclusive running sum) per group.
@@ -49,73 +44,35 @@ def running_totals(
     (add key columns as tie-breaks). ``sums`` columns must be non-null numbers. With
     ``materialize`` the input is checkpointed once, so the count, sampling, totals and
     window passes do not recompute an expensive upstream plan. Inputs of at most
-    ``rows_per_bucket`` rows take a single window partition (per group).
+    ``rows_per_range`` rows take a single window partition (per group).
     """
-    group = list(group)
-    keyed, key_cols = _key_struct(df, group, order)
+    keyed, keys = _key_struct(df, group, order)
+    of_group = keys[: len(group)]
+    checkpoint_root(df.sparkSession)
     if materialize:
         # Counting, sampling and the window then read the narrow rows, not the upstream plan.
-        checkpoint_root(df.sparkSession)
         keyed = keyed.checkpoint(eager=True)
     n = keyed.count()
-    if n <= rows_per_bucket:
-        # Small enough for one window partition: no ranges, offsets or materialisation needed.
-        w = Window.partitionBy(*group).orderBy(*key_cols[len(group):]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if n <= rows_per_range:
+        # Small enough for one window partition: no ranges or carried totals needed.
+        w = Window.partitionBy(*of_group).orderBy(*keys[len(group):]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return keyed.withColumns(
             {"_rank": F.count(F.lit(1)).over(w), **{f"_cum_{s}": F.sum(s).over(w) for s in sums}}
-        ).drop(*key_cols)
-    buckets = max(1, min(n_buckets, n // max(1, rows_per_bucket)))
-    key = F.struct(*[F.col(k) for k in key_cols])
-    if buckets > 1:
-        fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-        sample = [r[0] for r in keyed.select(key.alias("k")).sample(False, fraction, 17).orderBy("k").collect()]
-        step = max(1, len(sample) // buckets)
-        bounds = []
-        for i in range(step, len(sample), step):
-            b = tuple(sample[i])
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
-        types = {f.name: f.dataType for f in keyed.schema.fields}
-        literal = F.array(*[
-            F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(key_cols, b)]) for b in bounds
-        ])
-        bucket = F.size(F.filter(literal, lambda b: b <= key)) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("_bucket", bucket.cast("int"))
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(s).alias(s) for s in sums]
-    per_bucket = {r["_bucket"]: r for r in keyed.groupBy("_bucket").agg(*aggs).collect()}
-    order_ids = sorted(per_bucket)
-
-    def offsets(field: str) -> Column:
-        vals = [per_bucket[b][field] or 0 for b in order_ids]
-        before = [0] + list(accumulate(vals))[:-1]
-        m = F.create_map(*[x for b, v in zip(order_ids, before) for x in (F.lit(b), F.lit(v))])
-        return m[F.col("_bucket")]
+        ).drop(*keys)
+    # Stored, because another run of the sampling could draw other boundaries.
+    ranges = -(-n // rows_per_range)
+    placed = keyed.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    added = {"_add": F.lit(1).cast("bigint"), **{f"_add_{s}": F.col(s) for s in sums}}
+    placed = placed.withColumns({"_carried": F.lit(False), **added})
 
-    w = Window.partitionBy("_bucket").orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = keyed.withColumns(
-        {"_rank": F.count(F.lit(1)).over(w) + offsets("_n"), **{f"_cum_{s}": F.sum(s).over(w) + offsets(s) for s in sums}}
+    # One row for each range and group that meet, with the totals of the group's earlier ranges.
+    totals = placed.groupBy("_range", *of_group).agg(*[F.sum(a).alias(a) for a in added])
+    earlier = Window.partitionBy(*of_group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_range", *of_group, F.lit(True).alias("_carried"),
+                            *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(a) for a in added])
+    w = Window.partitionBy("_range", *of_group).orderBy(F.desc("_carried"), *keys[len(group):]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = placed.unionByName(carried, allowMissingColumns=True).withColumns(
+        {"_rank": F.sum("_add").over(w), **{f"_cum_{s}": F.sum(f"_add_{s}").over(w) for s in sums}}
     )
-    if group:
-        gkeys = [k for k in key_cols[: len(group)]]
-        totals = keyed.groupBy(*gkeys).agg(*aggs).orderBy(*gkeys).collect()
-        start = {}
-        run = {"_n": 0, **{s: 0 for s in sums}}
-        for r in totals:
-            start[tuple(r[k] for k in gkeys)] = dict(run)
-            for f in run:
-                run[f] += r[f] or 0
-        cond_rank = F.lit(0)
-        conds = {s: F.lit(0) for s in sums}
-        for gk, st in start.items():
-            match = F.lit(True)
-            for k, v in zip(gkeys, gk):
-                match = match & (F.col(k).eqNullSafe(F.lit(v)))
-            cond_rank = F.when(match, F.lit(st["_n"])).otherwise(cond_rank)
-            for s in sums:
-                conds[s] = F.when(match, F.lit(st[s])).otherwise(conds[s])
-        out = out.withColumns(
-            {"_rank": F.col("_rank") - cond_rank, **{f"_cum_{s}": F.col(f"_cum_{s}") - conds[s] for s in sums}}
-        )
-    return out.drop(*key_cols, "_bucket")
+    return running.where("NOT _carried").drop(*keys, "_range", "_carried", *added)

@@ -38,7 +38,7 @@ def test_auc_matches_pair_count_with_many_buckets(spark):
     from rinklab.functions import ranking
 
     counts = ev.score_counts(df)
-    ranked = ranking.running_totals(counts, [("score", False)], ["pos", "neg"], rows_per_bucket=10)
+    ranked = ranking.running_totals(counts, [("score", False)], ["pos", "neg"], rows_per_range=10)
     got = {r.score: (r._cum_pos, r._cum_neg) for r in ranked.collect()}
     order = sorted(set(scores), reverse=True)
     cp = cn = 0
