@@ -24,6 +24,8 @@ _LOWER = _BYTES.copy()
 _LOWER[65:91] = _BYTES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
+# All of ASCII but letters and digits.
+NO_LETTER = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 
 
 def _pieces(texts: Iterable[bytes]) -> Iterator[tuple[bytes, list[int], list[int]]]:
@@ -48,14 +50,17 @@ def _pieces(texts: Iterable[bytes]) -> Iterator[tuple[bytes, list[int], list[int
         yield b"\n".join([*parts, b""]), numbers, ends
 
 
-def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text. ``lower`` ignores the case of A-Z."""
+def word_hashes(texts: list[bytes], lower: bool = False, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text. ``lower`` ignores the case of A-Z.
+
+    ``between`` tells for every byte whether it separates words; white space always must.
+    """
     table = _LOWER if lower else _BYTES
     counts = np.zeros(len(texts), dtype=np.int64)
     found = [np.zeros(0, dtype=np.uint64)]
     for data, numbers, ends in _pieces(texts):
         codes = np.frombuffer(data, dtype=np.uint8)
-        space = _IS_SPACE[codes]
+        space = between[codes]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         if not space[0]:
             edges = np.concatenate([[0], edges])
