@@ -512,12 +512,12 @@ def _live(spark: SparkSession, folder: str, root: str | None = None, max_files_p
           fixed_version: int | None = None, trained: tuple[str, str] | None = None) -> live.LiveScorer:
     return live.run_live(
         spark,
-        folder.rstrip("/"),
+        # A pattern, because a stream can't be given a single file by its name.
+        f"{folder.rstrip('/')}/live_snapshots*.parquet",
         f"{folder.rstrip('/')}/model_registry.parquet",
         root or scratch_path(spark, "live"),
         fixed_version=fixed_version,
         max_files_per_trigger=max_files_per_trigger,
-        glob="live_snapshots*.parquet",
         trained=trained,
     )
 

@@ -1,29 +1,37 @@
 """Live scoring of games in progress with Structured Streaming.
 
-Landed snapshots (each one the whole game so far) are read as a file stream in landing
-order. Every micro-batch, in ``foreachBatch``:
+Landed snapshots (each one the whole game so far) are read as a stream from files or from a table that is a
+folder. Two streaming queries share the work.
+
+The first reads snapshots. Every micro-batch, in ``foreachBatch``:
 
 1. parses and validates the snapshots; unusable ones go to a quarantine with their status;
 2. turns used snapshots into shot rows (``shots``);
-3. keeps, per ``(game_id, event_id)``, the version from the earliest-landed snapshot of the
-   batch (ties by file name, then array position), and drops events already written by
-   earlier batches: the written ``events`` table is the seen-event state;
-4. computes features of those events on their own snapshot (the net side uses all shots
-   of that snapshot) and scores them with a fixed registered model and with the version
-   active when the snapshot landed;
-5. writes everything into partitions of its ``batch_id`` (overwriting on replay, so a
-   retried batch adds nothing) and refreshes the per-team running totals.
-
-Events are marked seen only by being written, after scoring. Later snapshots never change
-an emitted event; an unseen event is accepted however late it lands.
+3. keeps, per ``(game_id, event_id)``, the version from the batch's earliest-landed snapshot (ties by file
+   name, then array position), so a much-polled game sends each event once;
+4. computes features of those events on their own snapshot (the net side uses all shots of that snapshot),
+   scores them with a fixed registered model, with the version active when the snapshot landed and, if
+   asked, with a trained model, and writes them as ``candidates``.
+
+The second reads the candidates. Its keyed state, which Spark checkpoints, holds the earliest-landed version of every
+event of a game. Versions that are new or earlier than the known one go to ``events``, with new team totals in
+``team_totals``. The outcome depends on when snapshots landed, not on the order or the batches in which they are
+read: a later snapshot never changes an event, and one that landed earlier but is read later does.
+
+Events enter the state after they are scored, and stay there once they are written. All tables are written into partitions of
+their ``batch_id`` (overwriting on replay), so a retried batch adds nothing. A batch costs what its own games cost,
+however many batches came before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from rinklab.operators.features import complex_features
@@ -35,7 +43,6 @@ from rinklab.sources.registry import LogisticModel, find_model, model_versions
 from rinklab.sources.schemas import LIVE_SNAPSHOTS, MODEL_REGISTRY
 
 DEFAULT_MODEL = "xg-logit-distance-angle"
-MAX_FILTER_GAMES = 1000
 
 # Feature columns that the shot rows do not already carry.
 FEATURE_ONLY = [
@@ -50,6 +57,29 @@ SHOT_COLUMNS = [
 ]
 
 
+EVENTS = (
+    "game_id bigint, event_id bigint, first_file_name string, landed_at timestamp, play_idx int, event_type string, team_id bigint, "
+    "x_coord double, y_coord double, shot_type string, period int, is_goal int, net_x int, distance_from_net double, "
+    "angle_from_net double, model_ref string, probability double, versioned_model_ref string, versioned_probability double, "
+    "trained_probability double"
+)
+TOTALS = "shots bigint, goals bigint, xg double, versioned_xg double"
+SHOTS = (
+    "file_name string, game_id bigint, play_idx int, event_id bigint, event_type string, period int, team_id bigint, x_coord double, "
+    "y_coord double, shooter_id bigint, shot_type string, empty_net boolean, landed_at timestamp"
+)
+SCHEMAS = {
+    "shots": SHOTS, "candidates": EVENTS, "events": EVENTS, "team_totals": f"game_id bigint, team_id bigint, {TOTALS}",
+    "quarantine": "file_name string, landed_at timestamp, status string",
+}
+CHANGES = f"{EVENTS}, {TOTALS}"
+# What the state keeps of every event of a game: its version and what it adds to the totals.
+KNOWN = (
+    "event_id array<bigint>, landed_at array<bigint>, first_file_name array<string>, play_idx array<bigint>, team_id array<bigint>, "
+    "is_goal array<bigint>, probability array<double>, versioned_probability array<double>"
+)
+
+
 def versioned_probability(models: list[LogisticModel], landed_at: Column) -> tuple[Column, Column]:
     """(model_ref, probability) of the highest version registered at or before ``landed_at``."""
     ref = F.lit(None).cast("string")
@@ -61,9 +91,9 @@ def versioned_probability(models: list[LogisticModel], landed_at: Column) -> tup
     return ref, prob
 
 
-def first_versions(shots: DataFrame) -> DataFrame:
+def first_versions(shots: DataFrame, file: str = "file_name") -> DataFrame:
     """Per (game_id, event_id): the row of the earliest-landed snapshot (ties by name, position)."""
-    order = F.struct("landed_at", "file_name", "play_idx")
+    order = F.struct("landed_at", file, "play_idx")
     cols = [c for c in shots.columns if c not in ("game_id", "event_id")]
     first = F.min_by(F.struct(*cols), order)
     return shots.filter(F.col("event_id").isNotNull()).groupBy("game_id", "event_id").agg(first.alias("r")).select(
@@ -72,12 +102,41 @@ def first_versions(shots: DataFrame) -> DataFrame:
 
 
 def trained_scores(events: DataFrame, model: SavedModel) -> DataFrame:
-    """Goal probability of each event; null if it has no team, period or coordinates."""
+    """``events`` with ``trained_probability``, which is null without a team, period or coordinates."""
     key = ["game_id", "event_id"]
-    scores = model.score(events.where("net_x IS NOT NULL"), keep=key)
-    return events.select(*key, "team_id", (F.col("event_type") == "goal").cast("int").alias("is_goal")).join(scores, key, "left").withColumn(
-        "model_ref", F.lit(model.ref)
-    )
+    scores = model.score(events.where("net_x IS NOT NULL"), keep=key).withColumnRenamed("probability", "trained_probability")
+    return events.join(scores, key, "left")
+
+
+def keep_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The versions of one game's events that are earlier than the known ones, and rows with the new totals of their teams."""
+    known = {}
+    if state.exists:
+        known = {row[0]: row[1:] for row in zip(*state.get)}
+    changed, teams = [], set()
+    for batch in batches:
+        for at, row in enumerate(batch.itertuples(index=False)):
+            version = (row.landed_at.value, row.first_file_name, int(row.play_idx))
+            before = known.get(row.event_id)
+            if before is not None and before[:3] <= version:
+                continue
+            value = [None if pd.isna(v) else v for v in (row.team_id, row.is_goal, row.probability, row.versioned_probability)]
+            known[int(row.event_id)] = (*version, *[None if v is None else int(v) for v in value[:2]], *value[2:])
+            teams |= {known[row.event_id][3]} | ({before[3]} if before is not None else set())
+            changed.append(batch.iloc[[at]])
+    if not changed:
+        return
+    state.update(tuple(list(column) for column in zip(*[(event, *known[event]) for event in sorted(known)])))
+    names = [column.split()[0] for column in CHANGES.split(", ")]
+    yield pd.concat(changed).reindex(columns=names)
+    totals = []
+    for team in sorted(teams - {None}):
+        # Summed anew in the order of the events, so that totals don't depend on the batches.
+        own = [known[event][4:] for event in sorted(known) if known[event][3] == team]
+        goals, xg, versioned = (sum(v for v in column if v is not None) for column in zip(*own)) if own else (0, 0.0, 0.0)
+        totals.append({"game_id": key[0], "team_id": team, "shots": len(own), "goals": goals, "xg": float(xg), "versioned_xg": float(versioned)})
+    if totals:
+        yield pd.DataFrame(totals).reindex(columns=names)
 
 
 @dataclass
@@ -131,14 +190,8 @@ class LiveScorer:
             .partitionBy("batch_id").parquet(self.path(name))
         )
 
-    def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
-        return df.filter(F.col("batch_id") < batch_id)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Snapshots to shots, quarantined files and scored candidates."""
         self._load_models()
         checked = with_document(batch.select("file_name", "landed_at", "body")).persist()
         self._write(checked.filter(F.col("status") != "ok").select("file_name", "landed_at", "status"), "quarantine", batch_id)
@@ -147,27 +200,19 @@ class LiveScorer:
         shots = tidy_shots(plays, keep=("file_name", "landed_at")).persist()
         self._write(shots.select(*SHOT_COLUMNS, "landed_at"), "shots", batch_id)
 
+        # Features of each event on the first snapshot of the batch that has it.
         firsts = first_versions(shots).persist()
-        candidates = firsts
-        seen = self._earlier("events", batch_id)
-        if seen is not None:
-            # A batch touches few live games: read only their earlier events (a pushed-down
-            # filter on the game-sorted event files); beyond a bound, anti-join everything.
-            games = [r[0] for r in firsts.select("game_id").distinct().limit(MAX_FILTER_GAMES + 1).collect()]
-            if len(games) <= MAX_FILTER_GAMES:
-                seen = seen.filter(F.col("game_id").isin(games))
-            candidates = firsts.join(seen.select("game_id", "event_id"), ["game_id", "event_id"], "left_anti").persist()
-
-        # Features of each new event on its own first snapshot.
-        wanted = candidates.select("file_name").distinct()
+        wanted = firsts.select("file_name").distinct()
         snap_plays = plays.join(wanted, "file_name", "left_semi")
         feats = complex_features(snap_plays, game_key="file_name", keep=("file_name",))
-        scored = candidates.join(feats.select("file_name", "play_idx", *FEATURE_ONLY), ["file_name", "play_idx"], "left").persist()
+        scored = firsts.join(feats.select("file_name", "play_idx", *FEATURE_ONLY), ["file_name", "play_idx"], "left")
         if self.trained is not None:
             self._load_trained()
-            self._write(trained_scores(scored, self._trained), "trained_scores", batch_id)
+            scored = trained_scores(scored, self._trained)
+        else:
+            scored = scored.withColumn("trained_probability", F.lit(None).cast("double"))
         vref, vprob = versioned_probability(self._versions, F.col("landed_at"))
-        events = scored.select(
+        candidates = scored.select(
             "game_id", "event_id", F.col("file_name").alias("first_file_name"), "landed_at", "play_idx",
             "event_type", "team_id", "x_coord", "y_coord", "shot_type", "period",
             F.coalesce(F.col("is_goal"), (F.col("event_type") == "goal").cast("int")).alias("is_goal"),
@@ -176,54 +221,59 @@ class LiveScorer:
             probability(self._fixed).alias("probability"),
             vref.alias("versioned_model_ref"),
             vprob.alias("versioned_probability"),
+            "trained_probability",
         )
-        self._write(events.sortWithinPartitions("game_id", "event_id"), "events", batch_id)
-
-        # Running totals: this batch's change per (game, team), then the new totals.
-        new_rows = self.spark.read.parquet(self.path("events")).filter(F.col("batch_id") == batch_id)
-        delta = new_rows.filter(F.col("team_id").isNotNull()).groupBy("game_id", "team_id").agg(
-            F.count(F.lit(1)).alias("shots"),
-            F.sum("is_goal").cast("bigint").alias("goals"),
-            F.coalesce(F.sum("probability"), F.lit(0.0)).alias("xg"),
-            F.coalesce(F.sum("versioned_probability"), F.lit(0.0)).alias("versioned_xg"),
-        )
-        self._write(delta, "team_deltas", batch_id)
-        totals = self.team_totals(upto=batch_id)
-        totals.write.mode("overwrite").parquet(self.path(f"team_totals/upto={batch_id}"))
-        scored.unpersist()
-        candidates.unpersist()
+        self._write(candidates, "candidates", batch_id)
         firsts.unpersist()
         shots.unpersist()
         checked.unpersist()
 
-    def team_totals(self, upto: int | None = None) -> DataFrame:
-        """Totals per (game, team) over all written batches (or up to one batch)."""
-        d = self.spark.read.parquet(self.path("team_deltas"))
-        if upto is not None:
-            d = d.filter(F.col("batch_id") <= upto)
-        return d.groupBy("game_id", "team_id").agg(
-            F.sum("shots").alias("shots"), F.sum("goals").alias("goals"),
-            F.sum("xg").alias("xg"), F.sum("versioned_xg").alias("versioned_xg"),
-        )
+    def settle(self, changes: DataFrame, batch_id: int) -> None:
+        """Write the events that are new or now known from an earlier snapshot, and their teams' totals."""
+        changes = changes.persist()
+        self._write(changes.filter(F.col("event_id").isNotNull()).drop("shots", "goals", "xg", "versioned_xg"), "events", batch_id)
+        totals = changes.filter(F.col("event_id").isNull()).select("game_id", "team_id", "shots", "goals", "xg", "versioned_xg")
+        self._write(totals, "team_totals", batch_id)
+        changes.unpersist()
+
+    def team_totals(self) -> DataFrame:
+        """The latest totals per (game, team)."""
+        latest = F.max_by(F.struct("shots", "goals", "xg", "versioned_xg"), "batch_id")
+        return self.table("team_totals").groupBy("game_id", "team_id").agg(latest.alias("t")).select("game_id", "team_id", "t.*").filter("shots > 0")
+
+    def events(self) -> DataFrame:
+        """Each event once, in its earliest-landed version."""
+        return first_versions(self.table("events"), "first_file_name")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A written table with the ``batch_id`` of its rows; empty if nothing has been written yet."""
+        schema = f"{SCHEMAS[name]}, batch_id bigint"
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
 
-def snapshot_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
-                    glob: str | None = None) -> DataFrame:
-    """Landed snapshot files of folder ``landing`` as a stream with the declared schema.
+def snapshot_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed snapshots as a stream with the declared schema.
 
-    Files are taken oldest first; ``glob`` restricts the file names read.
+    ``landing`` is a folder of Parquet files, a table that Spark wrote, or a pattern that names such files or tables.
     """
     reader = spark.readStream.schema(LIVE_SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(landing)
 
 
+def changed_events(spark: SparkSession, candidates: str) -> DataFrame:
+    """The candidates that are earlier than the known version of their event, with rows of team totals, as a stream."""
+    # A replayed batch replaces its files; the same versions change nothing.
+    reader = spark.readStream.schema(f"{EVENTS}, batch_id bigint").option("ignoreMissingFiles", True)
+    return reader.parquet(candidates).drop("batch_id").groupBy("game_id").applyInPandasWithState(
+        keep_earliest, CHANGES, KNOWN, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def run_live(
     spark: SparkSession,
     landing: str,
@@ -232,19 +282,21 @@ def run_live(
     model_name: str = DEFAULT_MODEL,
     fixed_version: int | None = None,
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
     trained: tuple[str, str] | None = None,
 ) -> LiveScorer:
-    """Process everything landed so far (``availableNow``), resuming from ``root``'s checkpoint."""
+    """Process everything landed so far (``availableNow``), resuming from the checkpoints under ``root``."""
     scorer = LiveScorer(spark, root, registry_path, model_name, fixed_version, trained)
-    query = (
-        snapshot_stream(spark, landing, max_files_per_trigger, glob)
-        .writeStream.foreachBatch(scorer.process)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def run(stream: DataFrame, write, checkpoint: str) -> None:
+        query = (
+            stream.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", f"{root}/{checkpoint}")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+
+    run(snapshot_stream(spark, landing, max_files_per_trigger), scorer.process, "_checkpoint")
+    if not scorer.table("candidates").isEmpty():
+        run(changed_events(spark, scorer.path("candidates")), scorer.settle, "_event_state")
     return scorer
 
 
@@ -253,25 +305,25 @@ def stream_shots(scorer: LiveScorer) -> DataFrame:
 
 
 def stream_new_events(scorer: LiveScorer) -> DataFrame:
-    return scorer.table("events").select(
+    return scorer.events().select(
         "game_id", "event_id", "first_file_name", "play_idx", "event_type", "team_id", "x_coord", "y_coord", "shot_type"
     )
 
 
 def stream_score(scorer: LiveScorer) -> DataFrame:
-    return scorer.table("events").select(
+    return scorer.events().select(
         "game_id", "event_id", "team_id", "is_goal", "net_x", "distance_from_net", "angle_from_net", "model_ref", "probability"
     )
 
 
 def stream_score_versioned(scorer: LiveScorer) -> DataFrame:
-    return scorer.table("events").select(
+    return scorer.events().select(
         "game_id", "event_id", F.col("versioned_model_ref").alias("model_ref"), F.col("versioned_probability").alias("probability")
     )
 
 
 def live_trained_xg(scorer: LiveScorer) -> DataFrame:
-    return scorer.table("trained_scores").select("game_id", "event_id", "team_id", "is_goal", "probability")
+    return scorer.events().select("game_id", "event_id", "team_id", "is_goal", F.col("trained_probability").alias("probability"))
 
 
 def stream_team_xg(scorer: LiveScorer) -> DataFrame:

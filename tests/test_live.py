@@ -39,6 +39,7 @@ def test_new_events_once_in_arrival_order_and_restart(spark, tmp_path, registry)
     os.makedirs(landing)
     root = str(tmp_path / "out")
     land(spark, landing, "a", T0, WORKED_PLAYS[:4], 1)
+    live.run_live(spark, landing, registry, root, max_files_per_trigger=1)
     land(spark, landing, "b", T0 + dt.timedelta(minutes=5), WORKED_PLAYS[:7], 2)
     scorer = live.run_live(spark, landing, registry, root, max_files_per_trigger=1)
     # A restart after more files land resumes from the checkpoint.
@@ -59,8 +60,7 @@ def test_new_events_once_in_arrival_order_and_restart(spark, tmp_path, registry)
 
 def test_stream_matches_batch_first_versions(spark, tmp_path, data_dir):
     folder = f"{data_dir}/sf0.01"
-    scorer = live.run_live(spark, folder, f"{folder}/model_registry.parquet", str(tmp_path / "live"),
-                           glob="live_snapshots*.parquet")
+    scorer = live.run_live(spark, f"{folder}/live_snapshots*.parquet", f"{folder}/model_registry.parquet", str(tmp_path / "live"))
     got = {(r.game_id, r.event_id): r.first_file_name for r in live.stream_new_events(scorer).collect()}
     from rinklab.operators.plays import explode_plays, tidy_shots
     from rinklab.sources.documents import with_document
@@ -96,3 +96,43 @@ def test_trained_model_scores_live_shots_as_in_one_batch(spark, tmp_path, regist
     assert live.live_trained_xg(scorer).count() == len(got) == 8
     assert {e: p for e, p in got.items() if p is not None} == pytest.approx(want)
     assert got[15] is None and got[16] is None and got[14] is not None
+
+
+def finals(scorer):
+    """Every final table of a run, in a comparable form."""
+    tables = [live.stream_shots(scorer), live.stream_new_events(scorer), live.stream_score(scorer),
+              live.stream_score_versioned(scorer), live.stream_team_xg(scorer), live.live_game_xg(scorer)]
+    return [sorted(map(tuple, t.collect()), key=str) for t in tables]
+
+
+def test_order_of_files_and_batches_does_not_matter(spark, tmp_path, registry):
+    # Made-up snapshots: the restated shot comes from the latest poll, whose file is the oldest.
+    restated = [WORKED_PLAYS[0] | {"typeDescKey": "goal"}, *WORKED_PLAYS[1:]]
+    polls = {"a": (T0 + dt.timedelta(hours=3), restated), "b": (T0 + dt.timedelta(minutes=5), WORKED_PLAYS[:7]), "c": (T0, WORKED_PLAYS[:4])}
+    results = []
+    for order, files in (("abc", 1), ("cba", 1), ("abc", None)):
+        landing = str(tmp_path / f"landing-{order}-{files}")
+        os.makedirs(landing)
+        for age, name in enumerate(order):
+            land(spark, landing, name, *polls[name], "abc".index(name))
+            os.utime(f"{landing}/{name}.parquet", (1_700_000_000 + age, 1_700_000_000 + age))
+        results.append(finals(live.run_live(spark, landing, registry, str(tmp_path / f"out-{order}-{files}"), max_files_per_trigger=files)))
+    assert results[0] == results[1] == results[2]
+    events = {e[1]: e for e in results[0][1]}
+    assert events[51][2:5] == ("live/2020020001/p_2.json", 0, "shot-on-goal") and len(events) == 8
+
+
+def test_table_may_be_a_folder(spark, tmp_path, data_dir):
+    from rinklab.plans import jobs
+
+    tables = str(tmp_path / "tables")
+    for name in ("live_snapshots", "model_registry"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    of_file = sorted(map(tuple, jobs.stream_shots(spark, f"{data_dir}/sf0.001").collect()), key=str)
+    assert sorted(map(tuple, jobs.stream_shots(spark, tables).collect()), key=str) == of_file and of_file
+
+
+def test_nothing_landed(spark, tmp_path, registry):
+    (tmp_path / "landing").mkdir()
+    scorer = live.run_live(spark, str(tmp_path / "landing"), registry, str(tmp_path / "out"))
+    assert finals(scorer) == [[]] * 6
