@@ -226,40 +226,20 @@ def boosted_rounds(train: DataFrame, prepared: Prepared, k: int = 5, max_rounds:
     return [(r + 1, float(loss), r == best) for r, loss in enumerate(kept)]
 
 
-def boosted_grid(train: DataFrame, prepared: Prepared, grid: dict[str, Sequence], k: int = 3, parallelism: int = 8) -> list[tuple]:
-    """Minus the mean k-fold log loss of every grid combination.
+def folds_for_boosting(train: DataFrame, prepared: Prepared, k: int) -> DataFrame:
+    """Assembled training rows with their ``fold``."""
+    folded = stratified_folds(prepared.rows(train), k)
+    assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded)
+    return assembled.select("fold", "features", F.col("label").cast("double").alias("label"))
 
-    One model per (depth, rate, row sampling, column sampling, fold) is trained with the
-    largest tree count; smaller tree counts are read off ``evaluateEachIteration``.
-    """
-    folded = stratified_folds(prepared.rows(train), k).cache()
-    assembled = Pipeline(stages=prepared.stages()).fit(folded).transform(folded).withColumn(
-        "label", F.col("label").cast("double")).cache()
-    trees = sorted(grid["n_estimators"])
-    combos = [(d, r, s, c) for d in grid["max_depth"] for r in grid["learning_rate"]
-              for s in grid["subsample"] for c in grid["colsample"]]
-
-    def fit_one(job: tuple) -> list[float]:
-        (depth, rate, sub, col), f = job
-        tr, va = fold_split(assembled, f)
-        strategy = "all" if col >= 1.0 else str(col)
-        m = boosted(maxIter=max(trees), maxDepth=depth, stepSize=rate, subsamplingRate=sub,
-                    featureSubsetStrategy=strategy).fit(tr)
-        return log_losses(m, va)
-
-    jobs = [(c, f) for c in combos for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        losses_by_job = dict(zip(jobs, pool.map(fit_one, jobs)))
-    results = []
-    for c in combos:
-        depth, rate, sub, col = c
-        for t in trees:
-            loss = sum(losses_by_job[(c, f)][min(t, len(losses_by_job[(c, f)])) - 1] for f in range(k)) / k
-            results.append((int(depth), float(rate), int(t), float(sub), float(col), -loss))
-    assembled.unpersist()
-    folded.unpersist()
-    scores = [r[-1] for r in results]
-    return [r + (1 + sum(1 for s in scores if s > r[-1]),) for r in results]
+
+def fold_log_losses(assembled: DataFrame, fold: int, max_depth: int, learning_rate: float, subsample: float, colsample: float,
+                    trees: int) -> list[float]:
+    """Log loss on one fold after each tree of a model boosted on the others."""
+    training, held_out = fold_split(assembled, fold)
+    model = boosted(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, subsamplingRate=subsample,
+                    featureSubsetStrategy="all" if colsample >= 1.0 else str(colsample)).fit(training)
+    return log_losses(model, held_out)
 
 
 def feature_importance(spark, gbt_model, feature_names: Sequence[str], scratch: str) -> DataFrame:

@@ -399,11 +399,15 @@ def boosted_cv(spark: SparkSession, folder: str, root: str | None = None, featur
     return table
 
 
-def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The 324-setting grid ranked by three-fold log loss, written as a results table."""
+def boosted_grid_search(spark: SparkSession, folder: str, root: str | None = None, grid: dict | None = None,
+                        max_fits: int | None = None) -> DataFrame:
+    """Boosted-tree settings (default: all 324) ranked by three-fold log loss, written as a results table.
+
+    With the same ``root`` a later call goes on with the search; ``max_fits`` ends a call early.
+    """
     train, _ = _train_valid(spark, folder)
     out = scratch_path(spark, "grid-results")
-    tr.boosted_grid_search(train).write.parquet(out)
+    tr.boosted_grid_search(train, root or scratch_path(spark, "grid-search"), grid, max_fits=max_fits).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -15,6 +15,7 @@ from rinklab.plans.training import MODEL_NAMES, ModelStore, split_rows, train_xg
 from rinklab.sources.registry import all_models, find_model_ref
 
 KEY = ("game_id", "play_idx")
+REPORT = "model_ref string, game_type int, n bigint, goals bigint, auc double, accuracy double, log_loss double"
 
 
 def _models(registry: DataFrame, model_refs: Sequence[str] | None, stage: str | None = None):
@@ -33,8 +34,10 @@ def scored_by_models(features: DataFrame, models, keep: Sequence[str] = (*KEY, "
 
 def compare_models(features: DataFrame, registry: DataFrame, model_refs: Sequence[str] | None = None,
                    row_filter=None) -> DataFrame:
-    """One ROC AUC per model on the shots where every listed model gives a score."""
+    """One ROC AUC per model on the shots where every listed model gives a score; no rows without models."""
     models = _models(registry, model_refs)
+    if not models:
+        return features.sparkSession.createDataFrame([], "model_ref string, n bigint, auc double")
     rows = features if row_filter is None else features.filter(row_filter)
     wide = rows.select(*KEY, "is_goal", *[probability(m).alias(f"_p{i}") for i in range(len(models)) for m in [models[i]]])
     all_scored = F.lit(True)
@@ -53,9 +56,11 @@ def holdout_report(features: DataFrame, registry: DataFrame, season: int = 2020,
     """n, goals, AUC, accuracy and log loss per model and game type (2 and 3) of one season.
 
     With ``out`` the ROC, percentile, cumulative and calibration tables of every model and
-    game type are written beneath it.
+    game type are written beneath it. Without models there are no rows.
     """
     models = _models(registry, model_refs, None if model_refs is not None else "production")
+    if not models:
+        return features.sparkSession.createDataFrame([], REPORT)
     shots = features.filter((F.col("season") == season) & F.col("game_type").isin(2, 3))
     long = scored_by_models(shots, models)
     return _report(ev.labelled(long, keep=(*KEY, "model_ref", "game_type"), materialize=True), "model_ref", out)
@@ -92,7 +97,7 @@ def holdout_trained_models(features: DataFrame, root: str, train_seasons: Sequen
     stored = spark.read.schema(features.schema).parquet(f"{root}/features")
     training = stored.filter(F.col("season").isin(list(train_seasons)))
     if split_rows(training)[0].select(F.coalesce("is_goal", F.lit(0))).distinct().count() < 2:
-        return spark.createDataFrame([], "model string, game_type int, n bigint, goals bigint, auc double, accuracy double, log_loss double")
+        return spark.createDataFrame([], REPORT.replace("model_ref", "model"))
     train_xg_models(training, f"{root}/models")
     shots = stored.filter((F.col("season") == season) & F.col("game_type").isin(2, 3))
     store = ModelStore(spark, f"{root}/models")

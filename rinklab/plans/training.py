@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -298,12 +300,78 @@ def grid_score_pivot(results: DataFrame, p1: str, p2: str, score: str = "mean_te
     return pairs.join(means, ["v1", "v2"], "left")
 
 
-def boosted_grid_search(train: DataFrame, grid: dict[str, Sequence] | None = None, k: int = 3) -> DataFrame:
-    spark = train.sparkSession
-    prepared = ml.prepare(train, "full")
-    rows = ml.boosted_grid(train, prepared, grid or GRID_324, k)
-    return spark.createDataFrame(
-        rows,
-        "param_max_depth int, param_learning_rate double, param_n_estimators int, param_subsample double, "
-        "param_colsample double, mean_test_score double, rank int",
-    )
+class GridSearch:
+    """A search over boosted-tree settings that can be stopped at any time and goes on where it was.
+
+    Every fit, of one setting on all folds but one, stores its log loss after each tree under ``root``. A fit is only
+    repeated if its rows have changed or more trees are asked for. Fewer trees are read off the same fit, so
+    a setting's score doesn't depend on which others are searched.
+    """
+
+    FIT = "data bigint, max_depth int, learning_rate double, subsample double, colsample double, fold int, losses array<double>"
+    KEY = ("max_depth", "learning_rate", "subsample", "colsample")
+
+    def __init__(self, train: DataFrame, root: str, grid: dict[str, Sequence] | None = None, k: int = 3):
+        self.spark, self.train, self.root, self.k = train.sparkSession, train, root.rstrip("/"), k
+        self.grid = {name: sorted(set(values)) for name, values in (GRID_324 if grid is None else grid).items()}
+        self.data = train.agg(F.coalesce(F.sum(F.xxhash64(*KEY, "is_goal") % F.lit(1 << 40)), F.lit(0))).first()[0]
+
+    def fits(self) -> DataFrame:
+        """Finished fits on these rows."""
+        try:
+            stored = self.spark.read.schema(self.FIT).option("recursiveFileLookup", True).parquet(f"{self.root}/fits")
+        except AnalysisException:
+            stored = self.spark.createDataFrame([], self.FIT)
+        enough = F.size("losses") >= max(self.grid["n_estimators"])
+        return stored.filter((F.col("data") == self.data) & enough).dropDuplicates([*self.KEY, "fold"])
+
+    def run(self, max_fits: int | None = None, parallelism: int = 8) -> int:
+        """Make the missing fits, ``max_fits`` at most; returns how many are still missing."""
+        done = {tuple(r) for r in self.fits().select(*self.KEY, "fold").collect()}
+        settings = product(*[self.grid[name] for name in self.KEY], range(self.k))
+        missing = [s for s in settings if s not in done]
+        now = missing[:max_fits]
+        if now:
+            assembled = ml.folds_for_boosting(self.train, ml.prepare(self.train, "full"), self.k).cache()
+
+            def fit(setting: tuple) -> None:
+                *values, fold = setting
+                losses = ml.fold_log_losses(assembled, fold, *values, max(self.grid["n_estimators"]))
+                row = self.spark.createDataFrame([(self.data, *values, fold, losses)], self.FIT)
+                # A folder for each fit, as several are written at the same time.
+                row.coalesce(1).write.mode("append").parquet(f"{self.root}/fits/{'-'.join(map(str, (self.data, *setting)))}")
+
+            # Fits are independent Spark jobs; submitting several lets the scheduler overlap them.
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                jobs = [pool.submit(fit, setting) for setting in now]
+                try:
+                    for job in jobs:
+                        job.result()
+                finally:
+                    pool.shutdown(cancel_futures=True)
+            assembled.unpersist()
+        return len(missing) - len(now)
+
+    def results(self) -> DataFrame:
+        """Minus the mean log loss over the folds and the rank of every setting whose folds are all finished."""
+        wanted = F.lit(True)
+        for name in self.KEY:
+            wanted = wanted & F.col(name).isin(self.grid[name])
+        fits = self.fits().filter(wanted & (F.col("fold") < self.k))
+        trees = fits.withColumn("n_estimators", F.explode(F.array(*[F.lit(int(t)) for t in self.grid["n_estimators"]])))
+        means = trees.groupBy(*self.KEY, "n_estimators").agg(
+            F.count(F.lit(1)).alias("folds"), (-F.avg(F.element_at("losses", F.col("n_estimators")))).alias("mean_test_score")
+        ).filter(F.col("folds") == self.k)
+        # One row per setting of the grid.
+        return means.select(
+            *[F.col(name).alias(f"param_{name}") for name in ("max_depth", "learning_rate", "n_estimators", "subsample", "colsample")],
+            "mean_test_score", F.rank().over(Window.orderBy(F.desc("mean_test_score"))).alias("rank"),
+        )
+
+
+def boosted_grid_search(train: DataFrame, root: str, grid: dict[str, Sequence] | None = None, k: int = 3,
+                        max_fits: int | None = None) -> DataFrame:
+    """Settings ranked by k-fold log loss (default: all 324), after going on with the search under ``root``."""
+    search = GridSearch(train, root, grid, k)
+    search.run(max_fits)
+    return search.results()

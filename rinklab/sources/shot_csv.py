@@ -1,13 +1,16 @@
 """Per-game shot CSV files whose headers differ: columns are matched by header name.
 
-Files with the same header are read together by Spark's CSV reader, so quotes, line breaks inside
-fields and any number of columns are handled. Files are never read by column position.
+Each file is a few thousand lines at most and is read whole inside a task, so quotes, line breaks inside fields and
+any number of columns are handled, in one pass over the folder. Files are never read by column position.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import io
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +38,14 @@ def read_shots_csv(spark: SparkSession, folder: str, columns=TIDY_CSV_COLUMNS, g
     A column missing from a file is null for its rows; empty fields are null; extra
     columns (such as a leading unnamed index) are dropped.
     """
-    heads = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
-        .select(F.rtrim(F.substring_index("value", "\n", 1)).alias("header"), F.input_file_name().alias("path"))
-        .groupBy("header").agg(F.collect_list("path").alias("paths")).where("length(header) > 0").collect()
-    )
-    parts = []
-    for head in heads:
-        rows = spark.read.csv(head["paths"], header=True, multiLine=True, escape='"')
-        parts.append(rows.select(*[
-            (_typed(F.col(f"`{name}`"), dtype) if name in rows.columns else F.lit(None).cast(dtype)).alias(name) for name, dtype in columns
-        ]))
-    if not parts:
-        return spark.createDataFrame([], ", ".join(f"{name} {dtype}" for name, dtype in columns))
-    return reduce(DataFrame.unionByName, parts)
+    names = [name for name, _ in columns]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("value").to_pylist():
+                lines = list(csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+                yield pa.RecordBatch.from_arrays([pa.array([line.get(name) for line in lines], pa.string()) for name in names], names)
+
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
+    texts = files.mapInArrow(rows, ", ".join(f"`{name}` string" for name in names))
+    return texts.select(*[_typed(F.col(f"`{name}`"), dtype).alias(name) for name, dtype in columns])

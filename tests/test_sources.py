@@ -135,3 +135,15 @@ def test_shot_csv_with_quotes_line_breaks_and_many_columns(spark, tmp_path):
     (folder / "game_1.csv").write_text(f',{wide},game_id,shot_type\n0,{"," * 69},{2**53 + 1},"wr""ist\nor slap"\n')
     rows = read_shots_csv(spark, str(folder)).collect()
     assert [(r.game_id, r.shot_type) for r in rows] == [(2**53 + 1, 'wr"ist\nor slap')]
+
+
+def test_csv_folders_may_have_any_name(spark, tmp_path):
+    from rinklab.sources.shot_csv import read_shots_csv
+
+    folder = tmp_path / "season 2020 + 50%"
+    folder.mkdir()
+    (folder / "game 1.csv").write_text(',game_id,event_id,shot_type\n0,1,2,"wrist,\n""hard"""\n1,1,3,\n')
+    (folder / "b.csv").write_text("event_id,rebound,game_id\r\n7.0,True,5\r\n")
+    (folder / "empty.csv").write_text("")
+    got = {(r.game_id, r.event_id, r.shot_type) for r in read_shots_csv(spark, str(folder)).collect()}
+    assert got == {(1, 2, 'wrist,\n"hard"'), (1, 3, None), (5, 7, None)}
