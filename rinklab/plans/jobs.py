@@ -24,7 +24,7 @@ from rinklab.plans import expected_goals as xg_plans
 from rinklab.plans import maps, reports
 from rinklab.plans import training as tr
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
-from rinklab.session import read_table, scratch_path
+from rinklab.session import checkpoint_root, read_table, scratch_path
 from rinklab.operators import schedule
 from rinklab.sources import documents as docs
 from rinklab.sources import ingest
@@ -32,6 +32,10 @@ from rinklab.streaming import live
 from rinklab.sources.registry import find_model
 
 
+# Up to so many games are looked up by their ids.
+FEW_GAMES = 1_000
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "game_files")
 
@@ -63,9 +67,24 @@ def tidy_shots(spark: SparkSession, folder: str) -> DataFrame:
     return game_shots(_files(spark, folder))
 
 
-def filter_phase(spark: SparkSession, folder: str, season: int = 2020, game_type: int = 2) -> DataFrame:
+def _features(spark: SparkSession, folder: str, warehouse: str | None, beginnings=None, seasons=None, game_ids=None) -> DataFrame:
+    """Feature rows from a warehouse that ``build_shot_features`` has filled, else from the landed files.
+
+    Of the files, only those are parsed that have one of the ``beginnings`` of game ids in their text.
+    """
+    if warehouse is not None:
+        return ingest.stored_features(spark, f"{warehouse}/features", seasons, game_ids)
+    files = _files(spark, folder)
+    return game_features(files if beginnings is None else docs.naming_games(files, beginnings))
+
+
+def filter_phase(spark: SparkSession, folder: str, season: int = 2020, game_type: int = 2, warehouse: str | None = None) -> DataFrame:
     """Shots of one season and game type (default the 2020 regular season)."""
-    return pl.filter_phase(game_shots(_files(spark, folder)), season, game_type).select(
+    if warehouse is not None:
+        shots = _features(spark, folder, warehouse, seasons=[season])
+    else:
+        shots = game_shots(docs.naming_games(_files(spark, folder), [f"{season}{game_type:02}"]))
+    return pl.filter_phase(shots, season, game_type).select(
         "game_id", "play_idx", "event_id", "event_type", "season", "game_type"
     )
 
@@ -75,10 +94,20 @@ def game_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pl.game_summary(docs.read_games(_files(spark, folder)))
 
 
-def play_context(spark: SparkSession, folder: str, requests: DataFrame | None = None) -> DataFrame:
+def play_context(spark: SparkSession, folder: str, requests: DataFrame | None = None, warehouse: str | None = None) -> DataFrame:
     """Requested plays with each team's end. By default every play of every game is requested,
-    together with one position past the end of each game."""
-    documents = docs.accepted_documents(_files(spark, folder))
+    together with one position past the end of each game.
+
+    With few requested games, only their files are read from a ``warehouse`` or parsed."""
+    few = None
+    if requests is not None:
+        few = [r[0] for r in requests.select(F.col("game_id").cast("bigint")).where("game_id IS NOT NULL").distinct().limit(FEW_GAMES + 1).collect()]
+        few = few if len(few) <= FEW_GAMES else None
+    if warehouse is not None:
+        documents = ingest.of_games(ingest.accepted_games(spark, f"{warehouse}/landing"), game_ids=few)
+    else:
+        files = _files(spark, folder)
+        documents = docs.accepted_documents(files if few is None else docs.naming_games(files, few))
     if requests is None:
         requests = documents.select(
             "game_id", F.explode(F.sequence(F.lit(1), F.size("doc.plays") + 1)).alias("i")
@@ -91,13 +120,12 @@ def game_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return pl.game_catalog(docs.read_games(_files(spark, folder)))
 
 
-def game_extract(spark: SparkSession, folder: str, game_ids=None, out: str | None = None) -> DataFrame:
+def game_extract(spark: SparkSession, folder: str, game_ids=None, out: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Feature rows of chosen games (default every accepted game), written as Parquet and JSON."""
-    feats = game_features(_files(spark, folder))
-    if game_ids is None:
-        rows = feats
-    else:
-        rows = pl.game_extract(feats, game_ids)
+    few = game_ids if game_ids is not None and len(game_ids) <= FEW_GAMES else None
+    rows = _features(spark, folder, warehouse, few, game_ids=few)
+    if game_ids is not None:
+        rows = pl.game_extract(rows, game_ids)
     base = out or scratch_path(spark, "game-extract")
     pl.write_extract(rows, f"{base}/table", f"{base}/json")
     return spark.read.parquet(f"{base}/table").select(
@@ -447,9 +475,11 @@ def compare_models(spark: SparkSession, folder: str, model_refs=None) -> DataFra
     return reports.compare_models(game_features(_files(spark, folder)), _registry(spark, folder), model_refs)
 
 
-def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_refs=None, out: str | None = None) -> DataFrame:
+def holdout_report(spark: SparkSession, folder: str, season: int = 2020, model_refs=None, out: str | None = None,
+                   warehouse: str | None = None) -> DataFrame:
     """Metrics of the production models on one season, regular season and playoffs apart."""
-    return reports.holdout_report(game_features(_files(spark, folder)), _registry(spark, folder), season, model_refs,
+    shots = _features(spark, folder, warehouse, [f"{season}{game_type:02}" for game_type in (2, 3)], seasons=[season])
+    return reports.holdout_report(shots, _registry(spark, folder), season, model_refs,
                   out or scratch_path(spark, "holdout"))
 
 
@@ -494,13 +524,15 @@ def pending_games(spark: SparkSession, folder: str, processed: DataFrame | None
                   game_types=(1, 2, 3, 4)) -> DataFrame:
     """Candidate games not yet processed, with the reason. By default the processed set is the
     games of the current feature table and the seasons are those present among the files."""
-    files = _files(spark, folder)
-    checked = docs.validate_games(files)
+    checkpoint_root(spark)
+    checked = docs.file_ledger(_files(spark, folder), pl.SHOT_EVENTS).checkpoint(eager=True)
     if seasons is None:
         seasons = [r[0] for r in checked.filter("status = 'ok'").select(docs.season_of(F.col("game_id")).alias("s"))
                    .distinct().orderBy("s").collect()]
     if processed is None:
-        processed = game_features(files).select("game_id").distinct()
+        named = checked.filter((F.col("status") == "ok") & docs.name_matches_game_json(F.col("path")))
+        chosen = F.min_by("has_events", F.struct("landed_at", "path"))
+        processed = named.groupBy("game_id").agg(chosen.alias("has_shots")).filter("has_shots")
     return schedule.pending_games(schedule.game_manifest(spark, seasons, game_types), checked, processed)
 
 

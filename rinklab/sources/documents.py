@@ -8,6 +8,8 @@ exactly with the Variant parser, which runs only for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,16 @@ def with_document(df: DataFrame, body: str = "body", doc: str = "doc") -> DataFr
     ).drop("_fast", "_v")
 
 
+def naming_games(files: DataFrame, beginnings: Sequence[str]) -> DataFrame:
+    """Files whose text has the first digits of a wanted game id: a valid document spells out its id.
+
+    This is a cheap test before parsing; what it lets through may still belong to another game.
+    """
+    if not beginnings:
+        return files.filter(F.lit(False))
+    return files.filter(F.exists(F.array(*[F.lit(str(b)) for b in beginnings]), lambda b: F.contains(F.col("body"), b)))
+
+
 def season_of(game_id: Column) -> Column:
     """Season start year from a ``SSSSTTNNNN`` game id."""
     return F.floor(game_id / F.lit(1000000)).cast("int")
@@ -100,6 +112,13 @@ def validate_games(game_files: DataFrame) -> DataFrame:
     return with_document(game_files.select("path", "body")).select("path", "status", "game_id")
 
 
+def file_ledger(game_files: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """``(path, landed_at, status, game_id, has_events)`` per landed file: whether its document has plays of these types."""
+    checked = with_document(game_files.select("path", "landed_at", "body"))
+    wanted = F.exists("doc.plays", lambda play: play["typeDescKey"].isin(*event_types))
+    return checked.select("path", "landed_at", "status", "game_id", F.coalesce(wanted, F.lit(False)).alias("has_events"))
+
+
 def name_matches_game_json(path: Column) -> Column:
     """True when the last path segment matches ``game*.json`` (case-sensitive)."""
     return F.regexp_extract(path, r"([^/]*)$", 1).rlike(r"^game.*\.json$")

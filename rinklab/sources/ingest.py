@@ -63,7 +63,7 @@ def ingest_game_files(game_files: DataFrame, root: str) -> DataFrame:
         games = ranked.filter("_first").select(
             "game_id", season_of(F.col("game_id")).alias("season"), "path", "landed_at", "doc"
         )
-        tables.write("games", games, run, ["season"])
+        tables.write("games", games, run, ["season"], ["game_id"])
         tables.write("quarantine", checked.filter(F.col("status") != "ok").select("path", "landed_at", "status", "body"), run)
         tables.write("ledger", statuses, run)
         tables.commit(run)
@@ -80,6 +80,25 @@ def accepted_games(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def of_games(rows: DataFrame, seasons: Sequence[int] | None = None, game_ids: Sequence[int] | None = None) -> DataFrame:
+    """The rows of some seasons or games of a stored table; only their partitions, and the files that may hold them, are read."""
+    if game_ids is not None:
+        ids = sorted({int(g) for g in game_ids})
+        rows = rows.filter(F.col("game_id").isin(ids))
+        seasons = sorted({g // 1_000_000 for g in ids} & set(seasons if seasons is not None else [g // 1_000_000 for g in ids]))
+    if seasons is not None:
+        rows = rows.filter(F.col("season").isin([int(s) for s in seasons]))
+    return rows
+
+
+def stored_features(spark: SparkSession, root: str, seasons: Sequence[int] | None = None, game_ids: Sequence[int] | None = None) -> DataFrame:
+    """Feature rows that :func:`build_shot_features` has written under ``root``, of all, some seasons' or some games' shots."""
+    df = CommittedTables(spark, root).read("features")
+    if df is None:
+        raise FileNotFoundError(f"no shot features under {root}")
+    return of_games(df, seasons, game_ids).select(*FEATURE_COLUMNS)
+
+
 def build_shot_features(games: DataFrame, root: str) -> DataFrame:
     """Append feature rows of games without any yet; return every committed feature row."""
     spark = games.sparkSession
@@ -89,7 +108,7 @@ def build_shot_features(games: DataFrame, root: str) -> DataFrame:
     run = run_id_of(todo.select("game_id"), "game_id")
     if run is not None:
         feats = complex_features(explode_plays(todo))
-        tables.write("features", feats, run, ["season"])
+        tables.write("features", feats, run, ["season"], ["game_id", "play_idx"])
         tables.commit(run)
     out = tables.read("features")
     if out is None:

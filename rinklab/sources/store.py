@@ -34,9 +34,6 @@ class CommittedTables:
         except AnalysisException:
             return self.spark.createDataFrame([], "run_id bigint")
 
-    def committed_runs(self) -> list[int]:
-        return [r[0] for r in self._commits().distinct().collect()]
-
     def read(self, name: str, schema: str | None = None) -> DataFrame | None:
         """Committed rows of one table (None when nothing was ever written)."""
         try:
@@ -45,13 +42,16 @@ class CommittedTables:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        runs = self.committed_runs()
-        return df.filter(F.col("run_id").isin(runs)).drop("run_id")
+        return df.join(self._commits().distinct(), "run_id", "left_semi").drop("run_id")
+
+    def write(self, name: str, df: DataFrame, run_id: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+        """Write (or rewrite, on replay) this run's rows of one table.
 
-    def write(self, name: str, df: DataFrame, run_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Write (or rewrite, on replay) this run's rows of one table."""
+        Files are sorted by ``sort_by``, so that readers of few values can pass over the rest by the files' statistics.
+        """
         (
             df.withColumn("run_id", F.lit(run_id).cast("bigint"))
+            .sortWithinPartitions("run_id", *partition_by, *sort_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", *partition_by)
@@ -59,6 +59,6 @@ class CommittedTables:
         )
 
     def commit(self, run_id: int) -> None:
-        if run_id in self.committed_runs():
+        if not self._commits().filter(F.col("run_id") == run_id).isEmpty():
             return
         self.spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(f"{self.root}/_commits")
