@@ -15,20 +15,21 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
+    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinklab.functions.ranking import running_totals
-from rinklab.operators.prep import Preparation, clean_non_finite, fit_preparation
+from rinklab.operators.prep import Preparation, clean_non_finite, finite_speed, fit_preparation
 from rinklab.operators.scoring import uniform_hash
 
 KEY = ("game_id", "play_idx")
@@ -51,7 +52,12 @@ class Prepared:
         ]
 
     def rows(self, df: DataFrame) -> DataFrame:
-        """Rows the set can score: finite coordinates, and no null raw feature for raw sets."""
+        """Rows the set can score: finite coordinates, and no null raw feature for raw sets.
+
+        A set with indicators of missing values can score every row.
+        """
+        if self.prep.missing:
+            return finite_speed(df)
         rows = clean_non_finite(df)
         if not self.prep.encode:
             for c in self.prep.numeric:
@@ -59,9 +65,10 @@ class Prepared:
         return rows
 
 
-def prepare(train: DataFrame, feature_set: str) -> Prepared:
-    """Fit the preparation of ``feature_set`` on the training rows."""
-    return Prepared(fit_preparation(clean_non_finite(train), feature_set))
+def prepare(train: DataFrame, feature_set: str, missing: Sequence[str] = ()) -> Prepared:
+    """Fit the preparation of ``feature_set`` on the training rows; ``missing`` columns get indicators of missing values."""
+    rows = finite_speed(train) if missing else clean_non_finite(train)
+    return Prepared(fit_preparation(rows, feature_set, missing))
 
 
 def fit_pipeline(prepared: Prepared, train: DataFrame, estimator) -> PipelineModel:
@@ -114,6 +121,15 @@ def neural_network(n_features: int, seed: int = 42, max_iter: int = 200) -> Mult
     return MultilayerPerceptronClassifier(layers=[n_features, 128, 64, 32, 2], seed=seed, maxIter=max_iter)
 
 
+def curved_margin(degree: int = 2) -> Pipeline:
+    """A support vector machine on the products of up to ``degree`` features, so its boundary curves in the features.
+
+    It takes each training row's ``weight``.
+    """
+    products = PolynomialExpansion(inputCol="features", outputCol="products", degree=degree)
+    return Pipeline(stages=[products, LinearSVC(featuresCol="products", weightCol="weight", regParam=0.01, maxIter=100)])
+
+
 def tree(criterion: str, max_features: str, max_depth: int) -> RandomForestClassifier:
     """A single unbagged decision tree."""
     return RandomForestClassifier(

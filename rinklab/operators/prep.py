@@ -93,9 +93,12 @@ def clean_non_finite(features: DataFrame) -> DataFrame:
         return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
     kept = features.filter(finite("x_coord") & finite("y_coord"))
-    if "speed" not in features.columns:
-        return kept
-    return kept.withColumn("speed", F.when(F.col("speed") == float("inf"), F.lit(-1.0)).otherwise(F.col("speed")))
+    return finite_speed(kept) if "speed" in features.columns else kept
+
+
+def finite_speed(features: DataFrame) -> DataFrame:
+    """Infinite speed as -1."""
+    return features.withColumn("speed", F.when(F.col("speed") == float("inf"), F.lit(-1.0)).otherwise(F.col("speed")))
 
 
 # Split -------------------------------------------------------------------------------------
@@ -130,12 +133,15 @@ class Preparation:
     levels: dict[str, list[str]] = field(default_factory=dict)
     centers: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
+    # Numeric columns whose missing values get an indicator of their own.
+    missing: list[str] = field(default_factory=list)
 
     # Names and expressions -----------------------------------------------------------
     @property
     def features(self) -> list[str]:
         names = list(self.numeric)
         if self.encode:
+            names += [f"{c}_missing" for c in self.missing]
             for c in CATEGORICAL:
                 names += [f"{c}={lvl}" for lvl in self.levels.get(c, [])]
         return names
@@ -155,6 +161,7 @@ class Preparation:
         if not self.encode:
             return [(c, f"CAST({c} AS DOUBLE)") for c in self.numeric]
         out = [(c, self.imputed_sql(c)) for c in self.numeric]
+        out += [(f"{c}_missing", f"CASE WHEN {c} IS NULL THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END") for c in self.missing]
         for c in CATEGORICAL:
             v = self.imputed_sql(c)
             out += [(f"{c}={lvl}", f"CASE WHEN {v} = {_sql_str(lvl)} THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END")
@@ -229,13 +236,13 @@ def fit_imputation(fit: DataFrame) -> tuple[dict[str, float | None], dict[str, s
     return means, modes
 
 
-def fit_preparation(fit: DataFrame, feature_set: str) -> Preparation:
+def fit_preparation(fit: DataFrame, feature_set: str, missing: Sequence[str] = ()) -> Preparation:
     """Fit fills, levels and population scaling of a feature set on the fit rows.
 
     The fit rows are materialised once; fitting then takes two aggregates over them.
     """
     numeric, encode = FEATURE_SETS[feature_set]
-    prep = Preparation(feature_set, list(numeric), encode)
+    prep = Preparation(feature_set, list(numeric), encode, missing=list(missing))
     if not encode:
         return prep
     needed = [c for c in dict.fromkeys(list(numeric) + list(MEAN_FILL) + list(MODE_FILL) + list(ZERO_FILL)) if c in fit.columns]

@@ -15,13 +15,13 @@ from rinklab.operators import audit
 from rinklab.operators import density as dens
 from rinklab.operators import evaluation as ev
 from rinklab.operators import features as feat
-from rinklab.operators import prep
+from rinklab.operators import drift, prep, strength
 from rinklab.operators import plays as pl
 from rinklab.operators import scoring
 from rinklab.operators import summaries as sm
 from rinklab.plans.expected_goals import DEFAULT_MODEL, game_team_expected_goals
 from rinklab.plans import expected_goals as xg_plans
-from rinklab.plans import maps, reports
+from rinklab.plans import maps, recalibration, reports
 from rinklab.plans import training as tr
 from rinklab.plans.games import game_features, game_play_features, game_plays, game_shots, game_simple_features
 from rinklab.session import checkpoint_root, read_table, scratch_path
@@ -184,6 +184,11 @@ def complex_features(spark: SparkSession, folder: str) -> DataFrame:
     return game_features(_files(spark, folder))
 
 
+def shot_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each shot was taken on a power play, short-handed or at even strength."""
+    return strength.shot_strength(game_plays(_files(spark, folder)))
+
+
 def normalize_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Shot coordinates turned so every team attacks +x."""
     return feat.normalize_coordinates(game_simple_features(_files(spark, folder)))
@@ -462,6 +467,16 @@ def neural_network(spark: SparkSession, folder: str, root: str | None = None) ->
     return tr.scored_validation(model, valid, prepared).withColumnRenamed("is_goal", "label")
 
 
+def boosted_missing_values(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validation probabilities of boosted trees that keep missing values apart from real ones; the model is saved."""
+    return tr.boosted_missing_values(*_train_valid(spark, folder), _store(spark, root))
+
+
+def support_vector_machine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Validation decisions of a support vector machine with a curved boundary; the model and its metrics are saved."""
+    return tr.support_vector_machine(*_train_valid(spark, folder), _store(spark, root))
+
+
 def train_xg_models(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every model family trained, evaluated on one validation split and saved with a version."""
     return tr.train_xg_models(game_features(_files(spark, folder)), root or scratch_path(spark, "models"))
@@ -490,6 +505,19 @@ def holdout_trained_models(spark: SparkSession, folder: str, root: str | None =
                                           train_seasons, season)
 
 
+def recalibrate_scores(spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, version: int | None = None,
+                       season: int | None = None, root: str | None = None) -> DataFrame:
+    """A season's goal probabilities (default: the latest's), corrected by the goal rates of all earlier seasons."""
+    checkpoint_root(spark)
+    scored = _scored_features(spark, folder, model_name, version).checkpoint(eager=True)
+    return recalibration.recalibrate_scores(scored, root or scratch_path(spark, "recalibration"), season)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input of each season has moved from all earlier seasons."""
+    return drift.feature_drift(game_features(_files(spark, folder)))
+
+
 # Landing, storage and schedules -------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,6 +21,7 @@ from rinklab.operators.prep import train_validation_split
 from rinklab.session import scratch_path
 
 KEY = ("game_id", "play_idx")
+OFTEN_MISSING = ("game_seconds", "last_x_coord", "last_y_coord", "change_in_shot_angle", "speed")
 
 # The models that train_xg_models saves.
 MODEL_NAMES = (
@@ -211,6 +213,44 @@ def neural_network(train: DataFrame, store: ModelStore | None = None, valid: Dat
     return model, prepared
 
 
+def boosted_missing_values(train: DataFrame, valid: DataFrame, store: ModelStore) -> DataFrame:
+    """Boosted trees that know which previous-play, rebound and clock values are missing, and their validation scores.
+
+    No row is dropped. ``missing_inputs`` names the missing values of a row among ``OFTEN_MISSING``.
+    """
+    prepared = ml.prepare(train, "full", OFTEN_MISSING)
+    _, model, _ = boosted_cv(train, store=store, name="boosted_missing_values", prepared=prepared)
+    named = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in OFTEN_MISSING])
+    rows = valid.withColumn("missing_inputs", F.filter(named, lambda c: c.isNotNull()))
+    return ml.goal_probability(model, prepared.rows(rows), keep=(*KEY, "label", "missing_inputs"))
+
+
+def margin_scores(model, rows: DataFrame) -> DataFrame:
+    """``(game_id, play_idx, label, decision, prediction)`` under a support vector machine."""
+    scored = model.transform(rows).select(*KEY, "label", vector_to_array("rawPrediction")[1].alias("decision"))
+    return scored.withColumn("prediction", (F.col("decision") > 0).cast("int"))
+
+
+def support_vector_machine(train: DataFrame, valid: DataFrame, store: ModelStore) -> DataFrame:
+    """Validation decisions of a support vector machine with a curved boundary, on the compact set.
+
+    Goals and misses weigh the same in total, as goals are rare. The metrics are written beside the saved model.
+    """
+    prepared = ml.prepare(train, "compact")
+    rows = prepared.rows(train)
+    goal = F.coalesce(F.col("is_goal"), F.lit(0)) == 1
+    n, goals = rows.agg(F.count(F.lit(1)), F.count_if(goal)).first()
+    weighted = rows.withColumn("weight", F.when(goal, F.lit(n / 2 / max(1, goals))).otherwise(F.lit(n / 2 / max(1, n - goals))))
+    model = ml.fit_pipeline(prepared, weighted, ml.curved_margin())
+    _, path = store.save("support_vector_machine", model, prepared)
+    margin_scores(model, prepared.rows(valid)).write.parquet(f"{path}/validation_scores")
+    scored = train.sparkSession.read.parquet(f"{path}/validation_scores")
+    (auc,) = ev.roc_auc(ev.labelled(scored, "label", "decision")).collect()
+    by_prediction = ev.classification_metrics(ev.labelled(scored, "label", "prediction")).drop("log_loss")
+    by_prediction.withColumn("auc", F.lit(auc["auc"]).cast("double")).write.parquet(f"{path}/validation_metrics")
+    return scored
+
+
 def importance(spark: SparkSession, model, prepared: ml.Prepared, scratch: str) -> DataFrame:
     """Split count, mean gain and mean cover per feature of a fitted boosted pipeline."""
     return ml.feature_importance(spark, model.stages[-1], prepared.prep.features, scratch)

@@ -99,3 +99,42 @@ def test_reports_without_models_are_empty(shots, data_dir, spark):
     none = read_table(spark, f"{data_dir}/sf0.1", "model_registry").limit(0)
     assert reports.compare_models(shots, none).collect() == []
     assert reports.holdout_report(shots, none).collect() == []
+
+
+def test_recalibration_follows_its_definition(spark, tmp_path):
+    from rinklab.plans.recalibration import recalibrate_scores
+
+    learned = [(2001, 0.1, 0), (2002, 0.2, 1), (2001, 0.3, 0), (2002, 0.4, 1), (2001, None, 1)]
+    season = [(2003, p, 1) for p in (0.05, 0.1, 0.25, 0.35, 0.9, None)]
+    rows = [(1, i, s, g, p) for i, (s, p, g) in enumerate(learned + season)]
+    scored = spark.createDataFrame(rows, "game_id bigint, play_idx int, season int, is_goal int, probability double")
+    got = {r.probability: r.calibrated for r in recalibrate_scores(scored, str(tmp_path / "a")).collect()}
+    assert got == {0.05: 0.0, 0.1: 0.0, 0.25: 0.5, 0.35: pytest.approx(0.75), 0.9: 1.0, None: None}
+    assert {r.stage for r in spark.read.parquet(str(tmp_path / "a/calibration")).collect()} == {"before", "after"}
+    first = recalibrate_scores(scored, str(tmp_path / "b"), 2001).collect()
+    assert len(first) == 3 and all(r.calibrated is None for r in first)
+
+
+def test_missing_values_are_kept_apart(spark, split, tmp_path, monkeypatch):
+    train, valid = split
+    monkeypatch.setattr(ml, "boosted_rounds", lambda *a, **k: [(3, 0.5, True)])
+    store = tr.ModelStore(spark, str(tmp_path / "models"))
+    rows = tr.boosted_missing_values(train, valid, store).collect()
+    assert len(rows) == valid.count() and all(0 <= r.probability <= 1 for r in rows)
+    assert {c for r in rows for c in r.missing_inputs} <= set(tr.OFTEN_MISSING) and any(r.missing_inputs for r in rows)
+    saved = store.load("boosted_missing_values")
+    assert {f"{c}_missing" for c in tr.OFTEN_MISSING} < set(saved.prepared.prep.features)
+    assert {(r.game_id, r.play_idx): r.probability for r in saved.score(valid).collect()} == {(r.game_id, r.play_idx): r.probability for r in rows}
+
+
+def test_support_vector_machine(spark, split, tmp_path):
+    train, valid = split
+    store = tr.ModelStore(spark, str(tmp_path / "models"))
+    rows = tr.support_vector_machine(train, valid, store).collect()
+    assert len(rows) == ml.prepare(train, "compact").rows(valid).count()
+    assert all(r.prediction == (r.decision > 0) for r in rows) and len({r.prediction for r in rows}) == 2
+    saved = store.load("support_vector_machine")
+    again = {(r.game_id, r.play_idx): r.decision for r in tr.margin_scores(saved.pipeline, saved.prepared.rows(valid)).collect()}
+    assert again == {(r.game_id, r.play_idx): r.decision for r in rows}
+    (metrics,) = spark.read.parquet(f"{store.latest_path('support_vector_machine')}/validation_metrics").collect()
+    assert metrics.n == len(rows) and metrics.auc > 0.5
