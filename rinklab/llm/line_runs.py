@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinklab.llm.texts import row_key, stored, words
+from rinklab.llm.texts import beside, row_key, stored, words
 from rinklab.session import read_table
 
 MIN_LINES = 3
@@ -80,23 +80,16 @@ def later_copies(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = M
 
 def without_repeats(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs deleted from ``text``, plus ``n_lines`` and ``n_removed_lines``."""
-    copies = stored(later_copies(docs, min_lines, min_words), "line-copies").withColumnRenamed("row_key", "copy_row_key")
-    rows = docs.withColumn("line_row_key", row_key(docs)).join(copies, F.col("line_row_key") == F.col("copy_row_key"), "left")
-    rows = rows.withColumn("text_lines", F.split("text", "\n"))
-    gone = F.flatten(F.transform("copies", lambda x: F.sequence(x["i"], x["i"] + x["length"] - 1)))
-    rows = rows.withColumn("kept_lines", F.when(
-        F.col("copies").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("text_lines") - 1), gone)
-    ))
-
-    def joined(lines: Column, kept: Column) -> Column:
-        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-
-    n = F.coalesce(F.size("text_lines"), F.lit(0))
-    left = F.coalesce(F.size("kept_lines"), F.size("text_lines"), F.lit(0))
+    copies = stored(later_copies(docs, min_lines, min_words), "line-copies").withColumnRenamed("row_key", "key")
+    rows = beside(docs, row_key(docs), copies)
+    lines = F.split("row.text", "\n")
+    gone = F.flatten(F.transform("found.copies", lambda x: F.sequence(x["i"], x["i"] + x["length"] - 1)))
+    rows = rows.withColumn("kept_lines", F.when(F.col("found").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)))
+    cleaned = F.when(F.col("kept_lines").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform("kept_lines", lambda i: F.get(lines, i)), "\n"))
+    n = F.coalesce(F.size(lines), F.lit(0))
     return rows.select(
-        *[F.when(F.col("copies").isNull(), F.col("text")).otherwise(joined(F.col("text_lines"), F.col("kept_lines"))).alias(c)
-          if c == "text" else docs[c] for c in docs.columns],
-        n.alias("n_lines"), (n - left).alias("n_removed_lines"),
+        *[cleaned.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+        n.alias("n_lines"), (n - F.coalesce(F.size("kept_lines"), n)).alias("n_removed_lines"),
     )
 
 

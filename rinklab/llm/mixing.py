@@ -62,6 +62,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     )
 
 
+def order_key(row: Column, quality: Column, seed: int = 0) -> Column:
+    """A document's place in the sampling order, from the hash that names its row."""
+    # u is uniform in (0, 1); the order of -ln(u) / w descends with u ** (1 / w).
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 11) + 0.5) / float(2**53)
+    return -F.log(u) / quality
+
+
 def mix(
     docs: DataFrame,
     size: Column,
@@ -72,17 +79,14 @@ def mix(
     seed: int = 0,
     rows_per_range: int = 20_000,
 ) -> DataFrame:
-    """``(row_key, doc_id, source, size, source_size, target, copies)`` for every document.
+    """``(row_key, doc_id, source, size, source_size, target, key, copies)`` for every document.
 
     ``copies`` says how often the mix takes the document. ``row_key`` is a hash of id, source and
-    text that leads back to the row.
+    text that leads back to the row, ``key`` its place in the order of its source.
     """
-    key = row_key(docs)
-    # u is uniform in (0, 1); the order of -ln(u) / w descends with u ** (1 / w).
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 11) + 0.5) / float(2**53)
-    rows = docs.select(key.alias("row_key"), "doc_id", "source", size.cast("bigint").alias("size"), quality.alias("quality"))
+    rows = docs.select(row_key(docs).alias("row_key"), "doc_id", "source", size.cast("bigint").alias("size"), quality.alias("quality"))
     # Three passes follow; they read these narrow rows, not the texts.
-    rows = stored(rows.withColumn("key", -F.log(u) / F.col("quality")).drop("quality"), "mix-keys")
+    rows = stored(rows.withColumn("key", order_key(F.col("row_key"), F.col("quality"), seed)).drop("quality"), "mix-keys")
     # Ranges follow exp(-key), which lies in (0, 1), so their number can follow the source's rows.
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_rows"))
     targets = source_targets(sizes, weights, total_share, max_epochs).withColumnRenamed("source", "of_source")
@@ -104,7 +108,7 @@ def mix(
     # A document is in the last, partial epoch if more than half of it fits.
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
     return rows.select(
-        "row_key", "doc_id", "source", "size", "source_size", "target",
+        "row_key", "doc_id", "source", "size", "source_size", "target", "key",
         (epochs + F.when((middle < left) & (epochs < max_epochs), 1).otherwise(0)).cast("int").alias("copies"),
     )
 
@@ -116,14 +120,20 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: some not at all, some more than once."""
-    taken = mix_documents(docs).where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("mix_copies"))
-    rows = docs.withColumn("mix_row_key", row_key(docs))
-    return (
-        rows.join(taken, rows["mix_row_key"] == taken["row_key"])
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    """The rows of ``docs`` as the mix takes them: some not at all, some more than once.
+
+    A source's last, partial epoch takes the documents up to some place in its order. These places, one per source, go to
+    the documents, so no text is shuffled.
+    """
+    place = F.struct("key", "row_key")
+    limits = mix_documents(docs).groupBy("source").agg(F.min("copies").alias("least"), F.max("copies").alias("most"), F.max(F.struct("copies", place.alias("last"))).alias("top"))
+    limits = stored(limits.select(F.col("source").alias("of_source"), "least", "most", "top.last"), "mix-limits")
+    text = F.col("row.text")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), row_key(docs).alias("row_key"))
+    rows = rows.withColumn("key", order_key(F.col("row_key"), text_quality(text, F.size(words(text)))))
+    rows = rows.join(limits, F.col("row.source").eqNullSafe(F.col("of_source")))
+    copies = F.when(place <= F.col("last"), F.col("most")).otherwise(F.col("least"))
+    return rows.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

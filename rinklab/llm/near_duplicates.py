@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from rinklab.llm.components import components
 from rinklab.llm.hashing import mix, sequence_hashes, texts_of, word_hashes
-from rinklab.llm.texts import stored
+from rinklab.llm.texts import beside, stored
 from rinklab.session import read_table
 
 SHINGLE = 3
@@ -152,8 +152,8 @@ def _verified_links(docs: DataFrame, candidates: DataFrame, block_shingles: int,
         F.max_by("rep", F.struct("fame", -F.col("rep"))).alias("pivot"), F.count(F.lit(1)).alias("n_members"), F.sum("n_shingles").alias("n_total")
     )
     members = stored(members.join(leaders, "grp").drop("fame", "n_shingles"), "near-members")
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("rep")).drop("doc_id")
-    texts = stored(texts, "near-texts")
+    texts = beside(docs.select("doc_id", "text"), F.col("doc_id"), members.withColumn("key", F.col("rep"))).where("found IS NOT NULL")
+    texts = stored(texts.select("row.text", "found.*"), "near-texts")
     pivots = texts.where("rep = pivot").select("grp", F.col("text").alias("pivot_text")).dropDuplicates(["grp"])
     pairs = texts.where("rep != pivot").select("rep", "pivot", "grp", "text").join(pivots, "grp")
     compared = stored(pairs.mapInArrow(lambda batches: _compare_with_pivot(batches, shingle, percent), "rep bigint, pivot bigint, grp bigint, linked boolean"), "near-links")
@@ -214,8 +214,8 @@ def near_duplicates(
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near duplicates of documents with smaller ids."""
-    gone = stored(near_duplicates(docs, shingle=shingle, percent=percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct(), "near-gone")
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    gone = stored(near_duplicates(docs, shingle=shingle, percent=percent).where("not kept").select(F.col("doc_id").alias("key")).distinct(), "near-gone")
+    return beside(docs, F.col("doc_id").cast("bigint"), gone.withColumn("gone", F.lit(True))).where("found IS NULL").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Two kinds of rules apply. The text's own rules reject documents of few words and documents that
 repeat themselves. The cross-document rule hashes every normalised line, counts in how many
 distinct documents of the same host (the ``source`` column) it stands, and treats lines above the
-limit as boilerplate. The limit is a number of documents, whatever the size of the host: a line that
+limit as boilerplate. Numbers in sentences and menus may
+differ between copies of a line. Lines without letters never are boilerplate, so tables keep their numbers. The limit is a number of documents, whatever the size of the host: a line that
 hundreds of pages share is no page's own text, however many other pages there are. A document that keeps too little text without its boilerplate is rejected.
 Copies of one text count as one document, so a page that was fetched many times doesn't turn its
 own sentences into boilerplate.
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinklab.llm.texts import row_key, stored, words
+from rinklab.llm.texts import beside, row_key, stored, words
 from rinklab.session import read_table
 
 MIN_WORDS = 10
@@ -50,6 +51,12 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("bigint"))
 
 
+def normalised(line: Column) -> Column:
+    """A line in lower case with single spaces; if it holds three words or more, its numbers don't count."""
+    plain = F.regexp_replace(F.lower(F.trim(line)), r"[\x20\x09-\x0D]+", " ")
+    return F.when(plain.rlike(r"\p{L}\P{L}+\p{L}+\P{L}+\p{L}"), F.regexp_replace(plain, "[ 0-9]+", " ")).otherwise(plain)
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """``(row_key, doc_id, page, measures..., lines)``.
 
@@ -71,7 +78,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.size("line_texts") - F.size(F.array_distinct(F.col("line_texts")["line"]))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         F.transform("line_texts", lambda x: F.struct(
-            F.xxhash64("host", F.regexp_replace(F.lower(F.trim(x["line"])), r"[\x20\x09-\x0D0-9]+", " ")).alias("line"), F.length(x["line"]).alias("chars"), x["i"].alias("i"),
+            F.when(x["line"].rlike(r"\p{L}"), F.xxhash64("host", normalised(x["line"]))).alias("line"), F.length(x["line"]).alias("chars"), x["i"].alias("i"),
         )).alias("lines"),
     )
 
@@ -79,7 +86,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def page_boilerplate(measured: DataFrame, min_docs: int) -> DataFrame:
     """``(of_page, removed, boilerplate)``: characters and places of lines that stand in more than ``min_docs`` distinct documents of the host."""
     pages = stored(measured.select("page", "lines").dropDuplicates(["page"]), "page-lines")
-    counts = pages.select(F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"))
+    counts = pages.select(F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")).where("line IS NOT NULL").groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"))
     common = counts.where(F.col("n_docs") > min_docs).select("line")
     lines = pages.select(F.col("page").alias("of_page"), F.explode("lines").alias("x")).select("of_page", "x.*")
     return lines.join(common, "line").groupBy("of_page").agg(F.sum("chars").alias("removed"), F.collect_list("i").alias("boilerplate"))
@@ -107,17 +114,16 @@ def judge(docs: DataFrame, min_docs: int = 20, min_left: float = 0.3) -> DataFra
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, in its own columns and without boilerplate lines."""
-    judged = judge(docs).where("not kept or boilerplate is not null").select(F.col("row_key").alias("judged_row_key"), "kept", "boilerplate")
-    judged = stored(judged.dropDuplicates(["judged_row_key"]), "judged-rows").select("judged_row_key", F.struct("kept", "boilerplate").alias("verdict"))
-    rows = docs.join(judged, row_key(docs) == F.col("judged_row_key"), "left").where(F.coalesce(F.col("verdict.kept"), F.lit(True)))
-    rows = rows.withColumn("verdict_lines", F.when(F.col("verdict.boilerplate").isNotNull(), F.split("text", "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("verdict_lines") - 1), F.col("verdict.boilerplate"))
-    cleaned = F.array_join(F.transform(left, lambda i: F.get(F.col("verdict_lines"), i)), "\n")
-    rows = rows.withColumn("text", F.when(F.col("verdict_lines").isNotNull(), cleaned).otherwise(F.col("text")))
+    judged = judge(docs).where("not kept or boilerplate is not null").select(F.col("row_key").alias("key"), "kept", "boilerplate")
+    judged = stored(judged.dropDuplicates(["key"]), "judged-rows")
+    rows = beside(docs, row_key(docs), judged).where(F.coalesce(F.col("found.kept"), F.lit(True)))
+    lines = F.split("row.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("found.boilerplate"))
+    rows = rows.withColumn("cleaned", F.when(F.col("found.boilerplate").isNotNull(), F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")))
+    new = {"text": F.col("cleaned")}
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("verdict_lines").isNotNull(), n_chars).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+        new["n_chars"] = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[F.coalesce(new[c], F.col(f"row.{c}")).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,13 @@ def test_kept_pages_lose_their_boilerplate_lines(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
+
+
+def test_tables_keep_their_numbers(spark):
+    menu = "Home Shop Contact"
+    rng = random.Random(8)
+    rows = [(i, f"{menu}\n{sentence(rng, 20)}\n{i % 3}\n12\n7,5\n12 kg {i}", "shop") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").selectExpr("*", "'x' as verdict", "1 as found", "2 as key")
+    got = {r.doc_id: r.text for r in quality.keep_good(docs).collect()}
+    assert got == {i: text.removeprefix(f"{menu}\n") for i, text, _ in rows}
+    assert quality.keep_good(docs).columns == docs.columns
