@@ -58,7 +58,8 @@ def feature_drift(features: DataFrame) -> DataFrame:
     per_season = F.array(*[
         F.struct(
             F.lit(seasons[i]).cast("int").alias("season"), F.col(f"n_{of[i]}").alias("n"), before("n_", i).alias("n_before"),
-            (1 - F.col(f"n_{of[i]}") / F.col(f"all_{of[i]}")).alias("missing"), (1 - before("n_", i) / before("all_", i)).alias("missing_before"),
+            ((F.col(f"all_{of[i]}") - F.col(f"n_{of[i]}")) / F.col(f"all_{of[i]}")).alias("missing"),
+            ((before("all_", i) - before("n_", i)) / before("all_", i)).alias("missing_before"),
             F.col(f"d{i}").alias("drift"),
         ) for i in later
     ])
