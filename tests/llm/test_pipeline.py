@@ -2,7 +2,8 @@ import corpus_pipeline
 
 
 def test_stages_follow_each_other(spark, tmp_path):
-    words = lambda i: " ".join(f"word{i * k % 997}" for k in range(1, 60))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = lambda i: " ".join(str(i * k % 997 + 1000).translate(letters) for k in range(1, 60))
     rows = [(i, words(i), "en", "ab"[i % 2], 1) for i in range(1, 60)] + [(99, words(3), "en", "a", 1), (98, "too short", "en", "a", 1), (97, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     docs.selectExpr("*", "1 as copies", "2 as text_lines", "3 as mix_copy").write.parquet(f"{tmp_path}/documents.parquet")
