@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is used as given. Only when it is
-    unset (a local session, as in tests) a fresh local folder is created and registered.
+    On a cluster this setting must name shared storage and is used as given. In a local session, as in
+    tests, a fresh local folder is created and registered if it is unset.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rinklab-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
