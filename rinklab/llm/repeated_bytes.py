@@ -11,7 +11,8 @@ straight to where their text goes. A passage that a third of all documents share
 one copy for each slice of ``SLICE_BYTES``, not one for each document.
 
 Segments are compressed by group. Inside a group, windows are hashed again from the bytes and compared
-by document. The positions to delete go back to the texts in packed form.
+by document. The positions to delete meet the texts again, both in packed form; a place where they meet
+holds ``TEXT_GROUPS`` times the text of a group, so that more texts are compressed together.
 
 Documents without an id come last and count as one document; rows with equal ids do, too. Null texts
 are empty.
@@ -36,6 +37,8 @@ WINDOW = 50
 SEED = 10
 GROUP_BYTES = 3_000_000
 SLICE_BYTES = 4_000_000
+TEXT_GROUPS = 4
+TEXT_PACK = "part int, ids binary, lengths binary, content binary"
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
@@ -116,7 +119,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
 
     def home(ids: np.ndarray) -> np.ndarray:
         """Where a document's text meets the places to delete; below zero, to tell it from the groups."""
-        return -1 - (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+        return -1 - (mix(ids.view(np.uint64)) % np.uint64(groups // TEXT_GROUPS + 1)).astype(np.int32)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,24 +163,37 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(home(batch.column("doc_id").to_numpy())), *batch.columns], ["part", *batch.schema.names])
+            texts, ids = texts_of(batch.column("text")), batch.column("doc_id").to_numpy()
+            part = home(ids)
+            order = np.argsort(part, kind="stable")
+            out = []
+            for at in np.split(order, _changes(part[order])[1:]) if len(order) else []:
+                own = [texts[i] for i in at]
+                lengths = np.array([len(t) for t in own], dtype=np.int64)
+                out.append((int(part[at[0]]), ids[at].tobytes(), lengths.tobytes(), zstandard.compress(b"".join(own))))
+            columns = list(zip(*out)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]], ["part", "ids", "lengths", "content"]
+            )
 
     def delete(texts: pd.DataFrame, packs: pd.DataFrame) -> pd.DataFrame:
         ids, _, places = _unpack(packs)
         order = np.argsort(ids, kind="stable")
         ids, places = ids[order], places[order]
         out = []
-        for doc_id, text in zip(texts["doc_id"].to_numpy(), texts["text"]):
-            data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-            at = places[np.searchsorted(ids, doc_id) : np.searchsorted(ids, doc_id, "right")]
-            edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + window, minlength=len(data) + 1)
-            gone = np.cumsum(edges)[: len(data)] > 0
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            out.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+        for row in texts.itertuples():
+            lengths = np.frombuffer(row.lengths, np.int64)
+            content = np.frombuffer(zstandard.decompress(row.content), dtype=np.uint8)
+            for doc_id, data in zip(np.frombuffer(row.ids, np.int64).tolist(), np.split(content, np.cumsum(lengths)[:-1])):
+                at = places[np.searchsorted(ids, doc_id) : np.searchsorted(ids, doc_id, "right")]
+                edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + window, minlength=len(data) + 1)
+                gone = np.cumsum(edges)[: len(data)] > 0
+                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                out.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     found = rows.mapInArrow(segments, PACK).groupBy("part").applyInPandas(compare, PACK)
-    texts = rows.mapInArrow(homes, "part int, doc_id bigint, text string")
+    texts = rows.mapInArrow(homes, TEXT_PACK)
     done = texts.groupBy("part").cogroup(found.groupBy("part")).applyInPandas(
         delete, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
