@@ -6,9 +6,10 @@ order inside their source: a document with quality weight ``w`` gets the key ``-
 agrees. A source takes as many complete epochs as its target holds, then the first documents in
 key order whose sizes add up to what is left.
 
-A hot source is never sorted in one task. Its documents are cut into ranges of ``u ** (1 / w)``
-of about ``rows_per_range`` rows each, the ranges' sizes are summed first, and only the documents
-of one range are sorted together.
+A hot source is never sorted in one task. Its documents are cut into ranges of the key that hold
+about ``rows_per_range`` rows each, the ranges' sizes are summed first, and only the documents
+of one range are sorted together. The share of documents below a key follows from the source's
+weights alone, so the ranges are even whatever the quality of its texts.
 
 Null sources form one source, which comes last. Null texts have size 0. Rows with equal or null
 ids are separate documents; equal rows tie, and either order gives the same totals.
@@ -69,6 +70,25 @@ def order_key(row: Column, quality: Column, seed: int = 0) -> Column:
     return -F.log(u) / quality
 
 
+def quality_band(quality: Column) -> Column:
+    """Weights in bands of a quarter of an octave; see :func:`key_range`."""
+    return F.floor(4 * F.log2(quality)).cast("int")
+
+
+def key_range(key: Column, bands: Column, n_rows: Column, rows_per_range: int) -> Column:
+    """The number of a key's range, ascending with the key.
+
+    A document of weight ``w`` has a key above ``k`` with probability ``exp(-k * w)``. Summed over the
+    source's documents, as counted in ``bands``, that is the share of documents above ``k``.
+    """
+
+    def expected(total: Column, b: Column) -> Column:
+        return total + b["n"] * F.exp(-key * F.pow(F.lit(2.0), (b["band"] + 0.5) / 4))
+
+    above = F.aggregate(bands, F.lit(0.0), expected)
+    return F.floor((1 - above / n_rows) * F.ceil(n_rows / rows_per_range)).cast("int")
+
+
 def mix(
     docs: DataFrame,
     size: Column,
@@ -86,14 +106,18 @@ def mix(
     """
     rows = docs.select(row_key(docs).alias("row_key"), "doc_id", "source", size.cast("bigint").alias("size"), quality.alias("quality"))
     # Three passes follow; they read these narrow rows, not the texts.
-    rows = stored(rows.withColumn("key", order_key(F.col("row_key"), F.col("quality"), seed)).drop("quality"), "mix-keys")
-    # Ranges follow exp(-key), which lies in (0, 1), so their number can follow the source's rows.
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_rows"))
+    rows = rows.withColumns({"key": order_key(F.col("row_key"), F.col("quality"), seed), "band": quality_band(F.col("quality"))})
+    rows = stored(rows.drop("quality"), "mix-keys")
+    banded = rows.groupBy("source", "band").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    # sort_array makes the sums of a rerun agree to the last bit.
+    sizes = banded.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum("n").alias("n_rows"), F.sort_array(F.collect_list(F.struct("band", "n"))).alias("bands")
+    )
     targets = source_targets(sizes, weights, total_share, max_epochs).withColumnRenamed("source", "of_source")
     rows = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("slot", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n_rows") / rows_per_range)).cast("int"))
-        .drop("of_source", "n_rows")
+        .withColumn("slot", key_range(F.col("key"), F.col("bands"), F.col("n_rows"), rows_per_range))
+        .drop("of_source", "n_rows", "bands", "band")
     )
     slots = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)

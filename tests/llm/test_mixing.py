@@ -46,6 +46,17 @@ def test_better_documents_come_first(spark):
     assert taken[True] > 2.5 * taken[False]
 
 
+@pytest.mark.parametrize("weights", [[1.0], [0.05], [1.0, 0.3, 0.05]])
+def test_ranges_are_even_for_any_quality(spark, weights):
+    rows = spark.range(40_000).withColumn("quality", F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % len(weights) + 1).cast("int")))
+    rows = rows.select(mixing.order_key(F.col("id"), F.col("quality")).alias("key"), mixing.quality_band(F.col("quality")).alias("band"))
+    bands = F.array(*[F.struct(F.lit(r[0]).alias("band"), F.lit(r[1]).alias("n")) for r in rows.groupBy("band").count().collect()])
+    ranges = rows.select("key", mixing.key_range(F.col("key"), bands, F.lit(40_000), 1_000).alias("range"))
+    got = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("range").collect()
+    assert len(got) == 40 and max(r.n for r in got) < 1_500
+    assert all(a.high <= b.low for a, b in zip(got, got[1:]))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 5), (1, None, None, 5), (None, "", "a", 5), (2, "x y", "a", None), (2, "x y", "a", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int")
