@@ -38,14 +38,23 @@ SEED = 10
 GROUP_BYTES = 3_000_000
 SLICE_BYTES = 4_000_000
 TEXT_GROUPS = 4
+BLOCK = 1 << 15
 TEXT_PACK = "part int, ids binary, lengths binary, content binary"
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of each ``length`` consecutive bytes, joined from hashes of halves."""
+    """Hashes of each ``length`` consecutive bytes, in blocks that fit in a processor's cache."""
+    out = np.empty(max(0, len(data) - length + 1), dtype=np.uint64)
+    for at in range(0, len(out), BLOCK):
+        out[at : at + BLOCK] = _block_hashes(data[at : at + BLOCK + length - 1], length)
+    return out
+
+
+def _block_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The same for one block, joined from hashes of halves."""
     whole, done, power, size = None, 0, _CODES[data], 1
-    n = max(0, len(data) - length + 1)
+    n = len(data) - length + 1
     while True:
         if length & size:
             part = power[done : done + n]
@@ -53,7 +62,7 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
             done += size
         if done == length:
             return whole
-        power = _join(power[:-size], power[size:]) if len(power) > size else power[:0]
+        power = _join(power[:-size], power[size:])
         size *= 2
 
 
@@ -65,11 +74,15 @@ def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _smallest(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` consecutive elements."""
-    size = 1
-    while 2 * size <= width:
-        x = np.minimum(x[:-size], x[size:])
-        size *= 2
-    return np.minimum(x[: len(x) - (width - size)], x[width - size :]) if width > size else x
+    out = np.empty(max(0, len(x) - width + 1), dtype=x.dtype)
+    for at in range(0, len(out), BLOCK):
+        least, size = x[at : at + BLOCK + width - 1], 1
+        while 2 * size <= width:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        rest = width - size
+        out[at : at + BLOCK] = np.minimum(least[: len(least) - rest], least[rest:])
+    return out
 
 
 def repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -155,9 +168,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED, gro
         first = np.repeat(np.cumsum(sizes) - sizes, n)
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         hashes = string_hashes(data, window)[first + step]
-        ids, places = np.repeat(column("ids", np.int64), n), np.repeat(column("places", np.int64), n) + step
-        later = repeats(hashes, ids)
-        ids, places = ids[later], places[later]
+        segment = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        later = repeats(hashes, column("ids", np.int64)[segment])
+        segment = segment[later]
+        ids, places = column("ids", np.int64)[segment], column("places", np.int64)[segment] + step[later]
         order = np.lexsort((places, ids))
         return _pack(home(ids[order]), ids[order], places[order]).to_pandas()
 
