@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklab.session import read_table
@@ -149,15 +149,17 @@ def encode(
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     short = rows.where(~long).mapInArrow(_encode_batches(ranks), f"id {id_type}, ids array<int>")
 
-    # Equal ids may name different long texts, so the text's own hash is part of the group.
-    pieces = F.ceil((F.length("text") - overlap) / F.lit(chunk_chars)).cast("int")
-    chunks = (
-        rows.where(long)
-        .withColumn("copy", F.monotonically_increasing_id())
-        .select("id", "copy", F.length("text").alias("chars"), pieces.alias("n"), "text")
-        .select("id", "copy", "n", "text", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
-        .select("id", "copy", "n", "k", F.substr("text", F.col("k") * chunk_chars + 1, F.lit(chunk_chars + overlap)).alias("text"))
-    )
+    # Equal ids may name different long texts, so every row gets a number of its own. One pass cuts a text into pieces;
+    # a chunk is a piece and the beginning of the next one.
+    n_chunks = F.ceil((F.length("text") - overlap) / F.lit(chunk_chars)).cast("int")
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))
+    chunks = rows.where(long).select("id", F.monotonically_increasing_id().alias("copy"), n_chunks.alias("n"), pieces.alias("pieces"))
+
+    def chunk(piece: Column, k: Column) -> Column:
+        following = F.coalesce(F.get("pieces", k + 1), F.lit(""))
+        return F.struct(k.alias("k"), F.concat(piece, F.substr(following, F.lit(1), F.lit(overlap))).alias("text"))
+
+    chunks = chunks.select("id", "copy", "n", F.inline(F.transform(F.slice("pieces", F.lit(1), F.col("n")), chunk)))
 
     def encode_chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
