@@ -2,7 +2,8 @@
 
 The suffixes of all texts (one begins at each word) are split by variable-length prefixes into groups
 that fit in memory: a suffix's prefix ends at its first word that isn't common in the corpus, so a
-frequent beginning is split further by what follows. Suffixes that share ``window`` words share this
+frequent beginning is split further by what follows. A word is common if the suffixes that begin with it
+could fill a group of their own, so the larger the corpus, the longer the prefixes. Suffixes that share ``window`` words share this
 prefix too and meet in one group. There, the suffix tree is cut at a depth of ``window`` words: its
 nodes at that depth that several documents reach are the tops of all longer repeats, and every word
 of a longer repeat lies in some window of it, so nothing below the cut can change the result.
@@ -31,6 +32,8 @@ from rinklab.session import read_table
 WINDOW = 13
 GROUP_BYTES = 12_000_000
 COMMON_SHARE = 0.001
+# At most 2 / LEAST_SHARE common words (16 MB of hashes) reach the tasks.
+LEAST_SHARE = 1e-6
 NO_ID = 2**63 - 1
 PACK = "part int, ids binary, counts binary, hashes binary, places binary"
 
@@ -109,10 +112,15 @@ def _unpack(packs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(hashes), np.concatenate(places)
 
 
-def common_words(rows: DataFrame, share: float = COMMON_SHARE) -> np.ndarray:
+def common_share(groups: int) -> float:
+    """The share of the corpus from which on a word can't end a prefix: what one of ``groups`` groups holds."""
+    return max(LEAST_SHARE, min(COMMON_SHARE, 1 / groups))
+
+
+def common_words(rows: DataFrame, share: float) -> np.ndarray:
     """Hashes of words that make up more than ``share`` of some stretch of the corpus and ``share / 2`` of all of it.
 
-    There are at most ``2 / share`` such words.
+    There are at most ``2 / share`` such words, and no other word makes up more than ``1.5 * share`` of the corpus.
     """
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +141,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, group_bytes: int = GR
     """``(doc_id, n_words, n_removed, kept_text)``; the kept words are joined by single spaces."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
     groups = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes) + 1
-    common = common_words(rows)
+    common = common_words(rows, common_share(groups))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

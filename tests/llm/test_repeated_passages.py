@@ -33,6 +33,19 @@ def test_matches_brute_force(spark, window, group_bytes):
     assert got == brute(rows, window)
 
 
+def test_no_prefix_outgrows_its_group(spark):
+    """More groups make prefixes longer, so that the suffixes of one prefix fit in a group."""
+    rng = random.Random(1)
+    words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(200_000)]
+    rows = spark.createDataFrame([(i, " ".join(words[i : i + 2_000])) for i in range(0, len(words), 2_000)], "doc_id bigint, text string")
+    hashes, _ = word_hashes([" ".join(words).encode()])
+    for groups in (10, 4_000):
+        share = rp.common_share(groups)
+        counts = np.unique(rp._prefixes(hashes, rp.common_words(rows, share), rp.WINDOW), return_counts=True)[1]
+        assert counts.max() <= 1.5 * share * len(words)
+    assert share == 1 / 4_000 and rp.common_share(10**9) == rp.LEAST_SHARE
+
+
 def test_hashes_follow_words():
     texts = [b"", b" a b\t a", b"A", "é é".encode(), b"x" * 3_000_000 + b" a", b"a " * 1_500_000]
     hashes, counts = word_hashes(texts)
