@@ -29,13 +29,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from rinklab.operators.features import complex_features
-from rinklab.operators.plays import explode_plays, tidy_shots
+from rinklab.operators.plays import explode_shot_plays, tidy_shots
 from rinklab.operators.scoring import probability
 from rinklab.plans.training import ModelStore, SavedModel
 from rinklab.sources.documents import with_document
@@ -193,15 +194,17 @@ class LiveScorer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Snapshots to shots, quarantined files and scored candidates."""
         self._load_models()
-        checked = with_document(batch.select("file_name", "landed_at", "body")).persist()
-        self._write(checked.filter(F.col("status") != "ok").select("file_name", "landed_at", "status"), "quarantine", batch_id)
-        used = checked.filter(F.col("status") == "ok").select("game_id", "file_name", "landed_at", "doc")
-        plays = explode_plays(used, keep=("file_name", "landed_at"))
-        shots = tidy_shots(plays, keep=("file_name", "landed_at")).persist()
+        checked = with_document(batch.select("file_name", "landed_at", "body"))
+        usable = checked.withColumn("doc", F.when(F.col("status") == "ok", F.col("doc")))
+        # Snapshots repeat all earlier plays, so only those that features need are kept, and on disk: a batch may be of any size.
+        rows = explode_shot_plays(usable, keep=("file_name", "landed_at", "status")).persist(StorageLevel.DISK_ONLY)
+        self._write(rows.filter(F.col("status") != "ok").select("file_name", "landed_at", "status"), "quarantine", batch_id)
+        plays = rows.filter((F.col("status") == "ok") & F.col("play_idx").isNotNull()).drop("status")
+        shots = tidy_shots(plays, keep=("file_name", "landed_at"))
         self._write(shots.select(*SHOT_COLUMNS, "landed_at"), "shots", batch_id)
 
         # Features of each event on the first snapshot of the batch that has it.
-        firsts = first_versions(shots).persist()
+        firsts = first_versions(shots).persist(StorageLevel.DISK_ONLY)
         wanted = firsts.select("file_name").distinct()
         snap_plays = plays.join(wanted, "file_name", "left_semi")
         feats = complex_features(snap_plays, game_key="file_name", keep=("file_name",))
@@ -225,8 +228,7 @@ class LiveScorer:
         )
         self._write(candidates, "candidates", batch_id)
         firsts.unpersist()
-        shots.unpersist()
-        checked.unpersist()
+        rows.unpersist()
 
     def settle(self, changes: DataFrame, batch_id: int) -> None:
         """Write the events that are new or now known from an earlier snapshot, and their teams' totals."""

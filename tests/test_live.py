@@ -136,3 +136,35 @@ def test_nothing_landed(spark, tmp_path, registry):
     (tmp_path / "landing").mkdir()
     scorer = live.run_live(spark, str(tmp_path / "landing"), registry, str(tmp_path / "out"))
     assert finals(scorer) == [[]] * 6
+
+
+def test_batches_of_any_size_leave_memory_free(spark, tmp_path, registry, monkeypatch):
+    batch = spark.createDataFrame(
+        [("live/a.json", T0, json.dumps(worked_document())), ("live/b.json", T0, "{")], "file_name string, landed_at timestamp, body string"
+    )
+    held, write = [], live.LiveScorer._write
+    before = {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def watched(self, df, name, batch_id):
+        write(self, df, name, batch_id)
+        held.extend((r.memSize(), r.diskSize()) for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.id() not in before)
+
+    monkeypatch.setattr(live.LiveScorer, "_write", watched)
+    scorer = live.LiveScorer(spark, str(tmp_path / "out"), registry)
+    scorer.process(batch, 0)
+    assert {memory for memory, _ in held} == {0} and max(disk for _, disk in held) > 0
+    assert [tuple(r) for r in scorer.table("quarantine").select("file_name", "status").collect()] == [("live/b.json", "unparsable")]
+
+
+def test_plays_that_features_need(spark):
+    from rinklab.operators.features import complex_features
+    from rinklab.operators.plays import explode_plays, explode_shot_plays
+    from rinklab.sources.documents import with_document
+
+    # Made-up plays: three without a shot come first, and only the last of them precedes one.
+    plays = [WORKED_PLAYS[1] | {"eventId": 90 + i} for i in range(3)] + WORKED_PLAYS
+    documents = with_document(spark.createDataFrame([(json.dumps(worked_document(plays)),)], "body string"))
+    few = explode_shot_plays(documents)
+    assert {r.play_idx for r in explode_plays(documents).collect()} - {r.play_idx for r in few.collect()} == {0, 1}
+    features = [sorted(map(tuple, complex_features(p).collect()), key=lambda r: r[1]) for p in (explode_plays(documents), few)]
+    assert features[0] == features[1] and features[0]
