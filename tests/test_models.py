@@ -117,3 +117,12 @@ def test_held_out_season_needs_both_labels_and_its_own_season(spark, tmp_path):
     assert holdout_trained_models(feats, str(tmp_path / "none")).count() == 0
     with pytest.raises(ValueError):
         holdout_trained_models(feats, str(tmp_path / "same"), (2019, 2020), 2020)
+
+
+def test_fits_take_few_tasks_and_leave_the_plan_behind(spark):
+    from rinklab.operators import models as ml
+
+    df = spark.range(400).selectExpr("id DIV 40 AS game_id", "CAST(id % 40 AS INT) AS play_idx").repartition(30)
+    rows = ml.packed(df)
+    assert rows.rdd.getNumPartitions() == 1 and "Range" not in rows._jdf.queryExecution().toString()
+    assert [tuple(r) for r in rows.collect()] == [(i // 40, i % 40) for i in range(400)]
