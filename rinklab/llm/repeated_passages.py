@@ -65,10 +65,10 @@ def _prefixes(hashes: np.ndarray, common: np.ndarray, window: int) -> np.ndarray
 def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which entries have an equal hash in a document with a smaller id."""
     order = np.lexsort((ids, hashes))
-    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
-    least = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    begins = _changes(hashes[order])
+    ids = ids[order]
     later = np.zeros(len(order), dtype=bool)
-    later[order] = ids[order] > least
+    later[order] = ids > np.repeat(ids[begins], np.diff(begins, append=len(order)))
     return later
 
 
@@ -146,14 +146,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, group_bytes: int = GR
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, counts = word_hashes(texts_of(batch.column("text")))
-            prefix = _prefixes(hashes, common, window)
             base = np.cumsum(counts) - counts
             windows, text, first = _windows(hashes, counts, window)
+            group = (_prefixes(hashes, common, window)[base[text] + first] % np.uint64(groups)).astype(np.int32)
             ids = batch.column("doc_id").to_numpy()[text]
-            group = (prefix[base[text] + first] % np.uint64(groups)).astype(np.int32)
+            # Each array is as large as the texts, so none outlives its use.
+            del hashes, text
             later = _later(windows, ids)
-            yield _pack(group[~later], ids[~later], first[~later], windows[~later])
-            yield _pack(home(ids[later]), ids[later], first[later])
+            settled = ids[later], first[later]
+            group, ids, first, windows = group[~later], ids[~later], first[~later], windows[~later]
+            yield _pack(group, ids, first, windows)
+            del group, ids, first, windows
+            yield _pack(home(settled[0]), *settled)
 
     def home(ids: np.ndarray) -> np.ndarray:
         """Where a document's text meets the places to delete; below zero, to tell it from the groups."""
