@@ -39,12 +39,16 @@ from rinklab.operators.features import complex_features
 from rinklab.operators.plays import explode_shot_plays, tidy_shots
 from rinklab.operators.scoring import probability
 from rinklab.plans.training import ModelStore, SavedModel
+from rinklab.session import setting
 from rinklab.sources.documents import with_document
 from rinklab.sources.registry import LogisticModel, find_model, model_versions
 from rinklab.sources.schemas import LIVE_SNAPSHOTS, MODEL_REGISTRY
 
 DEFAULT_MODEL = "xg-logit-distance-angle"
 
+# Snapshots that a task holds in memory at once. Each is the text of a whole game, of which the reader would take thousands.
+SNAPSHOTS_AT_ONCE = 64
+
 # Feature columns that the shot rows do not already carry.
 FEATURE_ONLY = [
     "distance_from_net", "angle_from_net", "is_goal", "net_x", "net_y", "game_seconds", "last_event_type",
@@ -296,7 +300,8 @@ def run_live(
         )
         query.awaitTermination()
 
-    run(snapshot_stream(spark, landing, max_files_per_trigger), scorer.process, "_checkpoint")
+    with setting(spark, "spark.sql.parquet.columnarReaderBatchSize", SNAPSHOTS_AT_ONCE):
+        run(snapshot_stream(spark, landing, max_files_per_trigger), scorer.process, "_checkpoint")
     if not scorer.table("candidates").isEmpty():
         run(changed_events(spark, scorer.path("candidates")), scorer.settle, "_event_state")
     return scorer

@@ -168,3 +168,19 @@ def test_plays_that_features_need(spark):
     assert {r.play_idx for r in explode_plays(documents).collect()} - {r.play_idx for r in few.collect()} == {0, 1}
     features = [sorted(map(tuple, complex_features(p).collect()), key=lambda r: r[1]) for p in (explode_plays(documents), few)]
     assert features[0] == features[1] and features[0]
+
+
+def test_reader_holds_few_snapshots_at_once(spark, tmp_path, registry, monkeypatch):
+    name, held = "spark.sql.parquet.columnarReaderBatchSize", []
+    before, process = spark.conf.get(name), live.LiveScorer.process
+
+    def watched(self, batch, batch_id):
+        held.extend(int(session.conf.get(name)) for session in (spark, batch.sparkSession))
+        process(self, batch, batch_id)
+
+    monkeypatch.setattr(live.LiveScorer, "process", watched)
+    (tmp_path / "landing").mkdir()
+    land(spark, str(tmp_path / "landing"), "a", T0, WORKED_PLAYS, 1)
+    scorer = live.run_live(spark, str(tmp_path / "landing"), registry, str(tmp_path / "out"))
+    assert held and max(held) <= 100 and spark.conf.get(name) == before
+    assert live.stream_new_events(scorer).count() == 8
