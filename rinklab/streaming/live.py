@@ -236,7 +236,7 @@ class LiveScorer:
 
     def settle(self, changes: DataFrame, batch_id: int) -> None:
         """Write the events that are new or now known from an earlier snapshot, and their teams' totals."""
-        changes = changes.persist()
+        changes = changes.persist(StorageLevel.DISK_ONLY)
         self._write(changes.filter(F.col("event_id").isNotNull()).drop("shots", "goals", "xg", "versioned_xg"), "events", batch_id)
         totals = changes.filter(F.col("event_id").isNull()).select("game_id", "team_id", "shots", "goals", "xg", "versioned_xg")
         self._write(totals, "team_totals", batch_id)

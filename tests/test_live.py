@@ -184,3 +184,11 @@ def test_reader_holds_few_snapshots_at_once(spark, tmp_path, registry, monkeypat
     scorer = live.run_live(spark, str(tmp_path / "landing"), registry, str(tmp_path / "out"))
     assert held and max(held) <= 100 and spark.conf.get(name) == before
     assert live.stream_new_events(scorer).count() == 8
+
+
+def test_changes_of_a_batch_are_kept_on_disk(spark, tmp_path, registry, monkeypatch):
+    scorer, held = live.LiveScorer(spark, str(tmp_path / "out"), registry), []
+    monkeypatch.setattr(live.LiveScorer, "_write", lambda self, df, name, batch_id: held.append(changes.storageLevel))
+    changes = spark.createDataFrame([], live.CHANGES)
+    scorer.settle(changes, 0)
+    assert held and not any(level.useMemory for level in held) and all(level.useDisk for level in held)
