@@ -126,3 +126,25 @@ def test_fits_take_few_tasks_and_leave_the_plan_behind(spark):
     rows = ml.packed(df)
     assert rows.rdd.getNumPartitions() == 1 and "Range" not in rows._jdf.queryExecution().toString()
     assert [tuple(r) for r in rows.collect()] == [(i // 40, i % 40) for i in range(400)]
+
+
+def test_folds_are_fitted_once_if_patience_ends_soon(spark, monkeypatch):
+    from rinklab.operators import models as ml
+
+    fitted = []
+
+    class Fit:
+        def __init__(self, maxIter, **settings):
+            self.rounds = maxIter
+
+        def fit(self, rows):
+            fitted.append(self.rounds)
+            return self
+
+    # Made-up losses that are lowest after 43 rounds.
+    monkeypatch.setattr(ml, "boosted", Fit)
+    monkeypatch.setattr(ml, "log_losses", lambda model, rows: [abs(r - 42) / 100 for r in range(model.rounds)])
+    monkeypatch.setattr(ml, "assembled_folds", lambda train, prepared, k: train)
+    rows = spark.createDataFrame([(1, i, i % 5) for i in range(10)], "game_id bigint, play_idx int, fold int")
+    rounds = ml.boosted_rounds(rows, None)
+    assert len(fitted) == 5 and [r for r, _, chosen in rounds if chosen] == [43] and len(rounds) == 53
