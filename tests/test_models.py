@@ -148,3 +148,17 @@ def test_folds_are_fitted_once_if_patience_ends_soon(spark, monkeypatch):
     rows = spark.createDataFrame([(1, i, i % 5) for i in range(10)], "game_id bigint, play_idx int, fold int")
     rounds = ml.boosted_rounds(rows, None)
     assert len(fitted) == 5 and [r for r, _, chosen in rounds if chosen] == [43] and len(rounds) == 53
+
+
+def test_models_saved_side_by_side_get_their_own_versions(spark, tmp_path, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+    from types import SimpleNamespace
+
+    from rinklab.operators import models as ml
+    from rinklab.plans.training import ModelStore
+
+    monkeypatch.setattr(ml, "save_model", lambda *args: None)
+    store, prepared = ModelStore(spark, str(tmp_path / "models")), SimpleNamespace(prep=SimpleNamespace(feature_set="full"))
+    with ThreadPoolExecutor(4) as pool:
+        saved = list(pool.map(lambda _: store.save("tree", None, prepared)[0], range(4)))
+    assert sorted(saved) == [1, 2, 3, 4] == sorted(r.version for r in store.versions().collect())
