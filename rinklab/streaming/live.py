@@ -49,6 +49,11 @@ DEFAULT_MODEL = "xg-logit-distance-angle"
 # Snapshots that a task holds in memory at once. Each is the text of a whole game, of which the reader would take thousands.
 SNAPSHOTS_AT_ONCE = 64
 
+# Bytes of Parquet that a task reads, and what opening a file counts. Spark's usual 128 MB can hold gigabytes of snapshots, as they
+# repeat each other and compress a hundredfold. A task sorts all its shots to find the first version of each event.
+SPLIT_BYTES = 512 * 1024
+FILE_BYTES = 16 * 1024
+
 # Feature columns that the shot rows do not already carry.
 FEATURE_ONLY = [
     "distance_from_net", "angle_from_net", "is_goal", "net_x", "net_y", "game_seconds", "last_event_type",
@@ -300,7 +305,11 @@ def run_live(
         )
         query.awaitTermination()
 
-    with setting(spark, "spark.sql.parquet.columnarReaderBatchSize", SNAPSHOTS_AT_ONCE):
+    with (
+        setting(spark, "spark.sql.parquet.columnarReaderBatchSize", SNAPSHOTS_AT_ONCE),
+        setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES),
+        setting(spark, "spark.sql.files.openCostInBytes", FILE_BYTES),
+    ):
         run(snapshot_stream(spark, landing, max_files_per_trigger), scorer.process, "_checkpoint")
     if not scorer.table("candidates").isEmpty():
         run(changed_events(spark, scorer.path("candidates")), scorer.settle, "_event_state")

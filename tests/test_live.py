@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 
@@ -186,6 +187,18 @@ def test_reader_holds_few_snapshots_at_once(spark, tmp_path, registry, monkeypat
     assert live.stream_new_events(scorer).count() == 8
 
 
+def test_tasks_read_little_of_a_file(spark, tmp_path, registry, monkeypatch):
+    # Made-up bodies that don't compress, so that one small file holds several tasks' worth of bytes.
+    rows = [(f"live/{i}.json", 1, T0, T0, random.Random(i).randbytes(1 << 20).hex()) for i in range(2)]
+    snapshots = spark.createDataFrame(rows, "file_name string, game_id bigint, polled_at timestamp, landed_at timestamp, body string")
+    snapshots.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before, tasks = [spark.conf.get(name) for name in names], []
+    monkeypatch.setattr(live.LiveScorer, "process", lambda self, batch, batch_id: tasks.append(batch.rdd.getNumPartitions()))
+    live.run_live(spark, str(tmp_path / "landing"), registry, str(tmp_path / "out"))
+    assert len(tasks) == 1 and tasks[0] >= 4 and [spark.conf.get(name) for name in names] == before
+
+
 def test_changes_of_a_batch_are_kept_on_disk(spark, tmp_path, registry, monkeypatch):
     scorer, held = live.LiveScorer(spark, str(tmp_path / "out"), registry), []
     monkeypatch.setattr(live.LiveScorer, "_write", lambda self, df, name, batch_id: held.append(changes.storageLevel))
