@@ -51,6 +51,17 @@ def test_stopped_grid_search_goes_on(spark, split, tmp_path, monkeypatch):
     assert sorted(r.mean_test_score for r in other) == pytest.approx(sorted(r.mean_test_score for r in alone))
 
 
+@pytest.mark.parametrize("max_features", ["sqrt", "all"])
+def test_depths_read_off_one_tree_score_like_trees_of_their_own(split, max_features):
+    training, held_out = ml.fold_split(ml.packed(ml.assembled_folds(split[0], ml.prepare(split[0], "full"), 2)), 0)
+    found = ml.depth_accuracies(training, held_out, "gini", max_features, (2, 4, 9))
+    alone = []
+    for depth in (2, 4, 9):
+        scored = ml.tree("gini", max_features, depth).fit(training).transform(held_out)
+        alone.append(scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0])
+    assert found == pytest.approx(alone, abs=1e-12)
+
+
 def test_tree_search_marks_its_best(split, monkeypatch):
     monkeypatch.setattr(ml, "TREE_FEATURES", ("all",))
     monkeypatch.setattr(ml, "TREE_DEPTHS", (2, 5))
