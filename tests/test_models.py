@@ -106,6 +106,33 @@ def test_boosting_rounds_are_the_same_in_one_step_or_two(spark):
     assert rounds_until_patience([3, 2, 2.5], 2) == (1, None)
 
 
+def test_all_rows_are_fitted_beside_the_folds(spark, tmp_path, monkeypatch):
+    from rinklab.operators import models as ml
+    from rinklab.plans import training as tr
+
+    df = spark.range(400).selectExpr(
+        "id DIV 40 AS game_id", "CAST(id % 40 AS INT) AS play_idx", "CAST(id * 7 % 60 AS DOUBLE) AS distance_from_net",
+        "CAST(id * 11 % 90 AS DOUBLE) AS angle_from_net", "CAST(id * 7 % 60 + id % 13 < 20 AS INT) AS is_goal",
+        "0.0D AS x_coord", "0.0D AS y_coord",
+    ).cache()
+    prepared = ml.prepare(df, "distance_angle")
+    expected = ml.fit_pipeline(prepared, df, ml.boosted(maxIter=3, **ml.BOOSTED_CV))
+
+    def rounds(train, prepared, beside):
+        beside(ml.packed(ml.assembled_folds(train, prepared, 5)), 5)
+        return [(3, 0.5, True)]
+
+    monkeypatch.setattr(ml, "boosted_rounds", rounds)
+    monkeypatch.setattr(ml, "fit_pipeline", None)  # no further fit
+    store = tr.ModelStore(spark, str(tmp_path / "models"))
+    _, model, _ = tr.boosted_cv(df, "distance_angle", store)
+    assert model.stages[-1].getNumTrees == 3 == model.stages[-1].getMaxIter()
+    assert model.stages[-1].toDebugString.split("\n")[1:] == expected.stages[-1].toDebugString.split("\n")[1:]
+    wanted = {r[:2]: r.probability for r in ml.goal_probability(expected, df).select(*ml.KEY, "probability").collect()}
+    for got in (model, store.load("boosted_cv").pipeline):
+        assert {r[:2]: r.probability for r in ml.goal_probability(got, df).select(*ml.KEY, "probability").collect()} == wanted
+
+
 def test_held_out_season_needs_both_labels_and_its_own_season(spark, tmp_path):
     import pytest
 
